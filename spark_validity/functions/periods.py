@@ -107,7 +107,8 @@ def render_bound(col: Column | str, fmt: str = "%Y-%m-%d") -> Column:
     pattern = fmt
     for k, v in {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%H": "HH", "%M": "mm", "%S": "ss", "%f": "SSSSSS"}.items():
         pattern = pattern.replace(k, v)
-    return F.date_format(c, pattern)
+    # Years past 9999 (an open end plus the offset) are written without a sign.
+    return F.regexp_replace(F.date_format(c, pattern), r"^\+", "")
 
 
 def to_ordinal(col: Column | str, dtype: DataType) -> Column:

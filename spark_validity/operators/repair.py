@@ -102,7 +102,8 @@ def uncovered_pieces(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) ->
     least one row (its tail piece, possibly empty), so a parent whose period
     is fully covered can be told from a row without children.
     """
-    pairs = containment_pairs(rows, rows_per_bucket)
+    # An empty child covers nothing, so it neither cuts nor splits its parent.
+    pairs = containment_pairs(rows, rows_per_bucket).where(F.col("c_f") < F.col("c_e"))
     pid = ["p_f", "p_e", "p_t"]
     local = Window.partitionBy(G, *pid, B).orderBy("c_f", "c_e", "c_t").rowsBetween(Window.unboundedPreceding, -1)
     pairs = pairs.withColumn("_lp", F.max("c_e").over(local))

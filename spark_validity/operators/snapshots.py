@@ -170,3 +170,36 @@ def snapshot_date_audit(snaps: DataFrame, date_col: str = "snapshot_date", key:
         F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows"),
         (F.coalesce("n_rows", F.lit(0)) > 0).alias("present"),
     )
+
+
+def upsert_snapshot(
+    history: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    payload: Sequence[str],
+    date_col: str = "snapshot_date",
+    valid_from: str = "valid_from",
+    valid_to: str = "valid_to",
+) -> DataFrame:
+    """Merges one snapshot date's rows into a history of closed runs.
+
+    A key whose payload equals that of its latest run (null-safe) extends the
+    run to the batch date; a changed or new key opens a run ``[date, date]``;
+    keys absent from the batch are untouched.  A batch no later than a key's
+    latest run end changes nothing for that key, so applying a batch twice
+    leaves the history as it was.
+    """
+    b = batch.select(*keys, date_col, *payload).dropDuplicates()
+    cols = history.columns
+    latest = history.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(valid_from)).alias("_last"))
+    j = b.join(latest, list(keys), "left")
+    same = F.struct(*[F.col(f"_last.{c}") for c in payload]).eqNullSafe(F.struct(*[F.col(c) for c in payload]))
+    later = F.col("_last").isNull() | (F.col(date_col) > F.col(f"_last.{valid_to}"))
+    extended = j.where(later & F.col("_last").isNotNull() & same).select(
+        *[F.col(date_col).alias(c) if c == valid_to else F.col(f"_last.{c}").alias(c) for c in cols]
+    )
+    opened = j.where(later & (F.col("_last").isNull() | ~same)).select(
+        *[F.col(date_col).alias(c) if c in (valid_from, valid_to) else F.col(c) for c in cols]
+    )
+    kept = history.join(extended.select(*keys, valid_from), [*keys, valid_from], "left_anti")
+    return kept.unionByName(extended).unionByName(opened)

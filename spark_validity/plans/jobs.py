@@ -117,3 +117,40 @@ def _invalid(df: DataFrame, spec: HistorySpec, all_columns_required: bool) -> Da
         ok = ok & F.col(c).isNotNull()
     ok = ok & (F.col(spec.valid_from) <= F.col(spec.valid_to))
     return df.where(~F.coalesce(ok, F.lit(False)))
+
+
+def replace_with_coalesced(spark: SparkSession, table: str, spec: HistorySpec) -> DataFrame:
+    """Replaces a stored history with its null-safe coalesced form (valid rows only)."""
+    current = spark.table(table)
+    merged = co.coalesce_intervals(co.valid_periods(current, spec), spec).select(*current.columns)
+    replace_table(spark, table, merged)
+    return spark.table(table)
+
+
+def apply_snapshot_batches(
+    spark: SparkSession,
+    table: str,
+    batches,
+    keys: Sequence[str],
+    payload: Sequence[str],
+    date_col: str = "snapshot_date",
+) -> DataFrame:
+    """Upserts one snapshot per date into a stored history, in date order.
+
+    ``batches`` is an iterable of ``(date, DataFrame)``.  After each batch the
+    table is switched to the new history and its ``applied_through`` property
+    records the date, so a rerun after a stop resumes at the first batch not yet
+    applied and a batch is never applied twice.  Each step reads the stored
+    table, which keeps every plan short.
+    """
+    from ..operators.snapshots import upsert_snapshot
+    from ..sources.tables import set_table_property, table_property
+
+    for day, rows in sorted(batches, key=lambda item: item[0]):
+        done = table_property(spark, table, "applied_through")
+        if done is not None and day.isoformat() <= done:
+            continue
+        current = spark.table(table)
+        replace_table(spark, table, upsert_snapshot(current, rows, keys, payload, date_col))
+        set_table_property(spark, table, "applied_through", day.isoformat())
+    return spark.table(table)

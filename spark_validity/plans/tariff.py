@@ -231,3 +231,13 @@ def repair_then_coalesce_export(spark: SparkSession, table_dir: str) -> DataFram
     )
     merged = coalesce_runs(fixed, spec, first_of=["line_no"])
     return render(merged).select(*COLUMNS)
+
+
+def csv_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The export written as CSV in its column order and read back, all cells as text."""
+    from ..sources.csv import csv_scan, csv_sink
+    from ..sources.workspace import scratch_path
+
+    path = scratch_path(spark, "tariff-csv")
+    csv_sink(export(spark, table_dir), path)
+    return csv_scan(spark, path)

@@ -101,6 +101,17 @@ def parse_bound(col: Column | str, fmt: str = "%Y-%m-%d") -> Column:
     return F.when(shape_ok, F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH_NTZ)))
 
 
+def with_parsed_bounds(df: DataFrame, columns: dict[str, str], fmt: str) -> DataFrame:
+    """Adds parsed bound columns, ``{new_name: text_column}``, each parsed once per row.
+
+    The parse is produced by a generator (``inline`` of a one-element array):
+    filters on the parsed values are then not rewritten into copies of the
+    parse expression, which would otherwise be evaluated once per reference.
+    """
+    parsed = F.struct(*[parse_bound(F.col(src), fmt).alias(name) for name, src in columns.items()])
+    return df.select("*", F.inline(F.array(parsed)))
+
+
 def render_bound(col: Column | str, fmt: str = "%Y-%m-%d") -> Column:
     """Renders a date or timestamp bound as text with zero-padded fields."""
     c = F.col(col) if isinstance(col, str) else col

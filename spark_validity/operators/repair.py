@@ -28,6 +28,11 @@ from ..spec import HistorySpec
 from .sequence import B, G, ROWS_PER_BUCKET, bucket_range, drop_sequence_columns, with_buckets, with_neighbors
 
 ROW_ID = [G, "_f", "_e", "_t"]
+# Rows per bucket in the containment join.  A bucket's children meet every
+# parent expanded into it, so candidate pairs grow with the bucket size
+# squared; small buckets keep that near linear, while a long parent is
+# expanded over more buckets (clipped to its key's range).
+PAIR_ROWS_PER_BUCKET = 64
 INTERNAL = ["_g", "_f", "_e", "_t", "_b"]
 
 
@@ -57,7 +62,7 @@ def ordinal_rows(h: DataFrame, spec: HistorySpec, keep_inverted: bool = False) -
     return rows
 
 
-def starts_within_pairs(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def starts_within_pairs(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
     """Pairs of distinct rows of one key where the child starts inside the parent.
 
     ``rows`` carries ``_g, _f, _e, _t``.  A pair ``(p, c)`` is returned when
@@ -84,17 +89,17 @@ def contains(p_f="p_f", p_e="p_e", p_t="p_t", c_f="c_f", c_e="c_e", c_t="c_t") -
     return (pf <= cf) & (ce <= pe) & ((pf != cf) | (pe != ce) | (pt < ct))
 
 
-def containment_pairs(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def containment_pairs(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
     """Pairs ``(p, c)`` where row p contains row c (see module docstring)."""
     return starts_within_pairs(rows, rows_per_bucket).where(contains())
 
 
-def contained_rows(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def contained_rows(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
     """Distinct rows (``_g, c_f, c_e, c_t``) that lie inside another row of their key."""
     return containment_pairs(rows, rows_per_bucket).select(G, "c_f", "c_e", "c_t").distinct()
 
 
-def uncovered_pieces(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def uncovered_pieces(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
     """For every row that contains others: the runs of its period they leave uncovered.
 
     Returns ``_g, _f, _e, _t`` (the parent's identity), ``gf, ge`` (a piece,
@@ -118,7 +123,7 @@ def uncovered_pieces(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) ->
     return pieces.withColumnsRenamed({"p_f": "_f", "p_e": "_e", "p_t": "_t"})
 
 
-def resolve_ordinal(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def resolve_ordinal(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
     """Repair on ordinal rows: returns the rows with ``_f, _e`` replaced by each piece."""
     pieces = uncovered_pieces(rows, rows_per_bucket)
     out = rows.join(pieces, ROW_ID, "left").where(F.col("keep").isNull() | F.col("keep"))
@@ -141,7 +146,7 @@ def back_to_bounds(rows: DataFrame, spec: HistorySpec, columns: list[str], dtype
     )
 
 
-def resolve_conflicts(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def resolve_conflicts(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
     """Full repair at any nesting depth (see module docstring).
 
     Rows with a null bound or ``from > to`` are dropped; set them aside first
@@ -154,7 +159,7 @@ def resolve_conflicts(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = RO
     return back_to_bounds(resolve_ordinal(rows, rows_per_bucket), spec, h.columns, dtype)
 
 
-def fixes_per_key(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def fixes_per_key(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
     """Number of rows lying inside another row of the same key, for keys with any."""
     rows = ordinal_rows(h, spec)
     fixed = contained_rows(rows, rows_per_bucket).groupBy(G).agg(F.count(F.lit(1)).alias("fixes"))

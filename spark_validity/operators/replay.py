@@ -1,0 +1,101 @@
+"""Replay of the original repair loop: three rules on neighbouring rows until stable.
+
+The rules, applied to each row and the next row of its batch in start order:
+
+* delete a row whose start lies after its end;
+* when the next row starts at the same time, move this row's start to one
+  offset after the next row's end;
+* when this row contains the next row, cut it into the part before and the
+  part after the next row.
+
+A batch is a run of consecutive lines of one key in file order, so a key whose
+lines reappear later in the file forms a second batch.  Each pass applies the
+rules to all rows at once, on the values of the previous pass, and is
+checkpointed; passes repeat until no rule applies.  Inverted rows are deleted
+before rows are compared, which lets the cases on which a one-row-at-a-time
+loop never ends (a shared end, or a shorter row sharing the start of a longer
+one) settle.  :func:`.repair.resolve_conflicts` gives the full repair in one
+plan; this replay exists to reproduce and study the rule-based results.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..functions.periods import from_ordinal, offset_units, to_ordinal
+from ..spec import HistorySpec
+from .sequence import G, ROWS_PER_BUCKET, drop_sequence_columns, with_buckets, with_neighbors, with_running_max
+
+FILE_ORDER_ROWS_PER_BUCKET = 1 << 16
+
+
+def file_order_batches(h: DataFrame, keys: list[str], line_col: str, name: str = "batch") -> DataFrame:
+    """Adds ``name``: the first line of the run of consecutive lines sharing the row's key.
+
+    Lines are ordered by ``line_col`` (numeric).  The file order is one global
+    sequence; it is cut into buckets of line ranges so no task holds it whole.
+    """
+    rows = h.withColumn(G, F.struct(F.lit(0).alias("file"))).withColumn("_ln", F.col(line_col).cast("long"))
+    rows = rows.withColumn("_key", F.struct(*[F.col(k) for k in keys]))
+    rows = with_buckets(rows, "_ln", FILE_ORDER_ROWS_PER_BUCKET)
+    rows = with_neighbors(rows, ["_ln"], prev=["_key"])
+    start = ~F.col("_has_prev") | ~F.col("prev__key").eqNullSafe(F.col("_key"))
+    rows = with_running_max(rows, ["_ln"], F.when(start, F.col("_ln")), name)
+    return drop_sequence_columns(rows).drop(G, "_ln", "_key", "prev__key")
+
+
+def rule_iteration(
+    h: DataFrame,
+    spec: HistorySpec,
+    batch_col: str,
+    max_passes: int = 500,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Applies the three rules until no rule applies (see module docstring).
+
+    ``h`` has typed bounds (null bounds are not allowed; inverted rows are);
+    ``spec.order_by`` names the file-order column that breaks ties.  Raises if
+    the rows have not settled after ``max_passes`` passes.
+    """
+    dtype = h.schema[spec.valid_from].dataType
+    off = offset_units(spec.offset, dtype)
+    cols = h.columns
+    order_col = (spec.order_by or (cols[0],))[0]
+    rows = h.select(
+        *cols,
+        F.struct(*[F.col(k) for k in (*spec.keys, batch_col)]).alias(G),
+        to_ordinal(spec.valid_from, dtype).alias("_f"),
+        to_ordinal(spec.valid_to, dtype).alias("_t"),
+    ).checkpoint()
+    for _ in range(max_passes):
+        inverted = rows.where(F.col("_f") > F.col("_t")).count()
+        live = with_buckets(rows.where(F.col("_f") <= F.col("_t")), "_f", rows_per_bucket)
+        live = with_neighbors(live, ["_f", order_col, "_t"], nxt=["_f", "_t"])
+        nf, nt = F.col("next__f"), F.col("next__t")
+        defer = F.col("_has_next") & (nf == F.col("_f"))
+        split = F.col("_has_next") & ~defer & (nf >= F.col("_f")) & (nt <= F.col("_t"))
+        pieces = (
+            F.when(defer, F.array(F.struct((nt + F.lit(off)).alias("a"), F.col("_t").alias("b"))))
+            .when(split, F.array(F.struct(F.col("_f").alias("a"), (nf - F.lit(off)).alias("b")), F.struct((nt + F.lit(off)).alias("a"), F.col("_t").alias("b"))))
+            .otherwise(F.array(F.struct(F.col("_f").alias("a"), F.col("_t").alias("b"))))
+        )
+        nxt = live.withColumn("_acted", defer | split).withColumn("_p", F.explode(pieces))
+        nxt = nxt.withColumn("_f", F.col("_p.a")).withColumn("_t", F.col("_p.b"))
+        nxt = drop_sequence_columns(nxt).select(*cols, G, "_f", "_t", "_acted").checkpoint()
+        acted = nxt.where("_acted").count()
+        rows = nxt.drop("_acted")
+        if inverted == 0 and acted == 0:
+            break
+    else:
+        raise RuntimeError(f"rules still apply after {max_passes} passes")
+    return rows.select(
+        *[
+            from_ordinal("_f", dtype).alias(c)
+            if c == spec.valid_from
+            else from_ordinal("_t", dtype).alias(c)
+            if c == spec.valid_to
+            else F.col(c)
+            for c in cols
+        ]
+    )

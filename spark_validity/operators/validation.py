@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..functions.periods import parse_bound, render_bound, shift
+from ..functions.periods import render_bound, shift, with_parsed_bounds
 
 
 def bind_columns(df: DataFrame, key: str, valid_from: str, valid_to: str, key_name: str = "key") -> DataFrame:
@@ -41,9 +41,9 @@ def parse_validity(h: DataFrame, columns: Sequence[str], fmt: str, ok_col: str |
     nothing else may surround them.  A bound that is null or does not name a
     real date or time becomes null.
     """
-    out = h
-    for c in columns:
-        out = out.withColumn(c, parse_bound(F.col(c), fmt))
+    tmp = {f"_parsed_{c}": c for c in columns}
+    out = with_parsed_bounds(h, tmp, fmt)
+    out = out.select(*[F.col(f"_parsed_{c}").alias(c) if c in columns else F.col(c) for c in h.columns])
     if ok_col:
         ok = F.lit(True)
         for c in columns:
@@ -77,8 +77,7 @@ def bound_reasons(h: DataFrame, valid_from: str, valid_to: str, fmt: str, reason
     does not parse, else ``inverted`` when ``from > to``; null for usable rows
     (equal bounds are usable).
     """
-    pf, pt = parse_bound(F.col(valid_from), fmt), parse_bound(F.col(valid_to), fmt)
-    out = h.withColumn("_pf", pf).withColumn("_pt", pt)
+    out = with_parsed_bounds(h, {"_pf": valid_from, "_pt": valid_to}, fmt)
     reason = (
         F.when(F.col(valid_from).isNull() | F.col(valid_to).isNull(), "missing_bound")
         .when(F.col("_pf").isNull() | F.col("_pt").isNull(), "bad_format")

@@ -241,3 +241,17 @@ def csv_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
     path = scratch_path(spark, "tariff-csv")
     csv_sink(export(spark, table_dir), path)
     return csv_scan(spark, path)
+
+
+def reference_rule_iteration(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The export repaired by replaying the original rule loop per file-order batch.
+
+    ``batch`` is the first line of the run of consecutive lines of the tariff
+    that the row belongs to.
+    """
+    from ..operators.replay import file_order_batches, rule_iteration
+
+    e = file_order_batches(export(spark, table_dir), ["tariff_code"], "line_no")
+    rows = usable(e, keep_inverted=True)
+    out = rule_iteration(rows, SPEC, "batch")
+    return render(out).select(*COLUMNS, "batch")

@@ -83,6 +83,10 @@ def has_time_part(fmt: str) -> bool:
     return any(d in fmt for d in ("%H", "%M", "%S", "%f"))
 
 
+# strptime formats whose shape Spark's string cast parses directly, and the cast's type.
+CAST_FORMATS = {"%Y-%m-%d": "date", "%Y-%m-%d %H:%M:%S": "timestamp_ntz"}
+
+
 def parse_bound(col: Column | str, fmt: str = "%Y-%m-%d") -> Column:
     """Parses text in strptime format ``fmt``; null when null or not a real date/time.
 
@@ -92,6 +96,11 @@ def parse_bound(col: Column | str, fmt: str = "%Y-%m-%d") -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     shape_ok = c.rlike(strptime_regex(fmt))
+    if fmt in CAST_FORMATS:
+        # Spark's own text-to-date/time cast reads exactly these shapes (one- or
+        # two-digit fields) with a hand-written parser; the regex has already
+        # refused the surrounding spaces the cast would trim.
+        return F.when(shape_ok, c.try_cast(CAST_FORMATS[fmt]))
     pattern = strptime_to_spark(fmt)
     if not has_time_part(fmt):
         return F.when(shape_ok, F.try_to_date(c, F.lit(pattern)))

@@ -123,12 +123,17 @@ def uncovered_pieces(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKE
     return pieces.withColumnsRenamed({"p_f": "_f", "p_e": "_e", "p_t": "_t"})
 
 
-def resolve_ordinal(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
-    """Repair on ordinal rows: returns the rows with ``_f, _e`` replaced by each piece."""
+def resolve_ordinal(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET, min_length: int = 1) -> DataFrame:
+    """Repair on ordinal rows: returns the rows with ``_f, _e`` replaced by each piece.
+
+    A piece is kept when it spans at least ``min_length`` units: one offset for
+    closed periods (so that ``from <= to`` once the offset is taken off), one
+    unit for half-open ones.
+    """
     pieces = uncovered_pieces(rows, rows_per_bucket)
     out = rows.join(pieces, ROW_ID, "left").where(F.col("keep").isNull() | F.col("keep"))
     out = out.withColumn("_f", F.coalesce("gf", "_f")).withColumn("_e", F.coalesce("ge", "_e"))
-    return out.drop("gf", "ge", "keep").where(F.col("_f") < F.col("_e"))
+    return out.drop("gf", "ge", "keep").where(F.col("_e") - F.col("_f") >= F.lit(min_length))
 
 
 def back_to_bounds(rows: DataFrame, spec: HistorySpec, columns: list[str], dtype) -> DataFrame:
@@ -156,7 +161,8 @@ def resolve_conflicts(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = PA
     """
     dtype = h.schema[spec.valid_from].dataType
     rows = ordinal_rows(h, spec)
-    return back_to_bounds(resolve_ordinal(rows, rows_per_bucket), spec, h.columns, dtype)
+    min_length = max(offset_units(spec.offset, dtype), 1)
+    return back_to_bounds(resolve_ordinal(rows, rows_per_bucket, min_length), spec, h.columns, dtype)
 
 
 def fixes_per_key(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:

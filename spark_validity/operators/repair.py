@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.periods import from_ordinal, offset_units, to_ordinal
 from ..spec import HistorySpec
-from .sequence import B, G, ROWS_PER_BUCKET, bucket_range, drop_sequence_columns, with_buckets, with_neighbors
+from .sequence import B, G, ROWS_PER_BUCKET, bucket_range, drop_sequence_columns, with_buckets, with_neighbors, with_running_max
 
 ROW_ID = [G, "_f", "_e", "_t"]
 # Rows per bucket in the containment join.  A bucket's children meet every
@@ -113,8 +113,13 @@ def uncovered_pieces(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKE
     local = Window.partitionBy(G, *pid, B).orderBy("c_f", "c_e", "c_t").rowsBetween(Window.unboundedPreceding, -1)
     pairs = pairs.withColumn("_lp", F.max("c_e").over(local))
     per_bucket = pairs.groupBy(G, *pid, B).agg(F.max("c_e").alias("_bm"))
-    across = Window.partitionBy(G, *pid).orderBy(B).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(G, *pid, B, F.max("_bm").over(across).alias("_carry"))
+    # The end covered before each bucket: a running maximum over the parent's
+    # buckets, itself done in two levels so a parent spanning a whole hot key
+    # (one row per bucket) is not one window partition.
+    carried = per_bucket.withColumn("_pg", F.struct(G, *pid))
+    carried = with_buckets(carried, B, group="_pg", bucket="_bb")
+    carried = with_running_max(carried, [B], "_bm", "_carry", inclusive=False, group="_pg", bucket="_bb")
+    carried = carried.select(G, *pid, B, "_carry")
     gaps = pairs.join(carried, [G, *pid, B]).select(
         G, *pid, F.coalesce(F.greatest("_lp", "_carry"), F.col("p_f")).alias("gf"), F.col("c_f").alias("ge")
     )

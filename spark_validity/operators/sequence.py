@@ -40,7 +40,9 @@ def _cols(order: OrderSpec) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def with_buckets(df: DataFrame, pos: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def with_buckets(
+    df: DataFrame, pos: str, rows_per_bucket: int = ROWS_PER_BUCKET, group: str = G, bucket: str = B
+) -> DataFrame:
     """Adds ``_b`` (bucket of ``pos`` within ``_g``) and the group's stats.
 
     ``_n`` is the group's row count, ``_lo``/``_hi`` its smallest and largest
@@ -48,14 +50,14 @@ def with_buckets(df: DataFrame, pos: str, rows_per_bucket: int = ROWS_PER_BUCKET
     ``_n / rows_per_bucket`` buckets of equal width.  ``pos`` is a long.
     """
     t = int(rows_per_bucket)
-    stats = df.groupBy(G).agg(
+    stats = df.groupBy(group).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(pos).alias("_lo"),
         F.max(pos).alias("_hi"),
     )
     stats = stats.withColumn("_w", F.expr(f"(_hi - _lo) div ((_n + {t - 1}) div {t}) + 1"))
-    out = df.join(stats, G)
-    return out.withColumn(B, F.expr(f"({pos} - _lo) div _w"))
+    out = df.join(stats, group)
+    return out.withColumn(bucket, F.expr(f"({pos} - _lo) div _w"))
 
 
 def bucket_range(start: str, last: str) -> Column:
@@ -123,7 +125,15 @@ def with_neighbors(
     return out.drop("_carry_prev", "_carry_next", "_before")
 
 
-def with_running_max(df: DataFrame, order: OrderSpec, value: Column | str, name: str, inclusive: bool = True) -> DataFrame:
+def with_running_max(
+    df: DataFrame,
+    order: OrderSpec,
+    value: Column | str,
+    name: str,
+    inclusive: bool = True,
+    group: str = G,
+    bucket: str = B,
+) -> DataFrame:
     """Adds ``name``: the maximum of ``value`` over the group's rows up to this one.
 
     With ``inclusive=False`` the current row is left out.  Nulls are skipped;
@@ -132,12 +142,12 @@ def with_running_max(df: DataFrame, order: OrderSpec, value: Column | str, name:
     """
     v = F.col(value) if isinstance(value, str) else value
     o = _cols(order)
-    w = Window.partitionBy(G, B).orderBy(*o).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    bw = Window.partitionBy(G).orderBy(B).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(group, bucket).orderBy(*o).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    bw = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     tmp = df.withColumn("_rm_v", v)
-    per_bucket = tmp.groupBy(G, B).agg(F.max("_rm_v").alias("_rm_b"))
-    carried = per_bucket.select(G, B, F.max("_rm_b").over(bw).alias("_rm_carry"))
-    out = tmp.join(carried, [G, B])
+    per_bucket = tmp.groupBy(group, bucket).agg(F.max("_rm_v").alias("_rm_b"))
+    carried = per_bucket.select(group, bucket, F.max("_rm_b").over(bw).alias("_rm_carry"))
+    out = tmp.join(carried, [group, bucket])
     out = out.withColumn(name, F.greatest(F.max("_rm_v").over(w), F.col("_rm_carry")))
     return out.drop("_rm_v", "_rm_carry")
 

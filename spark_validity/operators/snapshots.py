@@ -201,5 +201,5 @@ def upsert_snapshot(
     opened = j.where(later & (F.col("_last").isNull() | ~same)).select(
         *[F.col(date_col).alias(c) if c in (valid_from, valid_to) else F.col(c) for c in cols]
     )
-    kept = history.join(extended.select(*keys, valid_from), [*keys, valid_from], "left_anti")
-    return kept.unionByName(extended).unionByName(opened)
+    kept = history.join(extended.select(*keys, valid_from), [*keys, valid_from], "left_anti").select(*cols)
+    return kept.unionByName(extended).unionByName(opened).select(*cols)

@@ -23,7 +23,6 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from ..operators import coalesce as co
 from ..operators import repair as rp
 from ..operators.ordering import with_row_position
-from ..operators.validation import typed_history
 from ..spec import HistorySpec
 from .tables import read_table
 
@@ -63,10 +62,17 @@ def repaired(df: DataFrame) -> DataFrame:
     return rp.resolve_conflicts(df.select(*COLUMNS), SPEC)
 
 
-def typed_meter_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The history under its typed schema; rows with a null key or bound are left out."""
-    rows, _ = typed_history(meters(spark, table_dir), SCHEMA, REQUIRED)
-    return rows
+def typed_meter_history(spark: SparkSession, table_dir: str, rejects: str | None = None) -> DataFrame:
+    """The history under its typed schema; rows with a null key or bound go to ``rejects``.
+
+    The rejects (with the name of the first null required column) are written
+    to ``rejects``, by default a new folder under the session's checkpoint folder.
+    """
+    from ..sources.workspace import scratch_path
+    from .jobs import load_typed_history
+
+    target = rejects or scratch_path(spark, "meter-rejects")
+    return load_typed_history(meters(spark, table_dir), SCHEMA, REQUIRED, target)
 
 
 def coalesce_intervals(spark: SparkSession, table_dir: str) -> DataFrame:

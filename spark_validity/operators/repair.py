@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 
 from ..functions.periods import from_ordinal, offset_units, to_ordinal
 from ..spec import HistorySpec
-from .sequence import B, G, ROWS_PER_BUCKET, bucket_range, drop_sequence_columns, with_buckets, with_neighbors, with_running_max
+from .sequence import (
+    B,
+    G,
+    ROWS_PER_BUCKET,
+    bucket_range,
+    drop_sequence_columns,
+    with_buckets,
+    with_neighbors,
+    with_running_max,
+)
 
 ROW_ID = [G, "_f", "_e", "_t"]
 # Rows per bucket in the containment join.  A bucket's children meet every
@@ -268,3 +277,25 @@ def split_sandwich(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_
     rows = rows.withColumn(spec.valid_from, from_ordinal(F.col("_piece.pf"), dtype))
     rows = rows.withColumn(spec.valid_to, from_ordinal(F.col("_piece.pt"), dtype))
     return drop_sequence_columns(rows).drop(*INTERNAL, "_to", "next__f", "next__to", "_piece")
+
+
+def coverage_gaps(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Per key, the periods between its first start and last end that no row covers.
+
+    Rows are taken in start order; a gap opens where a row starts after the
+    largest end seen so far (plus nothing: ends are already ``to + offset``).
+    Returns the key columns and the gap's bounds in the history's convention
+    (closed periods end one offset before the next row starts).
+    """
+    dtype = h.schema[spec.valid_from].dataType
+    off = offset_units(spec.offset, dtype)
+    rows = ordinal_rows(h.select(*spec.keys, spec.valid_from, spec.valid_to, *(spec.order_by or ())), spec)
+    rows = with_buckets(rows, "_f", rows_per_bucket)
+    order = ["_f", "_e", *(spec.order_by or ["_t"])]
+    rows = with_running_max(rows, order, "_e", "_covered", inclusive=False)
+    gaps = rows.where(F.col("_covered").isNotNull() & (F.col("_f") > F.col("_covered")))
+    return gaps.select(
+        *[F.col(k) for k in spec.keys],
+        from_ordinal("_covered", dtype).alias(spec.valid_from),
+        from_ordinal(F.col("_f") - F.lit(off), dtype).alias(spec.valid_to),
+    )

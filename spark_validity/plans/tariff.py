@@ -255,3 +255,13 @@ def reference_rule_iteration(spark: SparkSession, table_dir: str) -> DataFrame:
     rows = usable(e, keep_inverted=True)
     out = rule_iteration(rows, SPEC, "batch")
     return render(out).select(*COLUMNS, "batch")
+
+
+def coverage_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per tariff, the seconds between its first and last repaired version that no version prices.
+
+    Gaps are closed periods rendered like the export; a tariff whose versions
+    follow each other without a break has none.
+    """
+    gaps = rp.coverage_gaps(repaired(export(spark, table_dir)), SPEC)
+    return render(gaps).select("tariff_code", F.col("valid_from").alias("gap_from"), F.col("valid_to").alias("gap_to"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.periods import from_ordinal, offset_units, to_ordinal
+from ..sources.workspace import materialize
 from ..spec import HistorySpec
 from .sequence import B, G, ROWS_PER_BUCKET, drop_sequence_columns, with_buckets, with_neighbors, with_running_max
 
@@ -41,13 +42,20 @@ def valid_periods(h: DataFrame, spec: HistorySpec, all_columns_required: bool =
 
 
 def coalesce_runs(
-    h: DataFrame, spec: HistorySpec, first_of: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET
+    h: DataFrame,
+    spec: HistorySpec,
+    first_of: Sequence[str] = (),
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    checkpoint_input: bool = False,
 ) -> DataFrame:
     """One row per contiguous run of equal key and payload (see module docstring).
 
     Returns the key, payload and bound columns, plus ``first_of`` columns taken
     from each run's first row.  Rows are ordered by ``(from, to, *order_by)``.
-    Rows with a null key or bound or ``from > to`` are left out.
+    Rows with a null key or bound or ``from > to`` are left out.  The input is
+    read by several branches of the plan; with ``checkpoint_input`` it is
+    computed once and checkpointed, which pays when it is itself the result of
+    a costly plan (a repair, say) rather than a table scan.
     """
     dtype = h.schema[spec.valid_from].dataType
     off = offset_units(spec.offset, dtype)
@@ -61,6 +69,8 @@ def coalesce_runs(
         *[F.col(c) for c in dict.fromkeys([*ties, *first_of])],
     )
     rows = with_buckets(rows, "_f", rows_per_bucket)
+    if checkpoint_input:
+        rows = materialize(rows)
     order = ["_f", "_e", *ties]
     rows = with_neighbors(rows, order, prev=["_e"], position="_pos")
     starts = ~F.col("_has_prev") | (F.col("_f") != F.col("prev__e"))
@@ -77,12 +87,14 @@ def coalesce_runs(
     )
 
 
-def coalesce_intervals(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def coalesce_intervals(
+    h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET, checkpoint_input: bool = False
+) -> DataFrame:
     """One row per contiguous run of equal key and payload (see module docstring).
 
     Only the key, payload and bound columns are returned, in that order.
     """
-    return coalesce_runs(h, spec, rows_per_bucket=rows_per_bucket)
+    return coalesce_runs(h, spec, rows_per_bucket=rows_per_bucket, checkpoint_input=checkpoint_input)
 
 
 # ---------------------------------------------------------------------------

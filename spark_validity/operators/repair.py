@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.periods import from_ordinal, offset_units, to_ordinal
+from ..sources.workspace import materialize
 from ..spec import HistorySpec
 from .sequence import (
     B,
@@ -78,7 +79,7 @@ def starts_within_pairs(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BU
     ``p_f <= c_f`` and either ``c_f < p_e`` or both start together.  Columns:
     ``_g, _b, p_f, p_e, p_t, c_f, c_e, c_t`` (``_b`` is the child's bucket).
     """
-    r = with_buckets(rows.select(G, "_f", "_e", "_t"), "_f", rows_per_bucket)
+    r = materialize(with_buckets(rows.select(G, "_f", "_e", "_t"), "_f", rows_per_bucket))
     parents = r.select(
         G,
         F.explode(bucket_range("_f", "_e - 1")).alias(B),
@@ -119,6 +120,7 @@ def uncovered_pieces(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKE
     # An empty child covers nothing, so it neither cuts nor splits its parent.
     pairs = containment_pairs(rows, rows_per_bucket).where(F.col("c_f") < F.col("c_e"))
     pid = ["p_f", "p_e", "p_t"]
+    pairs = materialize(pairs)
     local = Window.partitionBy(G, *pid, B).orderBy("c_f", "c_e", "c_t").rowsBetween(Window.unboundedPreceding, -1)
     pairs = pairs.withColumn("_lp", F.max("c_e").over(local))
     per_bucket = pairs.groupBy(G, *pid, B).agg(F.max("c_e").alias("_bm"))

@@ -86,19 +86,29 @@ def with_neighbors(
     ``prev_<c>``/``next_<c>`` are null at the group's ends; ``_has_prev`` and
     ``_has_next`` tell a missing neighbour from a null value.  Needs
     :func:`with_buckets` first.
+
+    The row-level window runs first; the per-bucket aggregate is taken from
+    its output, which is already partitioned by ``(group, bucket)``, so both
+    branches read one shuffle and the input is computed once.
     """
     o = _cols(order)
     okey = F.struct(*o)
     w = Window.partitionBy(G, B).orderBy(*o)
     bw = Window.partitionBy(G).orderBy(B)
-    aggs = []
+    local_cols = [F.col("*")]
+    local_cols += [F.lag(c).over(w).alias(f"_lp_{c}") for c in prev]
+    local_cols += [F.lead(c).over(w).alias(f"_ln_{c}") for c in nxt]
+    local_cols.append(F.lag(F.lit(1)).over(w).isNull().alias("_first_b"))
+    local_cols.append(F.lead(F.lit(1)).over(w).isNull().alias("_last_b"))
+    if position:
+        local_cols.append(F.row_number().over(w).alias("_rn_b"))
+    local = df.select(*local_cols)
+    aggs = [F.count(F.lit(1)).alias("_cnt")]
     if prev:
         aggs.append(F.max_by(F.struct(*[F.col(c) for c in prev]), okey).alias("_last"))
     if nxt:
         aggs.append(F.min_by(F.struct(*[F.col(c) for c in nxt]), okey).alias("_first"))
-    if position:
-        aggs.append(F.count(F.lit(1)).alias("_cnt"))
-    per_bucket = df.groupBy(G, B).agg(*aggs)
+    per_bucket = local.groupBy(G, B).agg(*aggs)
     carried = [G, B]
     if prev:
         carried.append(F.lag("_last").over(bw).alias("_carry_prev"))
@@ -107,22 +117,22 @@ def with_neighbors(
     if position:
         before = F.sum("_cnt").over(bw.rowsBetween(Window.unboundedPreceding, -1))
         carried.append(F.coalesce(before, F.lit(0)).alias("_before"))
-    out = df.join(per_bucket.select(*carried), [G, B])
-    first_in_bucket = F.lag(F.lit(1)).over(w).isNull()
-    last_in_bucket = F.lead(F.lit(1)).over(w).isNull()
+    out = local.join(per_bucket.select(*carried), [G, B])
     cols = []
     for c in prev:
-        cols.append(F.when(first_in_bucket, F.col("_carry_prev")[c]).otherwise(F.lag(c).over(w)).alias(prefix_prev + c))
+        cols.append(F.when(F.col("_first_b"), F.col("_carry_prev")[c]).otherwise(F.col(f"_lp_{c}")).alias(prefix_prev + c))
     if prev:
-        cols.append((~first_in_bucket | F.col("_carry_prev").isNotNull()).alias("_has_prev"))
+        cols.append((~F.col("_first_b") | F.col("_carry_prev").isNotNull()).alias("_has_prev"))
     for c in nxt:
-        cols.append(F.when(last_in_bucket, F.col("_carry_next")[c]).otherwise(F.lead(c).over(w)).alias(prefix_next + c))
+        cols.append(F.when(F.col("_last_b"), F.col("_carry_next")[c]).otherwise(F.col(f"_ln_{c}")).alias(prefix_next + c))
     if nxt:
-        cols.append((~last_in_bucket | F.col("_carry_next").isNotNull()).alias("_has_next"))
+        cols.append((~F.col("_last_b") | F.col("_carry_next").isNotNull()).alias("_has_next"))
     if position:
-        cols.append((F.row_number().over(w) + F.col("_before")).alias(position))
+        cols.append((F.col("_rn_b") + F.col("_before")).alias(position))
     out = out.select("*", *cols)
-    return out.drop("_carry_prev", "_carry_next", "_before")
+    helpers = ["_carry_prev", "_carry_next", "_before", "_first_b", "_last_b", "_rn_b"]
+    helpers += [f"_lp_{c}" for c in prev] + [f"_ln_{c}" for c in nxt]
+    return out.drop(*helpers)
 
 
 def with_running_max(
@@ -138,18 +148,19 @@ def with_running_max(
 
     With ``inclusive=False`` the current row is left out.  Nulls are skipped;
     the result is null when every value so far is null.  Needs
-    :func:`with_buckets` first.
+    :func:`with_buckets` first.  As in :func:`with_neighbors`, the per-bucket
+    maximum is taken from the windowed rows, so the input is computed once.
     """
     v = F.col(value) if isinstance(value, str) else value
     o = _cols(order)
     w = Window.partitionBy(group, bucket).orderBy(*o).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     bw = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    tmp = df.withColumn("_rm_v", v)
-    per_bucket = tmp.groupBy(group, bucket).agg(F.max("_rm_v").alias("_rm_b"))
+    local = df.withColumn("_rm_v", v).withColumn("_rm_local", F.max("_rm_v").over(w))
+    per_bucket = local.groupBy(group, bucket).agg(F.max("_rm_v").alias("_rm_b"))
     carried = per_bucket.select(group, bucket, F.max("_rm_b").over(bw).alias("_rm_carry"))
-    out = tmp.join(carried, [group, bucket])
-    out = out.withColumn(name, F.greatest(F.max("_rm_v").over(w), F.col("_rm_carry")))
-    return out.drop("_rm_v", "_rm_carry")
+    out = local.join(carried, [group, bucket])
+    out = out.withColumn(name, F.greatest(F.col("_rm_local"), F.col("_rm_carry")))
+    return out.drop("_rm_v", "_rm_local", "_rm_carry")
 
 
 def drop_sequence_columns(df: DataFrame) -> DataFrame:

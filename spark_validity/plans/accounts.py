@@ -73,7 +73,7 @@ def snapshot_segments_coalesced(spark: SparkSession, table_dir: str) -> DataFram
     """Snapshots as half-open segments to the next snapshot, back-to-back equal ones merged."""
     seg = sn.snapshot_segments(snapshots(spark, table_dir), KEYS, DATE, PAYLOAD)
     spec = HistorySpec(keys=tuple(KEYS), valid_from="valid_from", valid_to="valid_to", payload=tuple(PAYLOAD))
-    return coalesce_intervals(seg, spec).select(*COLUMNS)
+    return coalesce_intervals(seg, spec, checkpoint_input=True).select(*COLUMNS)
 
 
 def snapshot_date_audit(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def resolve_conflicts_meters(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def meter_history_cleanup(spark: SparkSession, table_dir: str) -> DataFrame:
     """Repair, then coalesce the pieces (null-safe)."""
-    return co.coalesce_intervals(repaired(meters(spark, table_dir)), SPEC).select(*COLUMNS)
+    return co.coalesce_intervals(repaired(meters(spark, table_dir)), SPEC, checkpoint_input=True).select(*COLUMNS)
 
 
 def order_history(spark: SparkSession, table_dir: str) -> DataFrame:

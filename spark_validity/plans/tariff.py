@@ -229,7 +229,7 @@ def repair_then_coalesce_export(spark: SparkSession, table_dir: str) -> DataFram
     spec = HistorySpec(
         keys=SPEC.keys, valid_from="valid_from", valid_to="valid_to", offset=SPEC.offset, payload=PAYLOAD, order_by=("line_no",)
     )
-    merged = coalesce_runs(fixed, spec, first_of=["line_no"])
+    merged = coalesce_runs(fixed, spec, first_of=["line_no"], checkpoint_input=True)
     return render(merged).select(*COLUMNS)
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +33,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint folder for one run's output."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and returns it read back from the checkpoint folder.
+
+    Used where a plan would otherwise recompute a shared intermediate (and its
+    whole input) once per consumer.  The rows are cached while the reliable
+    checkpoint is written, so they are computed once, and the cache is released
+    afterwards; the checkpoint also cuts the lineage, so a lost executor costs a
+    re-read rather than a recomputation from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

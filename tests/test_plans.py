@@ -70,7 +70,7 @@ def test_the_check_sees_an_unpartitioned_window(spark):
 
 
 def test_scans_read_only_needed_columns(spark, data_root):
-    df = tariff.fixes_per_key(spark, os.path.join(data_root, "sf0.001"))
+    df = tariff.detect_conflicts_query(spark, os.path.join(data_root, "sf0.001"))
     schemas = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "ReadSchema" in line]
     assert schemas and all("label" not in s and "rate" not in s for s in schemas)
 

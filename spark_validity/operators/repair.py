@@ -79,7 +79,8 @@ def starts_within_pairs(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BU
     ``p_f <= c_f`` and either ``c_f < p_e`` or both start together.  Columns:
     ``_g, _b, p_f, p_e, p_t, c_f, c_e, c_t`` (``_b`` is the child's bucket).
     """
-    r = materialize(with_buckets(rows.select(G, "_f", "_e", "_t"), "_f", rows_per_bucket))
+    # Small buckets, not balanced: here a bucket's rows meet pairwise.
+    r = materialize(with_buckets(rows.select(G, "_f", "_e", "_t"), "_f", rows_per_bucket, balance=False))
     parents = r.select(
         G,
         F.explode(bucket_range("_f", "_e - 1")).alias(B),

@@ -27,7 +27,7 @@ from ..functions.periods import from_ordinal, offset_units, to_ordinal
 from ..spec import HistorySpec
 from .sequence import G, ROWS_PER_BUCKET, drop_sequence_columns, with_buckets, with_neighbors, with_running_max
 
-FILE_ORDER_ROWS_PER_BUCKET = 1 << 16
+FILE_ORDER_ROWS_PER_BUCKET = ROWS_PER_BUCKET
 
 
 def file_order_batches(h: DataFrame, keys: list[str], line_col: str, name: str = "batch") -> DataFrame:

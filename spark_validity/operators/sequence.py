@@ -41,13 +41,23 @@ def _cols(order: OrderSpec) -> list[Column]:
 
 
 def with_buckets(
-    df: DataFrame, pos: str, rows_per_bucket: int = ROWS_PER_BUCKET, group: str = G, bucket: str = B
+    df: DataFrame,
+    pos: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    group: str = G,
+    bucket: str = B,
+    balance: bool = True,
 ) -> DataFrame:
     """Adds ``_b`` (bucket of ``pos`` within ``_g``) and the group's stats.
 
     ``_n`` is the group's row count, ``_lo``/``_hi`` its smallest and largest
     ``pos`` and ``_w`` the bucket width, so that the group is cut into about
     ``_n / rows_per_bucket`` buckets of equal width.  ``pos`` is a long.
+
+    With ``balance`` a group never gets more than ``sqrt(_n)`` buckets: the
+    per-bucket rows of one group meet in one window partition, so for a group
+    of ``n`` rows both levels then hold about ``sqrt(n)`` rows (a group of 10^11
+    rows gives some 3*10^5 buckets of 3*10^5 rows).
     """
     t = int(rows_per_bucket)
     stats = df.groupBy(group).agg(
@@ -55,7 +65,10 @@ def with_buckets(
         F.min(pos).alias("_lo"),
         F.max(pos).alias("_hi"),
     )
-    stats = stats.withColumn("_w", F.expr(f"(_hi - _lo) div ((_n + {t - 1}) div {t}) + 1"))
+    n_buckets = f"(_n + {t - 1}) div {t}"
+    if balance:
+        n_buckets = f"least({n_buckets}, cast(ceil(sqrt(_n)) as bigint))"
+    stats = stats.withColumn("_w", F.expr(f"(_hi - _lo) div greatest({n_buckets}, 1) + 1"))
     out = df.join(stats, group)
     return out.withColumn(bucket, F.expr(f"({pos} - _lo) div _w"))
 

@@ -8,11 +8,14 @@ Real gaps and overlaps never merge; a zero-length row ``[d, d)`` joins a run
 that ends or starts at ``d``; identical rows stay separate runs unless
 adjacency joins them.  Payloads compare null-safe (null equals null).
 
-The step operators below re-express the two multi-statement scripts the job
-grew out of, one DataFrame transformation per statement, so their
-intermediate tables can be inspected and compared.  They keep the scripts'
-semantics, including fan-out on duplicates; use :func:`coalesce_intervals`
-for results.
+The step operators below spell out two classic multi-statement SQL
+formulations of coalescing, one DataFrame transformation per statement, so
+each intermediate table can be inspected and compared: a window-function
+formulation (neighbours, run edges, one-hop extension, inherited starts) and a
+null-safe self-join formulation (singles, links to predecessor and successor,
+paired run ends).  They keep those formulations' semantics, including fan-out
+on duplicates and, for the first, bridging of gaps; use
+:func:`coalesce_intervals` for results.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ def valid_periods(h: DataFrame, spec: HistorySpec, all_columns_required: bool =
     """Rows with non-null key and bounds and ``from <= to``.
 
     With ``all_columns_required`` a null in any column also disqualifies the
-    row (the typed table of the window script forbids nulls).
+    row (the null-free table of the window formulation).
     """
     cond = F.col(spec.valid_from).isNotNull() & F.col(spec.valid_to).isNotNull()
     cols = h.columns if all_columns_required else list(spec.keys)
@@ -98,7 +101,7 @@ def coalesce_intervals(
 
 
 # ---------------------------------------------------------------------------
-# Steps of the window-function script
+# Steps of the window-function formulation
 # ---------------------------------------------------------------------------
 
 
@@ -173,7 +176,7 @@ def collapse_same_start(n: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def window_script(h: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The window-function script as written, step by step.
+    """The window-function formulation, step by step.
 
     Unlike :func:`coalesce_intervals` it takes a single extension hop and
     inherits starts across real gaps, so equal rows separated by a gap can be
@@ -189,7 +192,7 @@ def window_script(h: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Steps of the null-safe script
+# Steps of the null-safe formulation
 # ---------------------------------------------------------------------------
 
 
@@ -287,7 +290,7 @@ def union_versions(*parts: DataFrame) -> DataFrame:
 
 
 def null_safe_script(h: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The null-safe script as written: singles, isolated rows and paired run ends."""
+    """The null-safe formulation: singles, isolated rows and paired run ends."""
     base = [*spec.keys, *spec.payload_of(h), spec.valid_from, spec.valid_to]
     h = h.select(*base)
     linked = extract_isolated(drop_interior(linked_versions(repeated_versions(h, spec), spec)))

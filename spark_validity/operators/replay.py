@@ -1,4 +1,4 @@
-"""Replay of the original repair loop: three rules on neighbouring rows until stable.
+"""Rule-based repair: three rules on neighbouring rows, applied until stable.
 
 The rules, applied to each row and the next row of its batch in start order:
 

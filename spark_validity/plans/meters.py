@@ -5,10 +5,9 @@ payload ``site_id, tariff_code, seal_date``.  Coalescing merges fragments of
 equal payload that follow each other exactly; repair removes from each row the
 periods of the rows it contains.
 
-Two validity rules exist, after the two scripts the coalescing jobs replace:
-the window-script family works on a table that forbids nulls (a row with any
-null is invalid), the null-safe family allows null payloads and treats two
-nulls as equal.  Both drop rows with ``valid_from > valid_to``.
+Two validity rules exist, one per coalescing formulation: the window-function
+steps work on a table that forbids nulls (a row with any null is invalid), the
+null-safe steps allow null payloads and treat two nulls as equal.  Both drop rows with ``valid_from > valid_to``.
 
 Each public function takes the Spark session and the folder holding
 ``meter_periods.parquet``.
@@ -101,7 +100,7 @@ def order_history(spark: SparkSession, table_dir: str) -> DataFrame:
     return with_row_position(meters(spark, table_dir).select(*COLUMNS), order, "row_pos")
 
 
-# -- steps of the window-function script (null-free rows) ---------------------
+# -- steps of the window-function formulation (null-free rows) ----------------
 
 
 def neighbor_bounds(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -129,11 +128,11 @@ def collapse_same_start(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def window_script(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The window-function script as written (one hop, may bridge gaps)."""
+    """The window-function formulation end to end (one hop, may bridge gaps)."""
     return co.window_script(strict_rows(meters(spark, table_dir)), SPEC).select(*COLUMNS)
 
 
-# -- steps of the null-safe script --------------------------------------------
+# -- steps of the null-safe formulation ---------------------------------------
 
 
 def singleton_versions(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns, used to test the jobs."""
+"""Result SQL (DuckDB dialect) stating what each job returns, used to test the jobs."""
 
 from __future__ import annotations
 
@@ -7,6 +7,6 @@ from pathlib import Path
 HERE = Path(__file__).resolve().parent
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """Text of ``<name>.sql`` in this folder."""
     return (HERE / f"{name}.sql").read_text()

@@ -243,8 +243,8 @@ def csv_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
     return csv_scan(spark, path)
 
 
-def reference_rule_iteration(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The export repaired by replaying the original rule loop per file-order batch.
+def rule_loop_replay(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The export repaired by applying the three repair rules pass by pass, per file-order batch.
 
     ``batch`` is the first line of the run of consecutive lines of the tariff
     that the row belongs to.

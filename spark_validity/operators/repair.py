@@ -110,7 +110,9 @@ def contained_rows(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET)
     return containment_pairs(rows, rows_per_bucket).select(G, "c_f", "c_e", "c_t").distinct()
 
 
-def uncovered_pieces(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
+def uncovered_pieces(
+    rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET, pairs: DataFrame | None = None
+) -> DataFrame:
     """For every row that contains others: the runs of its period they leave uncovered.
 
     Returns ``_g, _f, _e, _t`` (the parent's identity), ``gf, ge`` (a piece,
@@ -119,9 +121,10 @@ def uncovered_pieces(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKE
     is fully covered can be told from a row without children.
     """
     # An empty child covers nothing, so it neither cuts nor splits its parent.
-    pairs = containment_pairs(rows, rows_per_bucket).where(F.col("c_f") < F.col("c_e"))
+    if pairs is None:
+        pairs = materialize(containment_pairs(rows, rows_per_bucket))
+    pairs = pairs.where(F.col("c_f") < F.col("c_e"))
     pid = ["p_f", "p_e", "p_t"]
-    pairs = materialize(pairs)
     local = Window.partitionBy(G, *pid, B).orderBy("c_f", "c_e", "c_t").rowsBetween(Window.unboundedPreceding, -1)
     pairs = pairs.withColumn("_lp", F.max("c_e").over(local))
     per_bucket = pairs.groupBy(G, *pid, B).agg(F.max("c_e").alias("_bm"))
@@ -140,14 +143,16 @@ def uncovered_pieces(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKE
     return pieces.withColumnsRenamed({"p_f": "_f", "p_e": "_e", "p_t": "_t"})
 
 
-def resolve_ordinal(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET, min_length: int = 1) -> DataFrame:
+def resolve_ordinal(
+    rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET, min_length: int = 1, pairs: DataFrame | None = None
+) -> DataFrame:
     """Repair on ordinal rows: returns the rows with ``_f, _e`` replaced by each piece.
 
     A piece is kept when it spans at least ``min_length`` units: one offset for
     closed periods (so that ``from <= to`` once the offset is taken off), one
     unit for half-open ones.
     """
-    pieces = uncovered_pieces(rows, rows_per_bucket)
+    pieces = uncovered_pieces(rows, rows_per_bucket, pairs)
     out = rows.join(pieces, ROW_ID, "left").where(F.col("keep").isNull() | F.col("keep"))
     out = out.withColumn("_f", F.coalesce("gf", "_f")).withColumn("_e", F.coalesce("ge", "_e"))
     return out.drop("gf", "ge", "keep").where(F.col("_e") - F.col("_f") >= F.lit(min_length))
@@ -182,13 +187,28 @@ def resolve_conflicts(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = PA
     return back_to_bounds(resolve_ordinal(rows, rows_per_bucket, min_length), spec, h.columns, dtype)
 
 
-def fixes_per_key(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
-    """Number of rows lying inside another row of the same key, for keys with any."""
+def resolve_with_fixes(
+    h: DataFrame, spec: HistorySpec, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`resolve_conflicts` and :func:`fixes_per_key` from one set of containment pairs."""
+    dtype = h.schema[spec.valid_from].dataType
     rows = ordinal_rows(h, spec)
-    fixed = contained_rows(rows, rows_per_bucket).groupBy(G).agg(F.count(F.lit(1)).alias("fixes"))
+    pairs = materialize(containment_pairs(rows, rows_per_bucket))
+    min_length = max(offset_units(spec.offset, dtype), 1)
+    fixed = back_to_bounds(resolve_ordinal(rows, rows_per_bucket, min_length, pairs), spec, h.columns, dtype)
+    return fixed, _fixes_from_pairs(pairs, spec)
+
+
+def _fixes_from_pairs(pairs: DataFrame, spec: HistorySpec) -> DataFrame:
+    fixed = pairs.select(G, "c_f", "c_e", "c_t").distinct().groupBy(G).agg(F.count(F.lit(1)).alias("fixes"))
     return fixed.select(*[F.col(f"{G}.{k}").alias(k) for k in spec.keys], "fixes")
 
 
+def fixes_per_key(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
+    """Number of rows lying inside another row of the same key, for keys with any."""
+    return _fixes_from_pairs(containment_pairs(ordinal_rows(h, spec), rows_per_bucket), spec)
+
+
 def _ordered(h: DataFrame, spec: HistorySpec, keep_inverted: bool, rows_per_bucket: int) -> tuple[DataFrame, list]:
     rows = ordinal_rows(h, spec, keep_inverted=keep_inverted)
     rows = with_buckets(rows, "_f", rows_per_bucket)

@@ -71,10 +71,9 @@ def repair_history_file(
         payload=tuple(c for c in columns if c not in (key, valid_from, valid_to)),
         order_by=("_line",) if line_column else None,
     )
-    fixed = rp.resolve_conflicts(usable, spec).select(*columns)
-    csv_sink(format_validity(fixed, [valid_from, valid_to], fmt), output)
+    fixed, fixes = rp.resolve_with_fixes(usable, spec)
+    csv_sink(format_validity(fixed.select(*columns), [valid_from, valid_to], fmt), output)
 
-    fixes = rp.fixes_per_key(usable, spec)
     csv_sink(fixes, f"{log.rstrip('/')}/fixes_per_key")
     totals = one_row(
         [fixes.agg(F.sum("fixes").alias("total_fixes")), checked.agg(F.count(F.lit(1)).alias("total_records"))],

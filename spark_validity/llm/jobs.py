@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_validity.llm import decontamination, mixing, secrets
+from spark_validity.llm import decontamination, language, mixing, near_duplicates, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,27 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it."""
     return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the size of its shingle set, its group of near-duplicates, and whether it stays."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+    return groups.select(
+        F.col("key").alias("doc_id"),
+        "n_shingles",
+        F.col("component").alias("component_id"),
+        (F.col("key") == F.col("component")).alias("kept"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language as predicted from the text, by a model trained on three quarters of them."""
+    docs = _table(spark, folder, "documents")
+    kept_out = language.held_out(F.col("doc_id"), 4, 2)
+    model = language.train_language_model(docs.filter(~kept_out))
+    return language.identify_language(docs, model).select(
+        F.col("key").alias("doc_id"),
+        F.coalesce(language.held_out(F.col("key"), 4, 2), F.lit(False)).alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        "score",
+    )

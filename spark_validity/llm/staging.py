@@ -10,16 +10,25 @@ from spark_validity.sources.workspace import scratch_path
 #: A word is a longest run of characters other than ASCII white space.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet below the checkpoint folder and reads it back.
 
     The copy is compressed, can be scanned by column, and lets later steps
-    survive the loss of an executor without repeating what made it.
+    survive the loss of an executor without repeating what made it.  Once it is
+    written, the shuffle files behind it serve no more, so Spark may delete them.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def words(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_validity.llm import decontamination, language, mixing, near_duplicates, repeated_passages, secrets
+from spark_validity.llm import decontamination, language, mixing, near_duplicates, nearest_vectors, repeated_passages, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,9 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, how many of them repeat an earlier document, and a digest of the rest."""
     cut = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
     return cut.select(F.col("key").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other rows, by cosine, of every fiftieth row of ``embeddings``."""
+    found = nearest_vectors.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")

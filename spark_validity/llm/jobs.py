@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_validity.llm import decontamination, language, mixing, near_duplicates, nearest_vectors, repeated_passages, secrets
+from spark_validity.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    nearest_vectors,
+    repeated_passages,
+    secrets,
+    web_archive,
+)
+from spark_validity.llm.staging import stored
+from spark_validity.sources.workspace import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +101,19 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other rows, by cosine, of every fiftieth row of ``embeddings``."""
     found = nearest_vectors.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes ``pages`` as web archives, reads them back, and reports every page's payload as found there."""
+    archive = scratch_path(spark, "warc")
+    web_archive.write_archive(_table(spark, folder, "pages"), archive)
+    found = stored(
+        web_archive.read_archive(spark, archive).select(
+            "page_id", F.length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+        ),
+        "archived",
+    )
+    sizes = found.filter("record_type = 'response'").select(F.col("page_id").alias("_page"), F.col("payload_bytes").alias("_bytes"))
+    return found.join(sizes, found["refers_to"] == F.col("_page"), "left").select(
+        "page_id", F.coalesce("payload_bytes", "_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    )

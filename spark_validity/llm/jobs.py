@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spark_validity.llm import (
     decontamination,
     language,
+    main_text,
     mixing,
     near_duplicates,
     nearest_vectors,
@@ -117,3 +118,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return found.join(sizes, found["refers_to"] == F.col("_page"), "left").select(
         "page_id", F.coalesce("payload_bytes", "_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its address and the text of its article."""
+    pages = _table(spark, folder, "pages")
+    texts = main_text.extract_main_text(
+        pages.withColumn("page", F.struct("page_id", "url")), main_text.train_content_model(pages), key="page"
+    )
+    return texts.select("key.page_id", "key.url", "text", F.length("text").cast("long").alias("n_chars"))

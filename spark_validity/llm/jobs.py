@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spark_validity.llm import (
     decontamination,
     language,
+    language_model,
     main_text,
     mixing,
     near_duplicates,
@@ -16,7 +17,7 @@ from spark_validity.llm import (
     secrets,
     web_archive,
 )
-from spark_validity.llm.staging import stored
+from spark_validity.llm.staging import held_out, stored
 from spark_validity.sources.workspace import scratch_path
 
 
@@ -82,11 +83,11 @@ def near_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its language as predicted from the text, by a model trained on three quarters of them."""
     docs = _table(spark, folder, "documents")
-    kept_out = language.held_out(F.col("doc_id"), 4, 2)
+    kept_out = held_out(F.col("doc_id"), 4, 2)
     model = language.train_language_model(docs.filter(~kept_out))
     return language.identify_language(docs, model).select(
         F.col("key").alias("doc_id"),
-        F.coalesce(language.held_out(F.col("key"), 4, 2), F.lit(False)).alias("held_out"),
+        F.coalesce(held_out(F.col("key"), 4, 2), F.lit(False)).alias("held_out"),
         F.col("language").alias("lang_pred"),
         "score",
     )
@@ -127,3 +128,15 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
         pages.withColumn("page", F.struct("page_id", "url")), main_text.train_content_model(pages), key="page"
     )
     return texts.select("key.page_id", "key.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability under word counts alone and under the hidden Markov model.
+
+    Both learn from four fifths of the documents and score all of them.
+    """
+    docs = _table(spark, folder, "documents").withColumn("train", ~held_out(F.col("doc_id"), 5, 1))
+    scored = language_model.score_texts(docs, "train")
+    return scored.select(
+        F.col("key").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

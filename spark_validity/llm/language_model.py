@@ -31,8 +31,9 @@ from spark_validity.llm.text_hashes import text_blocks, word_hashes, word_places
 
 STATES = 8
 FREQUENT = 4_000
-#: Most frequent words whose counts every task holds; all others are joined.
-HEAD = 65_536
+#: Every task holds the counts of words that make up at least this share of all words, so at most a
+#: million of them; all others are joined.
+HEAD_SHARE = 1e-6
 TAILS = 256
 END = FREQUENT + TAILS
 CLASSES = END + 1
@@ -102,8 +103,8 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def _head(words: DataFrame, texts: int) -> Counts:
-    top = words.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    top = words.filter(F.col("n") >= HEAD_SHARE * total["n"]).toPandas().sort_values(["n", "word"], ascending=[False, True])
     classes = np.where(np.arange(len(top)) < FREQUENT, np.arange(len(top)), top["tail"]).astype(np.int16)
     sums = {r["tail"]: (r["n"], r["v"]) for r in words.groupBy("tail").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
     size = np.array([sums.get(FREQUENT + i, (0, 0)) for i in range(TAILS)], dtype=np.float64)

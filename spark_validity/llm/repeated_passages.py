@@ -62,6 +62,7 @@ def _windows_around(texts: DataFrame) -> DataFrame:
     """Rows (window, key, place, later) for all windows around the ``places`` of shared anchors.
 
     ``later`` says that an anchor in the window also occurs in a document with a smaller key.
+    A window that a document holds several times gives one row, with its first place.
     """
 
     def found(batches):
@@ -80,12 +81,20 @@ def _windows_around(texts: DataFrame) -> DataFrame:
                 np.add.at(change, chosen + 1, -1)
                 marks.append(np.cumsum(change[:-1]) > 0)
             start = np.flatnonzero(marks[0] & (left >= WINDOW))
+            window = RollingSums(hashes, WORD_FACTOR).of(start, start + WINDOW).view(np.int64)
+            order = np.lexsort((start, window, row[start]))
+            start, window = start[order], window[order]
+            new = np.ones(len(start), dtype=bool)
+            new[1:] = (window[1:] != window[:-1]) | (row[start[1:]] != row[start[:-1]])
+            at = np.flatnonzero(new)
+            later = np.logical_or.reduceat(marks[1][start], at) if len(at) else new
+            start = start[at]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(RollingSums(hashes, WORD_FACTOR).of(start, start + WINDOW).view(np.int64)),
+                    pa.array(window[at]),
                     rows.column(0).take(pa.array(row[start])),
                     pa.array(place[start].astype(np.int32)),
-                    pa.array(marks[1][start]),
+                    pa.array(later),
                 ],
                 ["window", "key", "place", "later"],
             )
@@ -93,8 +102,19 @@ def _windows_around(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(found, "window long, key long, place int, later boolean")
 
 
+def _equal_windows(text: bytes, starts: np.ndarray) -> np.ndarray:
+    """The starts of all windows of a text that equal one at ``starts``."""
+    hashes, _ = word_hashes(np.frombuffer(text, np.uint8), np.array([0, len(text)]), lower=False)
+    at = np.arange(len(hashes) - WINDOW + 1)
+    windows = RollingSums(hashes, WORD_FACTOR).of(at, at + WINDOW)
+    return np.flatnonzero(np.isin(windows, windows[starts]))
+
+
 def _without(texts: DataFrame) -> DataFrame:
-    """Rows (key, n_words, n_removed, kept) of rows (key, text, starts): the words outside the windows at ``starts``."""
+    """Rows (key, n_words, n_removed, kept) of rows (key, text, starts).
+
+    ``kept`` are the words outside the windows at ``starts`` and outside equal windows of the same text.
+    """
 
     def cut(batches):
         for batch in batches:
@@ -106,9 +126,9 @@ def _without(texts: DataFrame) -> DataFrame:
                     size = len(words)
                     if starts.is_valid:
                         change = np.zeros(size + 1, dtype=np.int64)
-                        at = starts.values.to_numpy()
+                        at = _equal_windows(text.as_py().encode(), starts.values.to_numpy())
                         change[at] += 1
-                        np.subtract.at(change, at + WINDOW, 1)
+                        change[at + WINDOW] -= 1
                         words = list(compress(words, np.cumsum(change[:-1]) == 0))
                     out.append((size, size - len(words), b" ".join(words).decode()))
                 sizes, removed, kept = zip(*out, strict=True)

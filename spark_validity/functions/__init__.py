@@ -7,7 +7,6 @@ from .periods import (
     render_bound,
     shift,
     strptime_regex,
-    strptime_to_spark,
     to_ordinal,
 )
 
@@ -18,6 +17,5 @@ __all__ = [
     "render_bound",
     "shift",
     "strptime_regex",
-    "strptime_to_spark",
     "to_ordinal",
 ]

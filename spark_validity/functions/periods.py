@@ -19,68 +19,47 @@ from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampTyp
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 MICROS_PER_DAY = 86_400_000_000
 
-# strptime directives and the Spark pattern letters that parse them with the same
-# lenient field widths (one or two digits for month, day, hour, minute, second).
-STRPTIME_TO_SPARK = {
-    "%Y": "yyyy",
-    "%m": "M",
-    "%d": "d",
-    "%H": "H",
-    "%M": "m",
-    "%S": "s",
-    "%f": "SSSSSS",
-    "%%": "%",
-}
+MONTHS = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
 
-# Field pattern of each directive, used to reject text the Spark parser would
-# otherwise accept with extra digits.
-STRPTIME_FIELD_REGEX = {
+# Text that each strptime directive accepts.
+DIRECTIVES = {
     "%Y": "[0-9]{4}",
+    "%y": "[0-9]{2}",
     "%m": "[0-9]{1,2}",
+    "%B": "(?i:" + "|".join(MONTHS) + ")",
+    "%b": "(?i:" + "|".join(m[:3] for m in MONTHS) + ")",
     "%d": "[0-9]{1,2}",
+    "%j": "[0-9]{1,3}",
     "%H": "[0-9]{1,2}",
+    "%I": "[0-9]{1,2}",
+    "%p": "(?i:AM|PM)",
     "%M": "[0-9]{1,2}",
     "%S": "[0-9]{1,2}",
     "%f": "[0-9]{1,6}",
-    "%%": "%",
 }
+TIME_DIRECTIVES = ("%H", "%I", "%p", "%M", "%S", "%f")
 
 
-def strptime_to_spark(fmt: str) -> str:
-    """Translates a strptime format to a Spark datetime pattern."""
-    out, i = [], 0
-    while i < len(fmt):
-        tok = fmt[i : i + 2]
-        if tok in STRPTIME_TO_SPARK:
-            out.append(STRPTIME_TO_SPARK[tok])
-            i += 2
-        elif fmt[i] == "%":
-            raise ValueError(f"unsupported directive {tok!r} in {fmt!r}")
-        elif fmt[i].isalpha():
-            out.append(f"'{fmt[i]}'")
-            i += 1
-        else:
-            out.append(fmt[i])
-            i += 1
-    return "".join(out)
+def format_parts(fmt: str) -> list[str]:
+    """The directives of a strptime format and the characters between them, in order."""
+    parts = re.findall(r"%.|[^%]|%", fmt, re.DOTALL)
+    for part in parts:
+        if part[0] == "%" and part != "%%" and part not in DIRECTIVES:
+            raise ValueError(f"unsupported directive {part!r} in {fmt!r}")
+    return parts
 
 
 def strptime_regex(fmt: str) -> str:
-    """Whole-text Java regex that a bound must match for ``fmt``."""
-    out, i = [], 0
-    while i < len(fmt):
-        tok = fmt[i : i + 2]
-        if tok in STRPTIME_FIELD_REGEX:
-            out.append(STRPTIME_FIELD_REGEX[tok])
-            i += 2
-        else:
-            out.append(re.escape(fmt[i]))
-            i += 1
-    return "^" + "".join(out) + r"\z"
+    """Whole-text Java regex that a bound must match for ``fmt``, with a group per directive."""
+    texts = (f"({DIRECTIVES[p]})" if p in DIRECTIVES else re.escape(p[-1]) for p in format_parts(fmt))
+    return "^" + "".join(texts) + r"\z"
 
 
 def has_time_part(fmt: str) -> bool:
-    return any(d in fmt for d in ("%H", "%M", "%S", "%f"))
+    return any(d in format_parts(fmt) for d in TIME_DIRECTIVES)
 
 
 # strptime formats whose shape Spark's string cast parses directly, and the cast's type.
@@ -101,13 +80,44 @@ def parse_bound(col: Column | str, fmt: str = "%Y-%m-%d") -> Column:
         # two-digit fields) with a hand-written parser; the regex has already
         # refused the surrounding spaces the cast would trim.
         return F.when(shape_ok, c.try_cast(CAST_FORMATS[fmt]))
-    pattern = strptime_to_spark(fmt)
-    if not has_time_part(fmt):
-        return F.when(shape_ok, F.try_to_date(c, F.lit(pattern)))
-    # Parse as an instant in UTC, then rebuild the wall-clock time from its
-    # microseconds: no daylight-saving gap can shift or drop a value.
-    instant = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit(pattern + " Z"))
-    return F.when(shape_ok, F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH_NTZ)))
+    moment = _moment(c, fmt)
+    return F.when(shape_ok, moment if has_time_part(fmt) else moment.cast("date"))
+
+
+def _moment(text: Column, fmt: str) -> Column:
+    """Wall-clock time from the fields of ``text``; null if there is no such time.  Fields left out are the first of their kind."""
+    regex = strptime_regex(fmt)
+    fields = [p for p in format_parts(fmt) if p in DIRECTIVES]
+
+    def field(name: str) -> Column:
+        return F.regexp_extract(text, regex, fields.index(name) + 1)
+
+    def number(name: str, default: int) -> Column:
+        return field(name).try_cast("int") if name in fields else F.lit(default)
+
+    year = number("%Y", 1900)
+    if "%y" in fields:
+        short = number("%y", 0)
+        year = short + F.when(short >= 69, 1900).otherwise(2000)
+    month = number("%m", 1)
+    for name, length in (("%B", None), ("%b", 3)):
+        if name in fields:
+            names = F.array(*[F.lit(m[:length].lower()) for m in MONTHS])
+            month = F.array_position(names, F.lower(field(name))).cast("int")
+    hour = number("%H", 0)
+    if "%I" in fields:
+        half = number("%I", 12)
+        afternoon = F.lower(field("%p")) == "pm" if "%p" in fields else F.lit(False)
+        hour = F.when(half.between(1, 12), half % 12 + F.when(afternoon, 12).otherwise(0))
+    second = number("%S", 0).cast("decimal(8,6)")
+    if "%f" in fields:
+        second = (second + F.rpad(field("%f"), 6, "0").try_cast("int") / F.lit(1_000_000)).cast("decimal(8,6)")
+    found = F.try_make_timestamp_ntz(year, month, number("%d", 1), hour, number("%M", 0), second)
+    if "%j" in fields:
+        day = number("%j", 1)
+        shifted = F.timestamp_add("DAY", day - 1, found)
+        found = F.when((day >= 1) & (F.year(shifted) == year), shifted)
+    return found
 
 
 def with_parsed_bounds(df: DataFrame, columns: dict[str, str], fmt: str) -> DataFrame:
@@ -124,11 +134,30 @@ def with_parsed_bounds(df: DataFrame, columns: dict[str, str], fmt: str) -> Data
 def render_bound(col: Column | str, fmt: str = "%Y-%m-%d") -> Column:
     """Renders a date or timestamp bound as text with zero-padded fields."""
     c = F.col(col) if isinstance(col, str) else col
-    pattern = fmt
-    for k, v in {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%H": "HH", "%M": "mm", "%S": "ss", "%f": "SSSSSS"}.items():
-        pattern = pattern.replace(k, v)
-    # Years past 9999 (an open end plus the offset) are written without a sign.
-    return F.regexp_replace(F.date_format(c, pattern), r"^\+", "")
+    hour = F.hour(c) if has_time_part(fmt) else F.lit(0)
+    half = (hour + 11) % 12 + 1
+
+    def padded(number: Column, width: int) -> Column:
+        digits = number.cast("string")
+        return F.when(F.length(digits) < width, F.lpad(digits, width, "0")).otherwise(digits)
+
+    names = F.element_at(F.array(*[F.lit(m) for m in MONTHS]), F.month(c))
+    texts = {
+        "%Y": lambda: padded(F.year(c), 4),
+        "%y": lambda: padded(F.year(c) % 100, 2),
+        "%m": lambda: padded(F.month(c), 2),
+        "%B": lambda: names,
+        "%b": lambda: F.substring(names, 1, 3),
+        "%d": lambda: padded(F.dayofmonth(c), 2),
+        "%j": lambda: padded(F.dayofyear(c), 3),
+        "%H": lambda: padded(hour, 2),
+        "%I": lambda: padded(half, 2),
+        "%p": lambda: F.when(hour < 12, "AM").otherwise("PM"),
+        "%M": lambda: padded(F.minute(c), 2),
+        "%S": lambda: padded(F.second(c), 2),
+        "%f": lambda: padded((F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long") % 1_000_000, 6),
+    }
+    return F.concat(*[texts[p]() if p in texts else F.lit(p[-1]) for p in format_parts(fmt)])
 
 
 def to_ordinal(col: Column | str, dtype: DataType) -> Column:
@@ -137,7 +166,9 @@ def to_ordinal(col: Column | str, dtype: DataType) -> Column:
     if isinstance(dtype, DateType):
         return F.unix_date(c).cast("long")
     if isinstance(dtype, TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), c)
+        # from the fields: a difference of timestamps would pass through the session time zone
+        seconds = F.unix_date(c.cast("date")).cast("long") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+        return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
     if isinstance(dtype, TimestampType):
         return F.unix_micros(c)
     raise TypeError(f"period bounds must be date or timestamp, not {dtype.simpleString()}")

@@ -8,9 +8,9 @@ Real gaps and overlaps never merge; a zero-length row ``[d, d)`` joins a run
 that ends or starts at ``d``; identical rows stay separate runs unless
 adjacency joins them.  Payloads compare null-safe (null equals null).
 
-The step operators below spell out two classic multi-statement SQL
-formulations of coalescing, one DataFrame transformation per statement, so
-each intermediate table can be inspected and compared: a window-function
+The step operators below follow the two multi-statement SQL scripts that this
+job grew out of, one DataFrame transformation per statement, so each
+intermediate table can be inspected and compared: a window-function
 formulation (neighbours, run edges, one-hop extension, inherited starts) and a
 null-safe self-join formulation (singles, links to predecessor and successor,
 paired run ends).  They keep those formulations' semantics, including fan-out
@@ -77,7 +77,8 @@ def coalesce_runs(
     order = ["_f", "_e", *ties]
     rows = with_neighbors(rows, order, prev=["_e"], position="_pos")
     starts = ~F.col("_has_prev") | (F.col("_f") != F.col("prev__e"))
-    rows = with_running_max(rows, order, F.when(starts, F.col("_pos")), "_run")
+    # the position also orders rows that are equal in all else, as in the first window
+    rows = with_running_max(rows, [*order, "_pos"], F.when(starts, F.col("_pos")), "_run")
     aggs = [F.min("_f").alias("_f"), F.max("_e").alias("_e")]
     if first_of:
         aggs.append(F.min_by(F.struct(*[F.col(c) for c in first_of]), F.struct(*[F.col(c) for c in order])).alias("_first"))

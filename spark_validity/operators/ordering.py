@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.workspace import materialize
+
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -27,7 +29,8 @@ def with_row_position(h: DataFrame, order: Sequence[str], name: str = "row_pos")
     keys = [F.col(c).asc_nulls_first() for c in order]
     ranged = h.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", LOCAL_BITS))
+    # stored once: a second run of the range partitioning may cut elsewhere
+    tagged = materialize(tagged.withColumn("_part", F.shiftright("_mid", LOCAL_BITS)))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     before = F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))

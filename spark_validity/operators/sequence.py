@@ -70,7 +70,8 @@ def with_buckets(
         n_buckets = f"least({n_buckets}, cast(ceil(sqrt(_n)) as bigint))"
     stats = stats.withColumn("_w", F.expr(f"(_hi - _lo) div greatest({n_buckets}, 1) + 1"))
     out = df.join(stats, group)
-    return out.withColumn(bucket, F.expr(f"({pos} - _lo) div _w"))
+    # dealt by bucket here, since rows joined by group alone would keep a large group in one task
+    return out.withColumn(bucket, F.expr(f"({pos} - _lo) div _w")).repartition(group, bucket)
 
 
 def bucket_range(start: str, last: str) -> Column:

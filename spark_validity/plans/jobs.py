@@ -19,7 +19,8 @@ from ..operators import coalesce as co
 from ..operators import repair as rp
 from ..operators.validation import bound_reasons, format_validity, typed_history
 from ..sources.csv import csv_scan, csv_sink
-from ..sources.tables import replace_table
+from ..sources.tables import replace_table, table_location
+from ..sources.workspace import materialize
 from ..spec import HistorySpec
 from .metrics import one_row
 
@@ -36,6 +37,7 @@ def repair_history_file(
     fmt: str = "%Y-%m-%d",
     offset: timedelta = timedelta(days=1),
     line_column: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Repairs a CSV history file and returns the repaired file read back.
 
@@ -49,12 +51,13 @@ def repair_history_file(
 
     ``line_column`` names a numeric column that breaks ties between versions
     with identical periods (the later line wins); without it the other cells
-    do.  The input is parsed once and checkpointed, so the outputs do not read
-    the file again.
+    do.  ``line_breaks=False`` lets a large file without quoted line breaks be read
+    by many tasks.  The input is parsed once and checkpointed, so the outputs do
+    not read the file again.
     """
-    raw = csv_scan(spark, source)
+    raw = csv_scan(spark, source, line_breaks)
     columns = raw.columns
-    checked = bound_reasons(raw, valid_from, valid_to, fmt).checkpoint()
+    checked = materialize(bound_reasons(raw, valid_from, valid_to, fmt))
     bad = checked.where(F.col("reason").isin("missing_bound", "bad_format")).select(*columns, "reason")
     csv_sink(bad, rejects)
 
@@ -96,15 +99,17 @@ def coalesce_table_replace(
     """Validates a stored history, coalesces it and replaces the table's contents.
 
     Rows with a null key or bound (or, with ``null_safe=False``, a null in any
-    column) or with ``from > to`` are written to ``quarantine``.  The rest is
-    coalesced and staged, and the table is switched to the result.  Running the
-    job on its own output changes nothing.
+    column) or with ``from > to`` are written to ``quarantine``, in a folder named
+    after the contents they were found in: a rerun after a stop replaces it, and
+    later runs leave it.  The rest is coalesced and staged, and the table is
+    switched to the result.  Running the job on its own output changes nothing.
     """
     current = spark.table(table)
     cols = current.columns
     valid = co.valid_periods(current, spec, all_columns_required=not null_safe)
     bad = _invalid(current, spec, not null_safe)
-    bad.write.mode("overwrite").parquet(quarantine)
+    contents = table_location(spark, table).rstrip("/").rpartition("/")[2]
+    bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/contents={contents}")
     merged = co.coalesce_intervals(valid, spec).select(*cols)
     replace_table(spark, table, merged)
     return spark.table(table)

@@ -244,20 +244,6 @@ def csv_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
     return csv_scan(spark, path)
 
 
-def rule_loop_replay(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The export repaired by applying the three repair rules pass by pass, per file-order batch.
-
-    ``batch`` is the first line of the run of consecutive lines of the tariff
-    that the row belongs to.
-    """
-    from ..operators.replay import file_order_batches, rule_iteration
-
-    e = file_order_batches(export(spark, table_dir), ["tariff_code"], "line_no")
-    rows = usable(e, keep_inverted=True)
-    out = rule_iteration(rows, SPEC, "batch")
-    return render(out).select(*COLUMNS, "batch")
-
-
 def coverage_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per tariff, the seconds between its first and last repaired version that no version prices.
 

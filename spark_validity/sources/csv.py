@@ -16,7 +16,6 @@ READ_OPTIONS = {
     "inferSchema": "false",
     "escape": '"',
     "quote": '"',
-    "multiLine": "true",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
@@ -33,13 +32,13 @@ WRITE_OPTIONS = {
 }
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Reads a CSV history (a file or a folder of part files) with all cells as text.
 
-    ``multiLine`` keeps quoted line breaks inside their cell; it makes each
-    file one read task, so large histories should be stored as many files.
+    With ``line_breaks`` cells may hold quoted line breaks; each file is then one
+    read task.  Without, a large file is split and read by many tasks.
     """
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    return spark.read.options(**READ_OPTIONS, multiLine=line_breaks).csv(path)
 
 
 def csv_sink(h: DataFrame, path: str, mode: str = "overwrite") -> None:

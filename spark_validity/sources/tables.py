@@ -14,8 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .workspace import checkpoint_root
-
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -36,10 +34,11 @@ def replace_table(spark: SparkSession, table: str, rows: DataFrame, staging_root
     """Replaces the contents of ``table`` with ``rows``; returns the new folder.
 
     ``rows`` may be computed from the table itself.  They are staged in a new
-    folder under ``staging_root`` (default: the session's checkpoint folder),
-    then the table is pointed at it.
+    folder under ``staging_root`` (default: beside the table's present folder),
+    then the table is pointed at it.  The old folder stays, so readers that began
+    before the switch can finish; removing it is up to the table's owner.
     """
-    root = (staging_root or f"{checkpoint_root(spark).rstrip('/')}/tables").rstrip("/")
+    root = (staging_root or table_location(spark, table).rstrip("/").rpartition("/")[0]).rstrip("/")
     target = f"{root}/{table.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
     rows.write.mode("errorifexists").parquet(target)
     spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{target}'")

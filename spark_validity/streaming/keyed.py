@@ -15,8 +15,8 @@ Every write replaces a folder named by the batch id, so a batch replayed after
 a stop (Structured Streaming replays the batch that had not committed) leaves
 exactly what a single run leaves: no loss and no double counting.  The current
 result is, for each key, the rows of the latest revision that touched it
-(:func:`current_result`).  Stored rows and revisions are partitioned by a hash
-bucket of the key (``kb``), so a batch reads only the buckets it touched.
+(:func:`current_result`).  Stored rows are matched by key alone, and each batch
+is stored sorted by key, so that file statistics can skip what it has not touched.
 """
 
 from __future__ import annotations
@@ -27,13 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-KEY_BUCKETS = 64
-
-
-def _bucket(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).alias("kb")
-
-
 def keyed_revisions(
     source: DataFrame,
     keys: Sequence[str],
@@ -42,7 +35,6 @@ def keyed_revisions(
     checkpoint: str,
     rejects: Callable[[DataFrame], DataFrame] | None = None,
     rejects_path: str | None = None,
-    buckets: int = KEY_BUCKETS,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -58,16 +50,13 @@ def keyed_revisions(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tagged = batch.withColumn("kb", _bucket(keys, buckets))
-        tagged.write.mode("overwrite").partitionBy("kb").parquet(f"{root}/rows/batch={batch_id}")
+        batch.sortWithinPartitions(*keys).write.mode("overwrite").parquet(f"{root}/rows/batch={batch_id}")
         if rejects is not None and rejects_path:
             rejects(batch).write.mode("overwrite").parquet(f"{rejects_path.rstrip('/')}/batch={batch_id}")
-        touched = spark.read.parquet(f"{root}/rows/batch={batch_id}").select(*keys, "kb").distinct()
+        touched = spark.read.parquet(f"{root}/rows/batch={batch_id}").select(*keys).distinct()
         stored = spark.read.parquet(f"{root}/rows").where(F.col("batch") <= batch_id).drop("batch")
-        affected = stored.join(F.broadcast(touched.select("kb").distinct()), "kb", "left_semi")
-        affected = affected.join(touched, [*keys, "kb"], "left_semi").drop("kb")
-        result = compute(affected).withColumn("kb", _bucket(keys, buckets))
-        result.write.mode("overwrite").partitionBy("kb").parquet(f"{root}/revisions/batch={batch_id}")
+        result = compute(stored.join(touched, keys, "left_semi"))
+        result.write.mode("overwrite").parquet(f"{root}/revisions/batch={batch_id}")
         touched.write.mode("overwrite").parquet(f"{root}/touched/batch={batch_id}")
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -83,7 +72,7 @@ def current_result(spark: SparkSession, store: str, keys: Sequence[str]) -> Data
     root = store.rstrip("/")
     latest = spark.read.parquet(f"{root}/touched").groupBy(*keys).agg(F.max("batch").alias("batch"))
     revisions = spark.read.parquet(f"{root}/revisions")
-    return revisions.join(latest, [*keys, "batch"], "left_semi").drop("batch", "kb")
+    return revisions.join(latest, [*keys, "batch"], "left_semi").drop("batch")
 
 
 def file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:

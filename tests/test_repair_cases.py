@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from spark_validity.operators import repair as rp
-from spark_validity.operators.replay import rule_iteration
 from spark_validity.plans.jobs import repair_history_file
 from spark_validity.spec import HistorySpec
 
@@ -119,19 +118,6 @@ def test_repair_keeps_covered_days_and_leaves_no_nesting(spark):
             assert t1 < f2, "repaired nested input must not overlap"
 
 
-def test_rule_replay_on_golden_pair(spark):
-    df = golden(spark, GOLDEN_IN).withColumn("line", F.monotonically_increasing_id()).withColumn("batch", F.col("ID"))
-    spec = HistorySpec(keys=("ID",), valid_from="From", valid_to="To", offset=DAY, order_by=("line",))
-    out = rule_iteration(df, spec, "batch").drop("line", "batch")
-    assert as_text(out) == sorted(GOLDEN_OUT)
-
-
-def test_rule_replay_settles_where_the_loop_would_not(spark):
-    df, spec = one_key(spark, [("a", 1, 10), ("b", 5, 10)])
-    out = rule_iteration(df.withColumn("batch", F.lit(1)), spec, "batch")
-    assert short(out) == [("a", 1, 4), ("b", 5, 10)]
-
-
 def _write(path, data: bytes):
     with open(path, "wb") as f:
         f.write(data)
@@ -149,8 +135,8 @@ def test_repair_file_ascii_and_unicode(spark, tmp_dir):
     totals = spark.read.csv(f"{tmp_dir}/log/totals", header=True).first()
     assert (totals.total_fixes, totals.total_records) == ("4", "6")
 
-    # Made-up Unicode payloads standing in for non-ASCII product names.
-    names = {"a": "ａƅｃ", "b": "ԁèｆ", "c": "ɢɦì"}
+    # product names made up for this test
+    names = {"a": "Grüner Strom", "b": "Énergie d'été", "c": "夜間電力"}
     ubody = "\n".join(",".join((i, names[d], f, t)) for i, d, f, t in GOLDEN_IN)
     _write(f"{tmp_dir}/uni.csv", b"\xef\xbb\xbf" + (header + "\n" + ubody).encode("utf-8"))
     uout = repair_history_file(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spark_validity.llm.staging import stored, words
 
 #: Rows numbered together when documents of one source and size are ranked.
-RANK_GROUP = 5_000
+RANK_GROUP = 500
 #: How often one document per source is changed after rounding.
 CORRECTIONS = 3
 

@@ -78,10 +78,15 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def labelled_sample(docs: DataFrame, text: str, language: str, key: str, per_language: int) -> DataFrame:
     """At most ``per_language`` texts of each language, picked by a hash of the key."""
-    pick = Window.partitionBy("language").orderBy(F.xxhash64("key"), "key")
+    # first within parts of a language, so that the last step meets a bounded number of rows
+    part = F.pmod(F.hash("key"), F.lit(32))
+    order = F.xxhash64("key"), F.col("key")
+    in_part, pick = Window.partitionBy("language", part).orderBy(*order), Window.partitionBy("language").orderBy(*order)
     known = docs.select(F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text"))
     known = known.filter(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    chosen = known.select("key", "language").withColumn("_n", F.row_number().over(pick)).filter(F.col("_n") <= per_language)
+    chosen = known.select("key", "language")
+    for window in (in_part, pick):
+        chosen = chosen.withColumn("_n", F.row_number().over(window)).filter(F.col("_n") <= per_language)
     return known.join(chosen.select("key"), "key", "left_semi")
 
 

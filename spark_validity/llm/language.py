@@ -87,7 +87,8 @@ def labelled_sample(docs: DataFrame, text: str, language: str, key: str, per_lan
     chosen = known.select("key", "language")
     for window in (in_part, pick):
         chosen = chosen.withColumn("_n", F.row_number().over(window)).filter(F.col("_n") <= per_language)
-    return known.join(chosen.select("key"), "key", "left_semi")
+    # the keys are few, at most ``per_language`` for each language, so the texts need no shuffle
+    return known.join(F.broadcast(chosen.select("key")), "key", "left_semi")
 
 
 def train_language_model(

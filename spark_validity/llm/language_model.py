@@ -254,7 +254,8 @@ def train_states(encoded: DataFrame) -> HiddenMarkov:
     """Fits the hidden states: first on a sample, then with full iterations over all training texts."""
     spark = encoded.sparkSession
     train = encoded.filter("train").select("key", "classes")
-    rows = train.orderBy(F.xxhash64("key"), "key").limit(SAMPLE_WORDS // 400).select(F.substring("classes", 1, 20 * PIECE).alias("c")).collect()
+    begun = train.select("key", F.substring("classes", 1, 20 * PIECE).alias("c"))
+    rows = begun.orderBy(F.xxhash64("key"), "key").limit(SAMPLE_WORDS // 400).collect()
     sample = [bytes(r["c"]) for r in rows]
     random = np.random.default_rng(11)
     near = np.full((STATES, STATES), 0.1 / STATES) + np.eye(STATES) * 0.9

@@ -211,7 +211,9 @@ def train_content_model(pages: DataFrame, html_: str = "html", key: str = "page_
             )
 
     marked = pages.filter(F.col(html_).rlike(r"(?i)<(article|main)[\s>]"))
-    chosen = marked.orderBy(F.xxhash64(key), key).select(F.col(html_).alias("html")).limit(sample)
+    # only the keys are sorted; at most ``sample`` of them are broadcast
+    keys = marked.select(F.col(key).alias("_key")).orderBy(F.xxhash64("_key"), "_key").limit(sample)
+    chosen = marked.join(F.broadcast(keys), F.col(key) == F.col("_key"), "left_semi").select(F.col(html_).alias("html"))
     sums = chosen.mapInArrow(counted, "feature string, inside boolean, n long").groupBy("feature").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("yes"), F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n"))).alias("no")
     )

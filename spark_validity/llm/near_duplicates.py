@@ -6,8 +6,9 @@
 2. Documents with equal shingle sets become one class; its smallest document
    stands for it from here on.
 3. Four bins make a band.  Documents that agree on a band form a bucket, and
-   each bucket gives a star: its centre is linked with every other member, so a
-   bucket of n documents gives n - 1 pairs.
+   each bucket gives a star: its centre, the member with the most common bands,
+   is linked with every other member, so a bucket of n documents gives n - 1
+   pairs.
 4. Every pair is confirmed on the full shingle sets.
 5. A star can miss a link between two members that are both far from its centre.
    So buckets whose members lie in different components are split at random
@@ -110,11 +111,20 @@ def _full_sets(texts: DataFrame) -> DataFrame:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """Rows (bucket, key, size, members, centre, centre_size) of the buckets with several members."""
+    """Rows (bucket, key, size, members, centre, centre_size) of the buckets with several members.
+
+    The centre is the member whose bands are the most common ones.  Copies that
+    each differ from one original in other places are far from each other, but
+    near the original, and all its bands are common among them.
+    """
     banded = classes.select("key", "size", F.explode("bands").alias("bucket"))
-    centres = banded.groupBy("bucket").agg(F.count("*").alias("members"), F.min(F.struct("key", "size")).alias("centre"))
-    return banded.join(centres.filter("members > 1"), "bucket").select(
-        "bucket", "key", "size", "members", F.col("centre.key").alias("centre"), F.col("centre.size").alias("centre_size")
+    counts = banded.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    shared = stored(banded.join(counts, "bucket"), "shared-bands")
+    common = shared.groupBy("key").agg(F.sum("members").alias("common"))
+    rank = F.struct("common", (-F.col("key")).alias("first"), "size")
+    centres = shared.join(common, "key").groupBy("bucket").agg(F.max(rank).alias("centre"))
+    return shared.join(centres, "bucket").select(
+        "bucket", "key", "size", "members", (-F.col("centre.first")).alias("centre"), F.col("centre.size").alias("centre_size")
     )
 
 

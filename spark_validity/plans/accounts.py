@@ -16,9 +16,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import lookups
 from ..operators import repair as rp
 from ..operators import snapshots as sn
 from ..operators.coalesce import coalesce_intervals
+from ..operators.lookups import as_of, per_day
 from ..operators.sequence import G, with_buckets, with_running_max
 from ..spec import HistorySpec
 from .metrics import one_row
@@ -123,3 +125,32 @@ def envelope_repair_day_loss(spark: SparkSession, table_dir: str) -> DataFrame:
     both = with_running_max(both, ["_d", "_kind", "_end"], F.col("_end"), "_covered_to")
     lost = both.where((F.col("_kind") == 1) & (F.col("_covered_to").isNull() | (F.col("_covered_to") < F.col("_d"))))
     return lost.groupBy(F.col(f"{G}.account_id").alias("account_id")).agg(F.count(F.lit(1)).alias("lost_dates"))
+
+
+def history_as_of(spark: SparkSession, table_dir: str, day: str = "2024-03-31") -> DataFrame:
+    """The state of every account on ``day``; where repaired versions overlap, all of them."""
+    return as_of(snapshot_envelope_repaired(spark, table_dir), F.lit(day).cast("date"))
+
+
+def version_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For each new version of an account, the columns that changed from the one before."""
+    return lookups.version_changes(snapshot_history(spark, table_dir), KEYS, PAYLOAD)
+
+
+def restore_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The daily copies, rebuilt from the history for every date that had a delivery."""
+    delivered = snapshots(spark, table_dir).select(DATE).distinct()
+    days = per_day(snapshot_history(spark, table_dir), DATE)
+    return days.join(delivered, DATE, "left_semi").select(DATE, *KEYS, *PAYLOAD)
+
+
+def state_days_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Accounts and account days per month, branch and status."""
+    first, last = F.trunc("valid_from", "month"), F.trunc("valid_to", "month")
+    months = F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month")
+    runs = snapshot_history(spark, table_dir).select("account_id", "branch_code", "status", "valid_from", "valid_to", months)
+    days = F.date_diff(F.least("valid_to", F.last_day("month")), F.greatest("valid_from", "month")) + 1
+    per_account = runs.groupBy("month", "branch_code", "status", "account_id").agg(F.sum(days).alias("days"))
+    return per_account.groupBy("month", "branch_code", "status").agg(
+        F.count("*").alias("accounts"), F.sum("days").alias("account_days")
+    )

@@ -94,6 +94,14 @@ def meter_history_cleanup(spark: SparkSession, table_dir: str) -> DataFrame:
     return co.coalesce_intervals(repaired(meters(spark, table_dir)), SPEC, checkpoint_input=True).select(*COLUMNS)
 
 
+def history_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per meter, the periods between its first and last covered day that no row covers."""
+    covering = nullable_rows(meters(spark, table_dir)).where("valid_from < valid_to").select("meter_id", "valid_from", "valid_to")
+    gaps = rp.coverage_gaps(covering, HistorySpec(keys=("meter_id",), valid_from="valid_from", valid_to="valid_to"))
+    days = F.date_diff("valid_to", "valid_from").cast("long")
+    return gaps.select("meter_id", F.col("valid_from").alias("gap_from"), F.col("valid_to").alias("gap_to"), days.alias("days"))
+
+
 def order_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """All rows sorted by meter, bounds and payload (nulls first) with their position."""
     order = ["meter_id", "valid_from", "valid_to", *PAYLOAD]

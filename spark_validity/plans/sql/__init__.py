@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 HERE = Path(__file__).resolve().parent
 
 
 def result_sql(name: str) -> str:
-    """Text of ``<name>.sql`` in this folder."""
-    return (HERE / f"{name}.sql").read_text()
+    """Text of ``<name>.sql`` in this folder; ``<<other>>`` in it stands for the result of another file."""
+    text = (HERE / f"{name}.sql").read_text()
+    return re.sub(r"<<(\w+)>>", lambda m: f"(\n{result_sql(m[1])})", text)

@@ -6,11 +6,11 @@ import datetime as dt
 import os
 from collections import Counter
 from decimal import Decimal
-from pathlib import Path
 
 import duckdb
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "spark_validity" / "plans" / "sql"
+from spark_validity.plans.sql import result_sql
+
 TABLES = ["tariff_export", "account_snapshots", "meter_periods"]
 
 
@@ -27,6 +27,8 @@ def norm(v):
         return str(v.normalize()) if v == v.to_integral_value() else str(v)
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, int):
         return int(v)
     return v
@@ -40,7 +42,7 @@ def duck_rows(table_dir: str, sql_name: str) -> Counter:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(table_dir, t + '.parquet')}')")
-    sql = (SQL_DIR / f"{sql_name}.sql").read_text()
+    sql = result_sql(sql_name)
     return Counter(tuple(norm(v) for v in r) for r in con.sql(sql).fetchall())
 
 

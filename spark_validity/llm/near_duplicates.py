@@ -12,9 +12,9 @@
 4. Every pair is confirmed on the full shingle sets.
 5. A star can miss a link between two members that are both far from its centre.
    So buckets whose members lie in different components are split at random
-   into groups of a few members, which are compared with each other, again and
-   again until a split finds no new link.  Buckets up to that size are thereby
-   compared in full.
+   into groups of a few members, which are compared with each other.  That
+   compares buckets up to the size of a group in full, once; larger ones are
+   split again and again until several splits in a row find no new link.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ BINS = 128
 BAND_BINS = 4
 #: Members that are compared with each other when a bucket is split.
 SPLIT_SIZE = 8
+#: So many splits in a row without a new link end the search.
+QUIET_SPLITS = 3
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -184,14 +186,18 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     stars = buckets.filter((F.col("key") != F.col("centre")) & _can_link("size", "centre_size", percent))
     links = stored(_confirmed(stars.select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct(), sets, percent), "confirmed")
     components = connected_components(links)
-    turn = 0
-    while True:
+    turn = quiet = 0
+    while quiet < QUIET_SPLITS:
         turn += 1
         found = stored(_confirmed(_split_pairs(buckets, components, turn, percent), sets, percent), "confirmed")
         if found.isEmpty():
-            break
-        links = links.union(found)
-        components = connected_components(links)
+            quiet += 1
+        else:
+            quiet = 0
+            links = links.union(found)
+            components = connected_components(links)
+        if turn == 1:
+            buckets = buckets.filter(F.col("members") > SPLIT_SIZE)
 
     member_of = classes.join(components, F.col("class") == F.col("node"), "left").select(
         *[F.col(c).alias(f"_{c}") for c in same], F.coalesce("component", "class").alias("component")

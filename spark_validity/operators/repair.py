@@ -204,9 +204,16 @@ def _fixes_from_pairs(pairs: DataFrame, spec: HistorySpec) -> DataFrame:
     return fixed.select(*[F.col(f"{G}.{k}").alias(k) for k in spec.keys], "fixes")
 
 
-def fixes_per_key(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
-    """Number of rows lying inside another row of the same key, for keys with any."""
-    return _fixes_from_pairs(containment_pairs(ordinal_rows(h, spec), rows_per_bucket), spec)
+def fixes_per_key(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Number of rows lying inside another row of the same key, for keys with any.
+
+    By start, longest first, a row lies inside another one if an earlier row
+    ends no sooner, so a running maximum of the ends finds it without pairs.
+    """
+    rows = with_buckets(ordinal_rows(h, spec).select(G, "_f", "_e", "_t"), "_f", rows_per_bucket)
+    rows = with_running_max(rows, ["_f", -F.col("_e"), "_t"], "_e", "_covered", inclusive=False)
+    fixed = rows.where(F.col("_covered") >= F.col("_e")).groupBy(G).agg(F.count(F.lit(1)).alias("fixes"))
+    return fixed.select(*[F.col(f"{G}.{k}").alias(k) for k in spec.keys], "fixes")
 
 
 def _ordered(h: DataFrame, spec: HistorySpec, keep_inverted: bool, rows_per_bucket: int) -> tuple[DataFrame, list]:

@@ -28,9 +28,15 @@ def _with_rows(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a recognisable language and fills in ``lang`` where it is missing."""
+    """Drops documents without a recognisable language and fills in ``lang`` where it is missing.
+
+    If no document has a ``lang`` to learn from, all texts with a letter stay, without one.
+    """
+    model = language.train_language_model(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     rows = _with_rows(docs)
-    found = language.identify_language(rows, language.train_language_model(docs), key=ROW)
+    found = language.identify_language(rows, model, key=ROW)
     found = found.filter(F.col("language") != language.UNKNOWN).select(F.col("key").alias("_key"), F.col("language").alias("_language"))
     return rows.join(found.dropDuplicates(["_key"]), F.col(ROW) == F.col("_key")).select(
         *[F.coalesce("lang", "_language").alias(c) if c == "lang" else rows[c] for c in docs.columns]

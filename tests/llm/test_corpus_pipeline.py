@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -58,6 +59,14 @@ def test_single_stages_do_not_multiply_repeated_rows(spark, tables):
     assert mixed.groupBy("doc_id", "text", "copy").count().agg({"count": "max"}).first()[0] <= 2
 
 
+def test_documents_without_any_language_label_stay(spark, tables):
+    folder, rows = tables
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    found = corpus_pipeline.known_language(spark, docs, folder)
+    assert found.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in found.collect()) == Counter(r for r in rows.values() if r[0] not in (23, 24, 25))
+
+
 def test_empty_table(spark, tables):
     folder, _ = tables
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)

@@ -14,7 +14,10 @@
    So buckets whose members lie in different components are split at random
    into groups of a few members, which are compared with each other.  That
    compares buckets up to the size of a group in full, once; larger ones are
-   split again and again until several splits in a row find no new link.
+   split again until a split finds no new link, so that few links are left.
+6. An exact join finds those.  Shingles are put in one order for all sets, rare
+   ones first.  Two sets that overlap enough share a shingle near the start of
+   both, and the first one they share leaves enough of both behind it.
 """
 
 from __future__ import annotations
@@ -35,8 +38,8 @@ BINS = 128
 BAND_BINS = 4
 #: Members that are compared with each other when a bucket is split.
 SPLIT_SIZE = 8
-#: So many splits in a row without a new link end the search.
-QUIET_SPLITS = 3
+#: Shingles are counted by their top bits, so that the counts fit into memory for any number of shingles.
+COUNT_BITS = 20
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -148,14 +151,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _split_pairs(buckets: DataFrame, components: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Distinct pairs from different components that a random split puts into one group."""
+def _mixed(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of the buckets whose members lie in different components, with the component."""
     placed = buckets.join(components, F.col("key") == F.col("node"), "left").select(
         "bucket", "key", "size", "members", F.coalesce("component", "key").alias("component")
     )
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return placed.join(mixed.select("bucket"), "bucket")
+
+
+def _split_pairs(mixed: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Distinct pairs from different components that a random split puts into one group."""
     group = F.pmod(F.xxhash64("key", "bucket", F.lit(turn)), F.ceil(F.col("members") / SPLIT_SIZE))
-    grouped = placed.join(mixed, "bucket").select("bucket", group.alias("part"), "key", "size", "component")
+    grouped = mixed.select("bucket", group.alias("part"), "key", "size", "component")
     other = grouped.withColumnsRenamed({"key": "b", "size": "size_b", "component": "component_b"})
     return (
         grouped.join(other, ["bucket", "part"])
@@ -165,6 +173,71 @@ def _split_pairs(buckets: DataFrame, components: DataFrame, turn: int, percent:
     )
 
 
+def _places(shingles: np.ndarray) -> np.ndarray:
+    return (shingles.view(np.uint64) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Key, component and shingles of each row."""
+    for batch in batches:
+        lists = batch.column(2)
+        values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        for key, component, begin, end in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), ends[:-1], ends[1:], strict=True):
+            yield key, component, values[begin:end]
+
+
+def _shared_counts(members: DataFrame) -> np.ndarray:
+    """By top bits, how many sets have such shingles; 0 if all these sets lie in one component."""
+
+    def counted(batches):
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        low, high = np.full(len(total), np.iinfo(np.int64).max), np.full(len(total), np.iinfo(np.int64).min)
+        for _, component, shingles in _members(batches):
+            at = _places(shingles)
+            total[at] += 1
+            low[at] = np.minimum(low[at], component)
+            high[at] = np.maximum(high[at], component)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (at, total[at], low[at], high[at])], ["place", "n", "low", "high"])
+
+    found = members.mapInArrow(counted, "place long, n long, low long, high long").groupBy("place")
+    found = found.agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high")
+    table = found.select("place", "n").toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[table["place"].to_numpy()] = table["n"].to_numpy()
+    return counts
+
+
+def _exact_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs from different components, among them all that overlap enough; ``members`` has key, component, shingles."""
+    counts = members.sparkSession.sparkContext.broadcast(_shared_counts(members))
+
+    def first_ones(batches):
+        for key, component, shingles in _members(batches):
+            n, size = counts.value[_places(shingles)], len(shingles)
+            # a partner shares at least ``percent`` of this set, and more if it is no smaller
+            least, least_of_smaller = -(-percent * size // 100), -(-2 * percent * size // (100 + percent))
+            order = np.lexsort((shingles, n))[: size - least + 1]
+            at = np.flatnonzero(n[order])
+            same = [pa.array(np.full(len(at), x, np.int64)) for x in (key, size, component)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingles[order[at]]), *same, pa.array(size - at), pa.array(at <= size - least_of_smaller)],
+                ["shingle", "key", "size", "component", "rest", "as_smaller"],
+            )
+
+    found = members.mapInArrow(first_ones, "shingle long, key long, size long, component long, rest long, as_smaller boolean")
+    larger = found.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("key", "size", "component", "rest")])
+    return (
+        found.filter("as_smaller")
+        .join(larger, "shingle")
+        .filter(F.struct("size", "key") < F.struct("size_b", "key_b"))
+        .filter(F.col("component") != F.col("component_b"))
+        .filter(F.least("rest", "rest_b") * (100 + percent) >= (F.col("size") + F.col("size_b")) * percent)
+        .select(F.col("key").alias("a"), F.col("key_b").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 75) -> DataFrame:
     """One row per document: key, n_shingles, component.
 
@@ -186,18 +259,22 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     stars = buckets.filter((F.col("key") != F.col("centre")) & _can_link("size", "centre_size", percent))
     links = stored(_confirmed(stars.select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct(), sets, percent), "confirmed")
     components = connected_components(links)
-    turn = quiet = 0
-    while quiet < QUIET_SPLITS:
+    turn, more = 0, True
+    while more:
         turn += 1
-        found = stored(_confirmed(_split_pairs(buckets, components, turn, percent), sets, percent), "confirmed")
-        if found.isEmpty():
-            quiet += 1
-        else:
-            quiet = 0
+        found = stored(_confirmed(_split_pairs(_mixed(buckets, components), turn, percent), sets, percent), "confirmed")
+        more = not found.isEmpty()
+        if more:
             links = links.union(found)
             components = connected_components(links)
         if turn == 1:
             buckets = buckets.filter(F.col("members") > SPLIT_SIZE)
+    left = stored(_mixed(buckets, components).select("key", "component").distinct(), "left")
+    if not left.isEmpty():
+        members = sets.join(left, "key").select("key", "component", "shingles")
+        found = stored(_confirmed(_exact_pairs(members, percent), sets, percent), "confirmed")
+        if not found.isEmpty():
+            components = connected_components(links.union(found))
 
     member_of = classes.join(components, F.col("class") == F.col("node"), "left").select(
         *[F.col(c).alias(f"_{c}") for c in same], F.coalesce("component", "class").alias("component")

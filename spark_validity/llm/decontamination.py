@@ -6,6 +6,9 @@ are hashed with the same masks and joined on the hash.  Every hit brings the
 hashes of all words under the mask's span from both sides, so the words that
 really agree around it are known without reading a text again.  A document
 holds an item if the words that agree cover enough of the item.
+
+Items shorter than a mask are hashed whole and looked up among all runs of as
+many words, so every word has to agree.
 """
 
 from __future__ import annotations
@@ -35,6 +38,24 @@ def _seed(mask: str, number: int) -> Column:
     return F.xxhash64(F.lit(number), *[F.col(f"_w{i}") for i, bit in enumerate(mask) if bit == "1"])
 
 
+def _runs(length: int) -> Column:
+    """Hashes of all runs of ``length`` words."""
+    starts = F.sequence(F.lit(1), F.size("_words") - length + 1)
+    hashes = F.transform(starts, lambda at: F.xxhash64(F.lit(length), F.slice("_words", at, length)))
+    return F.when(F.size("_words") >= length, hashes).otherwise(F.array().cast("array<bigint>"))
+
+
+def _short_hits(docs: DataFrame, items: DataFrame, lengths: list[int], small: bool) -> DataFrame:
+    """Rows (_doc, _item, _size, _item_at, _bits) of the items of these lengths that documents hold word for word."""
+    hashed = F.transform(words(F.lower("_text")), lambda w: F.xxhash64(w)).alias("_words")
+    whole = items.filter(F.col("_size").isin(lengths)).select("_item", "_size", hashed)
+    whole = whole.select("_item", "_size", F.xxhash64("_size", "_words").alias("_run"))
+    runs = docs.select("_doc", hashed).select("_doc", F.explode(F.array_distinct(F.concat(*[_runs(n) for n in lengths]))).alias("_run"))
+    return runs.join(F.broadcast(whole) if small else whole, "_run").select(
+        "_doc", "_item", "_size", F.lit(0).alias("_item_at"), F.expr("shiftleft(1, _size) - 1").alias("_bits")
+    )
+
+
 def contaminated(
     docs: DataFrame,
     items: DataFrame,
@@ -50,7 +71,8 @@ def contaminated(
 
     ``cover`` is the share of the item's words that agree, in place, with the
     document's; rows with at least ``least_cover`` are returned.  Items with
-    fewer words than a mask match only texts that are equally short and equal.
+    fewer words than a mask are found wherever all their words follow each other,
+    so an item of one common word is found in very many documents.
     Null and empty texts match nothing.  Items that repeat count each for itself.
     """
     span = len(masks[0])
@@ -61,7 +83,9 @@ def contaminated(
     seeds = _windows(sizes, "_text", span, ["_item", "_size"], "_item_at").withColumn(
         "_seed", F.explode(F.array(*[_seed(m, i) for i, m in enumerate(masks)]))
     ).withColumnsRenamed({f"_w{i}": f"_i{i}" for i in range(span)})
-    if (sizes.agg(F.sum("_size")).first()[0] or 0) <= broadcast_words:
+    total, lengths = sizes.agg(F.sum("_size"), F.collect_set(F.when(F.col("_size").between(1, span - 1), F.col("_size")))).first()
+    small = (total or 0) <= broadcast_words
+    if small:
         seeds = F.broadcast(seeds)
     right = docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text"))
     tested = _windows(right, "_text", span, ["_doc"], "_doc_at").withColumn(
@@ -69,12 +93,12 @@ def contaminated(
     )
     agree = [F.when(F.col(f"_w{i}") == F.col(f"_i{i}"), F.shiftleft(F.lit(1), i)).otherwise(0) for i in range(span)]
     # per place in the item the words that agree at any hit, then all places of the item
-    places = (
-        tested.join(seeds, "_seed")
-        .select("_doc", "_item", "_size", "_item_at", reduce(lambda a, b: a.bitwiseOR(b), agree).alias("_bits"))
-        .groupBy("_doc", "_item", "_size", "_item_at")
-        .agg(F.bit_or("_bits").alias("_bits"))
+    hits = tested.join(seeds, "_seed").select(
+        "_doc", "_item", "_size", "_item_at", reduce(lambda a, b: a.bitwiseOR(b), agree).alias("_bits")
     )
+    if lengths:
+        hits = hits.union(_short_hits(right, sizes, sorted(lengths), small))
+    places = hits.groupBy("_doc", "_item", "_size", "_item_at").agg(F.bit_or("_bits").alias("_bits"))
     matched = F.explode(F.expr(f"filter(transform(sequence(0, {span - 1}), i -> if(getbit(_bits, i) = 1, _item_at + i, null)), x -> x is not null)"))
     return (
         places.select("_doc", "_item", "_size", matched.alias("_place"))

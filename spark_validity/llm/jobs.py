@@ -13,9 +13,11 @@ from spark_validity.llm import (
     mixing,
     near_duplicates,
     nearest_vectors,
+    perplexity,
     repeated_passages,
     secrets,
     web_archive,
+    whitening,
 )
 from spark_validity.llm.staging import held_out, stored
 from spark_validity.sources.workspace import scratch_path
@@ -140,3 +142,28 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         F.col("key").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable row of ``embeddings`` along the 32 leading components of all of them, with unit variance."""
+    rows = whitening.whole_numbers(_table(spark, folder, "embeddings"))
+    return whitening.whiten(rows, whitening.fit_whitening(rows)).withColumnRenamed("key", "vec_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much it repeats itself, its perplexity, and whether it stays."""
+    judged = perplexity.judge_quality(_table(spark, folder, "documents"))
+    return judged.select(
+        F.col("key").alias("doc_id"),
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "language",
+        "perplexity",
+        "lowest",
+        "highest",
+    )

@@ -37,13 +37,14 @@ def made_conversations():
     rand = random.Random(2)
     turns = [("user", "ab"), ("user", "é€x"), ("bot", "ab"), ("bot", ""), ("", "")]
     made = [tuple(rand.choice(turns[:3]) for _ in range(rand.randrange(5))) for _ in range(60)]
-    deep = tuple(rand.choice(turns) for _ in range(26))
+    deep = tuple(rand.choice(turns) for _ in range(9))
     # long ones: alone, equal, parting late, and one the beginning of another
-    made += [deep, deep, deep[:24] + (("user", "other"),) * 3, deep[:14], tuple(reversed(deep)), ()]
+    made += [deep, deep, deep[:7] + (("user", "other"),) * 3, deep[:5], tuple(reversed(deep)), ()]
     return list(enumerate(made, start=-3))
 
 
-def test_trie_equals_enumeration(spark):
+def test_trie_equals_enumeration(spark, monkeypatch):
+    monkeypatch.setattr(prefix_trie, "LEVELS", 3)
     made = made_conversations()
     trie = prefix_trie.build_trie(spark.createDataFrame(made, SCHEMA).repartition(3))
     assert sorted((tuple(r) for r in trie.collect()), key=str) == plain_trie(made)

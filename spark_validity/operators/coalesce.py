@@ -71,10 +71,10 @@ def coalesce_runs(
         (to_ordinal(spec.valid_to, dtype) + F.lit(off)).alias("_e"),
         *[F.col(c) for c in dict.fromkeys([*ties, *first_of])],
     )
-    rows = with_buckets(rows, "_f", rows_per_bucket)
     if checkpoint_input:
         rows = materialize(rows)
     order = ["_f", "_e", *ties]
+    rows = with_buckets(rows, order, rows_per_bucket)
     rows = with_neighbors(rows, order, prev=["_e"], position="_pos")
     starts = ~F.col("_has_prev") | (F.col("_f") != F.col("prev__e"))
     # the position also orders rows that are equal in all else, as in the first window
@@ -111,9 +111,9 @@ def neighbor_bounds(h: DataFrame, spec: HistorySpec) -> DataFrame:
     payload = spec.payload_of(h)
     rows = h.withColumn(G, F.struct(*[F.col(c) for c in (*spec.keys, *payload)]))
     rows = rows.withColumn("_f", to_ordinal(spec.valid_from, h.schema[spec.valid_from].dataType))
-    rows = with_buckets(rows, "_f")
+    order = ["_f", spec.valid_to]
     rows = with_neighbors(
-        rows, ["_f", spec.valid_to], prev=[spec.valid_to], nxt=[spec.valid_from], prefix_prev="_last_", prefix_next="_next_"
+        with_buckets(rows, order), order, prev=[spec.valid_to], nxt=[spec.valid_from], prefix_prev="_last_", prefix_next="_next_"
     )
     rows = rows.withColumnsRenamed({f"_last_{spec.valid_to}": "last", f"_next_{spec.valid_from}": "next"})
     return drop_sequence_columns(rows).drop(G, "_f")
@@ -273,8 +273,7 @@ def pair_run_ends(ends: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROW
             F.col(spec.valid_from).alias("_vf"),
             F.col(spec.valid_to).alias("_vt"),
         )
-        r = with_buckets(r, "_f", rows_per_bucket)
-        return with_neighbors(r, ["_f", "_vt"], position="_n_th")
+        return with_neighbors(with_buckets(r, ["_f", "_vt"], rows_per_bucket), ["_f", "_vt"], position="_n_th")
 
     starts = ranked(ends.where(F.col("prevfrom").isNull())).select(G, "_n_th", F.col("_vf").alias(spec.valid_from))
     finals = ranked(ends.where(F.col("nextto").isNull())).select(G, "_n_th", F.col("_vt").alias(spec.valid_to))

@@ -10,12 +10,18 @@ row its period minus the periods of the same-key rows it contains:
 * each row yields the maximal runs of its period not covered by rows it
   contains; payloads are never compared and partial overlaps stay.
 
-The plan has no iteration, no Python and no key-wide window: candidate pairs
-come from an equi-join on (key, time bucket) in which each parent is expanded
-over the buckets its period covers and each child sits in the bucket where it
-starts, so a key with millions of versions is spread over many tasks.  The
-gaps of each parent are found per (parent, bucket) with a running maximum and
-stitched across buckets with a carried maximum.
+A row is paired only with few others, however deep rows are nested.  Numbered by
+start (longest first), the rows inside P come after P; and sorted by end, they
+come before it.  So two windows tell every row how far to look:
+
+* nothing inside: the row stays as it is;
+* only its next row counts, because all else inside P lies inside that one too
+  (open-ended versions, nested pairs): the two pieces around it remain;
+* otherwise the rows between are looked up by their numbers, and a running
+  maximum of their ends finds the gaps.
+
+The plan has no iteration and no Python, and a key with millions of versions is
+spread over many tasks (see :mod:`.sequence`).
 """
 
 from __future__ import annotations
@@ -26,23 +32,10 @@ from pyspark.sql import functions as F
 from ..functions.periods import from_ordinal, offset_units, to_ordinal
 from ..sources.workspace import materialize
 from ..spec import HistorySpec
-from .sequence import (
-    B,
-    G,
-    ROWS_PER_BUCKET,
-    bucket_range,
-    drop_sequence_columns,
-    with_buckets,
-    with_neighbors,
-    with_running_max,
-)
-
-ROW_ID = [G, "_f", "_e", "_t"]
-# Rows per bucket in the containment join.  A bucket's children meet every
-# parent expanded into it, so candidate pairs grow with the bucket size
-# squared; small buckets keep that near linear, while a long parent is
-# expanded over more buckets (clipped to its key's range).
-PAIR_ROWS_PER_BUCKET = 64
+from .sequence import G, ROWS_PER_BUCKET, drop_sequence_columns, with_buckets, with_neighbors, with_running_max
+
+#: Consecutive rows of a key that are looked up together.
+ROWS_PER_STRETCH = 64
 INTERNAL = ["_g", "_f", "_e", "_t", "_b"]
 
 
@@ -72,90 +65,80 @@ def ordinal_rows(h: DataFrame, spec: HistorySpec, keep_inverted: bool = False) -
     return rows
 
 
-def starts_within_pairs(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
-    """Pairs of distinct rows of one key where the child starts inside the parent.
-
-    ``rows`` carries ``_g, _f, _e, _t``.  A pair ``(p, c)`` is returned when
-    ``p_f <= c_f`` and either ``c_f < p_e`` or both start together.  Columns:
-    ``_g, _b, p_f, p_e, p_t, c_f, c_e, c_t`` (``_b`` is the child's bucket).
-    """
-    # Small buckets, not balanced: here a bucket's rows meet pairwise.
-    r = materialize(with_buckets(rows.select(G, "_f", "_e", "_t"), "_f", rows_per_bucket, balance=False))
-    parents = r.select(
-        G,
-        F.explode(bucket_range("_f", "_e - 1")).alias(B),
-        F.col("_f").alias("p_f"),
-        F.col("_e").alias("p_e"),
-        F.col("_t").alias("p_t"),
-    )
-    children = r.select(G, B, F.col("_f").alias("c_f"), F.col("_e").alias("c_e"), F.col("_t").alias("c_t"))
-    same_row = (F.col("p_f") == F.col("c_f")) & (F.col("p_e") == F.col("c_e")) & F.col("p_t").eqNullSafe(F.col("c_t"))
-    inside = (F.col("p_f") <= F.col("c_f")) & ((F.col("c_f") < F.col("p_e")) | (F.col("c_f") == F.col("p_f")))
-    return parents.join(children, [G, B]).where(inside & ~same_row)
-
-
-def contains(p_f="p_f", p_e="p_e", p_t="p_t", c_f="c_f", c_e="c_e", c_t="c_t") -> Column:
-    """Containment with the tie-break: identical periods → the earlier row contains the later."""
-    pf, pe, pt, cf, ce, ct = (F.col(x) for x in (p_f, p_e, p_t, c_f, c_e, c_t))
-    return (pf <= cf) & (ce <= pe) & ((pf != cf) | (pe != ce) | (pt < ct))
-
-
-def containment_pairs(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
-    """Pairs ``(p, c)`` where row p contains row c (see module docstring)."""
-    return starts_within_pairs(rows, rows_per_bucket).where(contains())
-
-
-def contained_rows(rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
-    """Distinct rows (``_g, c_f, c_e, c_t``) that lie inside another row of their key."""
-    return containment_pairs(rows, rows_per_bucket).select(G, "c_f", "c_e", "c_t").distinct()
+def _numbered(rows: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """Adds the row's number ``_at`` within its key, by start, longest first; of equal periods the last one wins."""
+    order = ["_f", -F.col("_e"), "_t"]
+    return with_neighbors(with_buckets(rows, order, rows_per_bucket), order, nxt=["_f", "_e"], position="_at").drop("_b", "_has_prev", "_has_next")
 
 
-def uncovered_pieces(
-    rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET, pairs: DataFrame | None = None
-) -> DataFrame:
-    """For every row that contains others: the runs of its period they leave uncovered.
+def _paired(parents: DataFrame, children: DataFrame) -> DataFrame:
+    """Each parent with the rows of its key numbered ``_at + 1`` to ``_until``, which come as ``c_*``.
 
-    Returns ``_g, _f, _e, _t`` (the parent's identity), ``gf, ge`` (a piece,
-    half-open) and ``keep`` (the piece is non-empty).  Every parent has at
-    least one row (its tail piece, possibly empty), so a parent whose period
-    is fully covered can be told from a row without children.
+    Rows meet in stretches of numbers, so no task gets a whole key.
     """
-    # An empty child covers nothing, so it neither cuts nor splits its parent.
-    if pairs is None:
-        pairs = materialize(containment_pairs(rows, rows_per_bucket))
-    pairs = pairs.where(F.col("c_f") < F.col("c_e"))
-    pid = ["p_f", "p_e", "p_t"]
-    local = Window.partitionBy(G, *pid, B).orderBy("c_f", "c_e", "c_t").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = pairs.withColumn("_lp", F.max("c_e").over(local))
-    per_bucket = pairs.groupBy(G, *pid, B).agg(F.max("c_e").alias("_bm"))
-    # The end covered before each bucket: a running maximum over the parent's
-    # buckets, itself done in two levels so a parent spanning a whole hot key
-    # (one row per bucket) is not one window partition.
-    carried = per_bucket.withColumn("_pg", F.struct(G, *pid))
-    carried = with_buckets(carried, B, group="_pg", bucket="_bb")
-    carried = with_running_max(carried, [B], "_bm", "_carry", inclusive=False, group="_pg", bucket="_bb")
-    carried = carried.select(G, *pid, B, "_carry")
-    gaps = pairs.join(carried, [G, *pid, B]).select(
-        G, *pid, F.coalesce(F.greatest("_lp", "_carry"), F.col("p_f")).alias("gf"), F.col("c_f").alias("ge")
+    stretch = F.lit(ROWS_PER_STRETCH)
+    wide = parents.where(F.col("_until") > F.col("_at")).withColumn(
+        "_stretch", F.explode(F.sequence(F.floor((F.col("_at") + 1) / stretch), F.floor(F.col("_until") / stretch)))
     )
-    tails = per_bucket.groupBy(G, *pid).agg(F.max("_bm").alias("gf")).select(G, *pid, "gf", F.col("p_e").alias("ge"))
-    pieces = gaps.unionByName(tails).withColumn("keep", F.col("gf") < F.col("ge"))
-    return pieces.withColumnsRenamed({"p_f": "_f", "p_e": "_e", "p_t": "_t"})
+    named = children.select(G, F.floor(F.col("_at") / stretch).alias("_stretch"), *[F.col(c).alias(f"c{c}") for c in ("_at", "_f", "_e", "_t")])
+    return wide.join(named, [G, "_stretch"]).where((F.col("c_at") > F.col("_at")) & (F.col("c_at") <= F.col("_until"))).drop("_stretch")
 
 
-def resolve_ordinal(
-    rows: DataFrame, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET, min_length: int = 1, pairs: DataFrame | None = None
-) -> DataFrame:
+def overlapping_pairs(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Pairs of rows of one key whose periods share time: ``_f, _e, _t`` starts first (or is longer), then ``c_f, c_e, c_t``.
+
+    A row's partners are numbered from itself to the last start before its end,
+    which a running maximum over all starts and ends finds.
+    """
+    ranked = materialize(_numbered(rows.select(G, "_f", "_e", "_t").where(F.col("_f") < F.col("_e")), rows_per_bucket))
+    starts = ranked.select("*", F.col("_f").alias("_time"), F.lit(1).alias("_kind"))
+    ends = ranked.select("*", F.col("_e").alias("_time"), F.lit(0).alias("_kind"))
+    order = ["_time", "_kind", "_at"]
+    both = with_buckets(starts.unionByName(ends), order, rows_per_bucket)
+    both = with_running_max(both, order, F.when(F.col("_kind") == 1, F.col("_at")), "_until")
+    return _paired(both.where(F.col("_kind") == 0).select(G, "_f", "_e", "_t", "_at", "_until"), ranked)
+
+
+def _pieces_between(nested: DataFrame, ranked: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """For rows that contain several others: the runs of their period (``_from``, ``_end``) that those leave free."""
+    parents = nested.select(G, "_at", "_f", "_e", "_until")
+    inside = _paired(parents, ranked).where(F.col("c_e") <= F.col("_e")).select(G, "_at", "_f", "c_at", "c_f", "c_e")
+    # one more entry at the parent's end, so that the time after the last row inside is a gap like the others
+    last = parents.select(G, "_at", "_f", (F.col("_until") + 1).alias("c_at"), F.col("_e").alias("c_f"), F.col("_e").alias("c_e"))
+    entries = materialize(inside.unionByName(last).withColumn("_p", F.struct(G, "_at")))
+    entries = with_buckets(entries, ["c_at"], rows_per_bucket, group="_p", bucket="_pb")
+    entries = with_running_max(entries, ["c_at"], "c_e", "_covered", inclusive=False, group="_p", bucket="_pb")
+    free = entries.select(G, "_at", F.coalesce("_covered", "_f").alias("_from"), F.col("c_f").alias("_end"))
+    return free.where(F.col("_from") < F.col("_end"))
+
+
+def resolve_ordinal(rows: DataFrame, min_length: int = 1, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Repair on ordinal rows: returns the rows with ``_f, _e`` replaced by each piece.
 
     A piece is kept when it spans at least ``min_length`` units: one offset for
     closed periods (so that ``from <= to`` once the offset is taken off), one
-    unit for half-open ones.
+    unit for half-open ones.  An empty period covers nothing and leaves no piece.
     """
-    pieces = uncovered_pieces(rows, rows_per_bucket, pairs)
-    out = rows.join(pieces, ROW_ID, "left").where(F.col("keep").isNull() | F.col("keep"))
-    out = out.withColumn("_f", F.coalesce("gf", "_f")).withColumn("_e", F.coalesce("ge", "_e"))
-    return out.drop("gf", "ge", "keep").where(F.col("_e") - F.col("_f") >= F.lit(min_length))
+    columns = rows.columns
+    numbered = _numbered(rows.where(F.col("_f") < F.col("_e")), rows_per_bucket)
+    by_end = ["_e", -F.col("_at")]
+    ended = with_neighbors(with_buckets(numbered, by_end, rows_per_bucket), by_end, prev=["_at"])
+    ended = with_running_max(ended, by_end, "_at", "_latest", inclusive=False).drop("_b")
+    # the row that ends last inside covers all that start after it
+    until = F.when(F.col("prev__at") > F.col("_at"), F.col("prev__at")).otherwise(F.coalesce("_latest", F.lit(0)))
+    ranked = materialize(ended.withColumn("_until", until).select(*columns, "_at", "_until", "next__f", "next__e"))
+
+    def piece(start: str, end: str) -> Column:
+        return F.struct(F.col(start).alias("_from"), F.col(end).alias("_end"))
+
+    alone = F.when(F.col("_until") <= F.col("_at"), F.array(piece("_f", "_e"))).otherwise(F.array(piece("_f", "next__f"), piece("next__e", "_e")))
+    several = F.col("_until") > F.col("_at") + 1
+    simple = ranked.where(~several).select("*", F.inline(alone))
+    nested = ranked.where(several)
+    free = nested.join(_pieces_between(nested, ranked, rows_per_bucket), [G, "_at"])
+    both = simple.select(*columns, "_from", "_end").unionByName(free.select(*columns, "_from", "_end"))
+    both = both.where(F.col("_end") - F.col("_from") >= F.lit(min_length))
+    return both.withColumns({"_f": F.col("_from"), "_e": F.col("_end")}).select(*columns)
 
 
 def back_to_bounds(rows: DataFrame, spec: HistorySpec, columns: list[str], dtype) -> DataFrame:
@@ -173,7 +156,7 @@ def back_to_bounds(rows: DataFrame, spec: HistorySpec, columns: list[str], dtype
     )
 
 
-def resolve_conflicts(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET) -> DataFrame:
+def resolve_conflicts(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Full repair at any nesting depth (see module docstring).
 
     Rows with a null bound or ``from > to`` are dropped; set them aside first
@@ -182,26 +165,8 @@ def resolve_conflicts(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = PA
     dropped and the payload breaks ties.  Input order does not matter.
     """
     dtype = h.schema[spec.valid_from].dataType
-    rows = ordinal_rows(h, spec)
-    min_length = max(offset_units(spec.offset, dtype), 1)
-    return back_to_bounds(resolve_ordinal(rows, rows_per_bucket, min_length), spec, h.columns, dtype)
-
-
-def resolve_with_fixes(
-    h: DataFrame, spec: HistorySpec, rows_per_bucket: int = PAIR_ROWS_PER_BUCKET
-) -> tuple[DataFrame, DataFrame]:
-    """:func:`resolve_conflicts` and :func:`fixes_per_key` from one set of containment pairs."""
-    dtype = h.schema[spec.valid_from].dataType
-    rows = ordinal_rows(h, spec)
-    pairs = materialize(containment_pairs(rows, rows_per_bucket))
     min_length = max(offset_units(spec.offset, dtype), 1)
-    fixed = back_to_bounds(resolve_ordinal(rows, rows_per_bucket, min_length, pairs), spec, h.columns, dtype)
-    return fixed, _fixes_from_pairs(pairs, spec)
-
-
-def _fixes_from_pairs(pairs: DataFrame, spec: HistorySpec) -> DataFrame:
-    fixed = pairs.select(G, "c_f", "c_e", "c_t").distinct().groupBy(G).agg(F.count(F.lit(1)).alias("fixes"))
-    return fixed.select(*[F.col(f"{G}.{k}").alias(k) for k in spec.keys], "fixes")
+    return back_to_bounds(resolve_ordinal(ordinal_rows(h, spec), min_length, rows_per_bucket), spec, h.columns, dtype)
 
 
 def fixes_per_key(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -210,17 +175,17 @@ def fixes_per_key(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_P
     By start, longest first, a row lies inside another one if an earlier row
     ends no sooner, so a running maximum of the ends finds it without pairs.
     """
-    rows = with_buckets(ordinal_rows(h, spec).select(G, "_f", "_e", "_t"), "_f", rows_per_bucket)
-    rows = with_running_max(rows, ["_f", -F.col("_e"), "_t"], "_e", "_covered", inclusive=False)
+    order = ["_f", -F.col("_e"), "_t"]
+    rows = with_buckets(ordinal_rows(h, spec).select(G, "_f", "_e", "_t"), order, rows_per_bucket)
+    rows = with_running_max(rows, order, "_e", "_covered", inclusive=False)
     fixed = rows.where(F.col("_covered") >= F.col("_e")).groupBy(G).agg(F.count(F.lit(1)).alias("fixes"))
     return fixed.select(*[F.col(f"{G}.{k}").alias(k) for k in spec.keys], "fixes")
 
 
 def _ordered(h: DataFrame, spec: HistorySpec, keep_inverted: bool, rows_per_bucket: int) -> tuple[DataFrame, list]:
     rows = ordinal_rows(h, spec, keep_inverted=keep_inverted)
-    rows = with_buckets(rows, "_f", rows_per_bucket)
     order = ["_f", *(spec.order_by or ["_t"])]
-    return rows, order
+    return with_buckets(rows, order, rows_per_bucket), order
 
 
 def key_batches(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -230,8 +195,8 @@ def key_batches(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER
     ``single``.
     """
     rows, order = _ordered(h, spec, True, rows_per_bucket)
-    rows = with_neighbors(rows, order, position="position")
-    rows = rows.withColumn("n_versions", F.col("_n")).withColumn("single", F.col("_n") == 1)
+    rows = with_neighbors(rows, order, position="position", size="n_versions")
+    rows = rows.withColumn("single", F.col("n_versions") == 1)
     return drop_sequence_columns(rows).drop(*INTERNAL)
 
 
@@ -320,8 +285,8 @@ def coverage_gaps(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_P
     dtype = h.schema[spec.valid_from].dataType
     off = offset_units(spec.offset, dtype)
     rows = ordinal_rows(h.select(*spec.keys, spec.valid_from, spec.valid_to, *(spec.order_by or ())), spec)
-    rows = with_buckets(rows, "_f", rows_per_bucket)
     order = ["_f", "_e", *(spec.order_by or ["_t"])]
+    rows = with_buckets(rows, order, rows_per_bucket)
     rows = with_running_max(rows, order, "_e", "_covered", inclusive=False)
     gaps = rows.where(F.col("_covered").isNotNull() & (F.col("_f") > F.col("_covered")))
     return gaps.select(

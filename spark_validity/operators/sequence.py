@@ -1,25 +1,25 @@
 """Order-dependent steps per group that stay parallel when one group is huge.
 
-A window partitioned by an entity key sends each key to one task.  When one
-key holds a large share of all rows (a spot tariff with a version every few
-seconds, say), that task does all the work.  The functions here split each
-group into *buckets* of consecutive positions, sized so that a bucket holds
-about ``rows_per_bucket`` rows whatever the group's size, and work in two
-levels:
-
-1. a window over ``(group, bucket)`` does the row-level work in parallel;
-2. a small per-bucket aggregate, carried across the buckets of a group by a
-   window over ``group`` (one row per bucket), supplies what crosses a bucket
-   edge: the previous row, the number of rows before, a running maximum.
-
-The carried aggregates are joined back on ``(group, bucket)``; adaptive query
-execution broadcasts them when they are small.  Small groups get a single
-bucket, so the plan degrades to the ordinary keyed window.
+A window partitioned by an entity key sends each key to one task.  That is the
+cheapest plan as long as no key is too large for a task, and the functions here
+do just that.  When one key holds a large share of all rows (a spot tariff with
+a version every few seconds, say), :func:`with_buckets` cuts such keys into
+ranges of consecutive rows, and the later steps work in two levels:
+
+1. a window over ``(group, range)`` does the row-level work in parallel;
+2. what crosses the edge of a range (the previous row, the number of rows
+   before, a running maximum) is carried over from a table with one row per
+   range.
+
+Cuts are taken from a sample of the rows in their order, so ranges hold about
+equally many rows however the rows are spread over time.  There are at most
+``2 * MOST_RANGES`` ranges of large groups, whatever the size of the data; only
+tables of that bounded size are broadcast.
 
 Conventions: ``G`` is a struct column naming the group (struct equality treats
-null fields as equal, so payload groups are null-safe), ``B`` the bucket, and
-``order`` a list of ascending column names or expressions that is a total
-order within the group and whose first element is the bucketing position.
+null fields as equal, so payload groups are null-safe), ``B`` the range (only
+there if some group was cut, null in groups that were not), and ``order`` a list
+of ascending column names or expressions that is a total order within the group.
 """
 
 from __future__ import annotations
@@ -31,7 +31,12 @@ from pyspark.sql import functions as F
 
 G = "_g"
 B = "_b"
-ROWS_PER_BUCKET = 4096
+#: Rows of one group that a single task sorts at most.
+ROWS_PER_BUCKET = 1_000_000
+#: A range never holds less than this part of all rows.
+MOST_RANGES = 4096
+#: Rows sampled per range to find where it ends.
+SAMPLES = 32
 
 OrderSpec = Sequence[Column | str]
 
@@ -40,50 +45,39 @@ def _cols(order: OrderSpec) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def with_buckets(
-    df: DataFrame,
-    pos: str,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    group: str = G,
-    bucket: str = B,
-    balance: bool = True,
-) -> DataFrame:
-    """Adds ``_b`` (bucket of ``pos`` within ``_g``) and the group's stats.
-
-    ``_n`` is the group's row count, ``_lo``/``_hi`` its smallest and largest
-    ``pos`` and ``_w`` the bucket width, so that the group is cut into about
-    ``_n / rows_per_bucket`` buckets of equal width.  ``pos`` is a long.
-
-    With ``balance`` a group never gets more than ``sqrt(_n)`` buckets: the
-    per-bucket rows of one group meet in one window partition, so for a group
-    of ``n`` rows both levels then hold about ``sqrt(n)`` rows (a group of 10^11
-    rows gives some 3*10^5 buckets of 3*10^5 rows).
-    """
-    t = int(rows_per_bucket)
-    stats = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(pos).alias("_lo"),
-        F.max(pos).alias("_hi"),
+def _ranges_before(cuts: str, here: Column) -> Column:
+    """How many of the sorted ``cuts`` are not beyond ``here``, by halving steps."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(MOST_RANGES.bit_length() + 1))])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(F.col(cuts), at + step - 1) <= here, at + step).otherwise(at)
     )
-    n_buckets = f"(_n + {t - 1}) div {t}"
-    if balance:
-        n_buckets = f"least({n_buckets}, cast(ceil(sqrt(_n)) as bigint))"
-    stats = stats.withColumn("_w", F.expr(f"(_hi - _lo) div greatest({n_buckets}, 1) + 1"))
-    out = df.join(stats, group)
-    # dealt by bucket here, since rows joined by group alone would keep a large group in one task
-    return out.withColumn(bucket, F.expr(f"({pos} - _lo) div _w")).repartition(group, bucket)
 
 
-def bucket_range(start: str, last: str) -> Column:
-    """Array of the buckets that cover positions ``start..last`` of the group.
+def with_buckets(df: DataFrame, order: OrderSpec, rows_per_bucket: int = ROWS_PER_BUCKET, group: str = G, bucket: str = B) -> DataFrame:
+    """Adds the range ``_b`` of each row, if some group has more than ``rows_per_bucket`` rows.
 
-    ``start`` and ``last`` are SQL expressions over the row; both are clipped
-    to the group's range, so an open-ended period costs no more buckets than
-    the group has.
+    Counting the groups runs a job over ``df``, so a costly ``df`` should be
+    stored before.
     """
-    s = f"least(greatest({start}, _lo), _hi)"
-    e = f"least(greatest({last}, {s}), _hi)"
-    return F.expr(f"sequence(({s} - _lo) div _w, ({e} - _lo) div _w)")
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    whole = sizes.agg(F.sum("_n").alias("all"), F.max("_n").alias("most")).first()
+    rows = max(rows_per_bucket, -(-(whole["all"] or 0) // MOST_RANGES))
+    if (whole["most"] or 0) <= rows:
+        return df
+    large = sizes.where(F.col("_n") > rows).select(group)
+    every = max(rows // SAMPLES, 1)
+    step = max(rows // every, 1)
+    here = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(_cols(order))])
+    sample = df.join(F.broadcast(large), group, "left_semi").where(F.pmod(F.xxhash64(*_cols(order)), F.lit(every)) == 0)
+    found = sample.groupBy(group).agg(F.array_sort(F.collect_list(here)).alias("_s"))
+    cuts = found.select(group, F.filter("_s", lambda x, i: (i + 1) % step == 0).alias("_cuts"))
+    return df.join(F.broadcast(cuts), group, "left").withColumn(bucket, F.when(F.col("_cuts").isNotNull(), _ranges_before("_cuts", here))).drop("_cuts")
+
+
+def _carried(local: DataFrame, per_range: list[Column], over_ranges: list[Column], group: str, bucket: str) -> DataFrame:
+    """Rows of ``local`` with what the earlier or later ranges of their group hand over."""
+    ranges = local.where(F.col(bucket).isNotNull()).groupBy(group, bucket).agg(*per_range)
+    return local.join(F.broadcast(ranges.select(group, bucket, *over_ranges)), [group, bucket], "left")
 
 
 def with_neighbors(
@@ -92,61 +86,59 @@ def with_neighbors(
     prev: Sequence[str] = (),
     nxt: Sequence[str] = (),
     position: str | None = None,
+    size: str | None = None,
     prefix_prev: str = "prev_",
     prefix_next: str = "next_",
 ) -> DataFrame:
-    """Adds the previous and next row's columns and the 1-based position.
+    """Adds the previous and next row's columns, the 1-based position and the group's row count.
 
     ``prev_<c>``/``next_<c>`` are null at the group's ends; ``_has_prev`` and
     ``_has_next`` tell a missing neighbour from a null value.  Needs
     :func:`with_buckets` first.
-
-    The row-level window runs first; the per-bucket aggregate is taken from
-    its output, which is already partitioned by ``(group, bucket)``, so both
-    branches read one shuffle and the input is computed once.
     """
-    o = _cols(order)
-    okey = F.struct(*o)
-    w = Window.partitionBy(G, B).orderBy(*o)
+    cut = B in df.columns
+    keys = [G, B] if cut else [G]
+    w = Window.partitionBy(*keys).orderBy(*_cols(order))
+    added = {prefix_prev + c: F.lag(c).over(w) for c in prev} | {prefix_next + c: F.lead(c).over(w) for c in nxt}
+    added["_has_prev"] = F.lag(F.lit(True), 1, False).over(w)
+    added["_has_next"] = F.lead(F.lit(True), 1, False).over(w)
+    if position or cut:
+        added[position or "_rn"] = F.row_number().over(w)
+    if size:
+        added[size] = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    local = df.select("*", *[c.alias(name) for name, c in added.items()])
+    if not cut:
+        return local
     bw = Window.partitionBy(G).orderBy(B)
-    local_cols = [F.col("*")]
-    local_cols += [F.lag(c).over(w).alias(f"_lp_{c}") for c in prev]
-    local_cols += [F.lead(c).over(w).alias(f"_ln_{c}") for c in nxt]
-    local_cols.append(F.lag(F.lit(1)).over(w).isNull().alias("_first_b"))
-    local_cols.append(F.lead(F.lit(1)).over(w).isNull().alias("_last_b"))
-    if position:
-        local_cols.append(F.row_number().over(w).alias("_rn_b"))
-    local = df.select(*local_cols)
-    aggs = [F.count(F.lit(1)).alias("_cnt")]
-    if prev:
-        aggs.append(F.max_by(F.struct(*[F.col(c) for c in prev]), okey).alias("_last"))
-    if nxt:
-        aggs.append(F.min_by(F.struct(*[F.col(c) for c in nxt]), okey).alias("_first"))
-    per_bucket = local.groupBy(G, B).agg(*aggs)
-    carried = [G, B]
-    if prev:
-        carried.append(F.lag("_last").over(bw).alias("_carry_prev"))
-    if nxt:
-        carried.append(F.lead("_first").over(bw).alias("_carry_next"))
-    if position:
-        before = F.sum("_cnt").over(bw.rowsBetween(Window.unboundedPreceding, -1))
-        carried.append(F.coalesce(before, F.lit(0)).alias("_before"))
-    out = local.join(per_bucket.select(*carried), [G, B])
-    cols = []
-    for c in prev:
-        cols.append(F.when(F.col("_first_b"), F.col("_carry_prev")[c]).otherwise(F.col(f"_lp_{c}")).alias(prefix_prev + c))
-    if prev:
-        cols.append((~F.col("_first_b") | F.col("_carry_prev").isNotNull()).alias("_has_prev"))
-    for c in nxt:
-        cols.append(F.when(F.col("_last_b"), F.col("_carry_next")[c]).otherwise(F.col(f"_ln_{c}")).alias(prefix_next + c))
-    if nxt:
-        cols.append((~F.col("_last_b") | F.col("_carry_next").isNotNull()).alias("_has_next"))
+    before, everything = bw.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(G)
+    last = F.struct(F.lit(True).alias("there"), *[F.col(c).alias(f"p{i}") for i, c in enumerate(prev)])
+    first = F.struct(F.lit(True).alias("there"), *[F.col(c).alias(f"n{i}") for i, c in enumerate(nxt)])
+    row = F.col(position or "_rn")
+    out = _carried(
+        local,
+        [
+            F.first(F.when(~F.col("_has_next"), last), ignorenulls=True).alias("_last"),
+            F.first(F.when(~F.col("_has_prev"), first), ignorenulls=True).alias("_first"),
+            F.max(row).cast("long").alias("_rows"),
+        ],
+        [
+            F.lag("_last").over(bw).alias("_before"),
+            F.lead("_first").over(bw).alias("_after"),
+            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_skipped"),
+            F.sum("_rows").over(everything).alias("_all"),
+        ],
+        G,
+        B,
+    )
+    joined = {prefix_prev + c: F.when(F.col("_has_prev"), F.col(prefix_prev + c)).otherwise(F.col(f"_before.p{i}")) for i, c in enumerate(prev)}
+    joined |= {prefix_next + c: F.when(F.col("_has_next"), F.col(prefix_next + c)).otherwise(F.col(f"_after.n{i}")) for i, c in enumerate(nxt)}
+    joined["_has_prev"] = F.col("_has_prev") | F.col("_before").isNotNull()
+    joined["_has_next"] = F.col("_has_next") | F.col("_after").isNotNull()
     if position:
-        cols.append((F.col("_rn_b") + F.col("_before")).alias(position))
-    out = out.select("*", *cols)
-    helpers = ["_carry_prev", "_carry_next", "_before", "_first_b", "_last_b", "_rn_b"]
-    helpers += [f"_lp_{c}" for c in prev] + [f"_ln_{c}" for c in nxt]
-    return out.drop(*helpers)
+        joined[position] = row + F.coalesce("_skipped", F.lit(0))
+    if size:
+        joined[size] = F.coalesce("_all", size)
+    return out.withColumns(joined).drop("_before", "_after", "_skipped", "_all", "_rn")
 
 
 def with_running_max(
@@ -162,20 +154,20 @@ def with_running_max(
 
     With ``inclusive=False`` the current row is left out.  Nulls are skipped;
     the result is null when every value so far is null.  Needs
-    :func:`with_buckets` first.  As in :func:`with_neighbors`, the per-bucket
-    maximum is taken from the windowed rows, so the input is computed once.
+    :func:`with_buckets` first.
     """
     v = F.col(value) if isinstance(value, str) else value
-    o = _cols(order)
-    w = Window.partitionBy(group, bucket).orderBy(*o).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    bw = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    local = df.withColumn("_rm_v", v).withColumn("_rm_local", F.max("_rm_v").over(w))
-    per_bucket = local.groupBy(group, bucket).agg(F.max("_rm_v").alias("_rm_b"))
-    carried = per_bucket.select(group, bucket, F.max("_rm_b").over(bw).alias("_rm_carry"))
-    out = local.join(carried, [group, bucket])
-    out = out.withColumn(name, F.greatest(F.col("_rm_local"), F.col("_rm_carry")))
-    return out.drop("_rm_v", "_rm_local", "_rm_carry")
+    cut = bucket in df.columns
+    keys = [group, bucket] if cut else [group]
+    w = Window.partitionBy(*keys).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    if not cut:
+        return df.withColumn(name, F.max(v).over(w))
+    local = df.withColumn("_v", v)
+    local = local.withColumn(name, F.max("_v").over(w))
+    before = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    out = _carried(local, [F.max("_v").alias("_most")], [F.max("_most").over(before).alias("_carry")], group, bucket)
+    return out.withColumn(name, F.greatest(name, "_carry")).drop("_v", "_carry")
 
 
 def drop_sequence_columns(df: DataFrame) -> DataFrame:
-    return df.drop(B, "_n", "_lo", "_hi", "_w", "_has_prev", "_has_next")
+    return df.drop(B, "_has_prev", "_has_next")

@@ -112,7 +112,7 @@ def snapshot_history(
         F.unix_date(date_col).cast("long").alias("_d"),
         F.struct(*[F.col(c) for c in p]).alias("_p"),
     )
-    rows = with_buckets(rows, "_d", rows_per_bucket)
+    rows = with_buckets(rows, ["_d"], rows_per_bucket)
     rows = with_neighbors(rows, ["_d"], prev=["_p"], position="_pos")
     starts = ~F.col("_has_prev") | ~F.col("prev__p").eqNullSafe(F.col("_p"))
     rows = with_running_max(rows, ["_d"], F.when(starts, F.col("_pos")), "_run")
@@ -142,7 +142,7 @@ def snapshot_segments(
     p = _payload(snaps, keys, date_col, payload, ignore)
     rows = snaps.select(*keys, date_col, *p).dropDuplicates()
     rows = rows.withColumn(G, F.struct(*[F.col(k) for k in keys])).withColumn("_d", F.unix_date(date_col).cast("long"))
-    rows = with_buckets(rows, "_d", rows_per_bucket)
+    rows = with_buckets(rows, ["_d"], rows_per_bucket)
     rows = with_neighbors(rows, ["_d"], nxt=[date_col])
     rows = rows.where(F.col("_has_next"))
     return rows.select(*keys, *p, F.col(date_col).alias(valid_from), F.col(f"next_{date_col}").alias(valid_to))

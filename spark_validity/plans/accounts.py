@@ -22,6 +22,7 @@ from ..operators import snapshots as sn
 from ..operators.coalesce import coalesce_intervals
 from ..operators.lookups import as_of, per_day
 from ..operators.sequence import G, with_buckets, with_running_max
+from ..sources.workspace import materialize
 from ..spec import HistorySpec
 from .metrics import one_row
 from .tables import read_table
@@ -85,17 +86,13 @@ def snapshot_date_audit(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def envelope_conflict_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
     """How many conflicts first-and-last compression creates, and what repair makes of them."""
-    snaps = snapshots(spark, table_dir)
-    env = envelope(snaps)
-    rows = rp.ordinal_rows(env, REPAIR_SPEC)
-    pairs = rp.starts_within_pairs(rows)
-    stats = pairs.agg(
-        F.count_if(rp.contains()).alias("contained_pairs"),
-        F.count_if((F.col("p_f") < F.col("c_f")) & (F.col("c_e") > F.col("p_e"))).alias("partial_pairs"),
-    )
-    fixes = rp.contained_rows(rows).agg(F.count(F.lit(1)).alias("fixes"))
+    env = materialize(envelope(snapshots(spark, table_dir)))
+    inside = F.col("c_e") <= F.col("_e")
+    pairs = rp.overlapping_pairs(rp.ordinal_rows(env, REPAIR_SPEC))
+    stats = pairs.agg(F.count_if(inside).alias("contained_pairs"), F.count_if(~inside).alias("partial_pairs"))
+    fixes = rp.fixes_per_key(env, REPAIR_SPEC).agg(F.coalesce(F.sum("fixes"), F.lit(0)).alias("fixes"))
     n_env = env.agg(F.count(F.lit(1)).alias("envelope_rows"))
-    n_rep = envelope_repaired(snaps).agg(F.count(F.lit(1)).alias("repaired_rows"))
+    n_rep = rp.resolve_conflicts(env, REPAIR_SPEC).agg(F.count(F.lit(1)).alias("repaired_rows"))
     return one_row(
         [n_env, stats, fixes, n_rep], ["envelope_rows", "contained_pairs", "partial_pairs", "fixes", "repaired_rows"]
     )
@@ -121,7 +118,7 @@ def envelope_repair_day_loss(spark: SparkSession, table_dir: str) -> DataFrame:
         F.lit(0).alias("_kind"),
         F.unix_date("valid_to").cast("long").alias("_end"),
     )
-    both = with_buckets(days.unionByName(periods), "_d")
+    both = with_buckets(days.unionByName(periods), ["_d"])
     both = with_running_max(both, ["_d", "_kind", "_end"], F.col("_end"), "_covered_to")
     lost = both.where((F.col("_kind") == 1) & (F.col("_covered_to").isNull() | (F.col("_covered_to") < F.col("_d"))))
     return lost.groupBy(F.col(f"{G}.account_id").alias("account_id")).agg(F.count(F.lit(1)).alias("lost_dates"))

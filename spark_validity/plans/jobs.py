@@ -74,7 +74,7 @@ def repair_history_file(
         payload=tuple(c for c in columns if c not in (key, valid_from, valid_to)),
         order_by=("_line",) if line_column else None,
     )
-    fixed, fixes = rp.resolve_with_fixes(usable, spec)
+    fixed, fixes = rp.resolve_conflicts(usable, spec), rp.fixes_per_key(usable, spec)
     csv_sink(format_validity(fixed.select(*columns), [valid_from, valid_to], fmt), output)
 
     csv_sink(fixes, f"{log.rstrip('/')}/fixes_per_key")

@@ -153,9 +153,8 @@ def repair_summary(spark: SparkSession, table_dir: str) -> DataFrame:
         F.count_if(F.col("reason").isin("missing_bound", "bad_format")).alias("rejected_records"),
         F.count_if(F.col("reason") == "inverted").alias("inverted_records"),
     )
-    fixed, per_key = rp.resolve_with_fixes(usable(e), SPEC)
-    fixes = per_key.agg(F.sum("fixes").alias("total_fixes"))
-    written = fixed.agg(F.count(F.lit(1)).alias("output_records"))
+    fixes = rp.fixes_per_key(usable(e), SPEC).agg(F.sum("fixes").alias("total_fixes"))
+    written = repaired(e).agg(F.count(F.lit(1)).alias("output_records"))
     return one_row(
         [fixes, reasons, written],
         ["total_fixes", "total_records", "output_records", "rejected_records", "inverted_records"],
@@ -174,7 +173,7 @@ def conflict_profile_by_key(spark: SparkSession, table_dir: str) -> DataFrame:
     good = usable(e)
     contained = rp.fixes_per_key(good, SPEC).withColumnRenamed("fixes", "n_contained")
     rows = rp.ordinal_rows(good, SPEC)
-    rows = with_buckets(rows, "_f")
+    rows = with_buckets(rows, ["_f", "line_no"])
     rows = with_neighbors(rows, ["_f", "line_no"], nxt=["_f", "_e"])
     partial = rows.where(
         F.col("_has_next") & (F.col("next__f") > F.col("_f")) & (F.col("next__f") < F.col("_e")) & (F.col("next__e") > F.col("_e"))
@@ -193,17 +192,17 @@ def conflict_profile_by_key(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def history_overlap_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     """Pairs of repaired versions of one tariff that still share at least one second."""
-    fixed = repaired(export(spark, table_dir))
-    rows = rp.ordinal_rows(fixed, SPEC)
-    pairs = rp.starts_within_pairs(rows)
-    first = (F.col("p_f") < F.col("c_f")) | ((F.col("p_f") == F.col("c_f")) & (F.col("p_t") < F.col("c_t")))
-    pairs = pairs.where(first)
+    pairs = rp.overlapping_pairs(rp.ordinal_rows(repaired(export(spark, table_dir)), SPEC))
+    # of versions that start together the one with the smaller line comes first
+    earlier = (F.col("_f") < F.col("c_f")) | (F.col("_t") < F.col("c_t"))
+    row, other = F.struct("_f", "_t"), F.struct(F.col("c_f").alias("_f"), F.col("c_t").alias("_t"))
+    pairs = pairs.select(F.col(f"{G}.tariff_code").alias("tariff_code"), F.when(earlier, row).otherwise(other).alias("a"), F.when(earlier, other).otherwise(row).alias("b"))
     return pairs.select(
-        F.col(f"{G}.tariff_code").alias("tariff_code"),
-        F.col("p_t.line_no").alias("line_no_a"),
-        render_bound(from_ordinal("p_f", NTZ), TARIFF_FORMAT).alias("valid_from_a"),
-        F.col("c_t.line_no").alias("line_no_b"),
-        render_bound(from_ordinal("c_f", NTZ), TARIFF_FORMAT).alias("valid_from_b"),
+        "tariff_code",
+        F.col("a._t.line_no").alias("line_no_a"),
+        render_bound(from_ordinal("a._f", NTZ), TARIFF_FORMAT).alias("valid_from_a"),
+        F.col("b._t.line_no").alias("line_no_b"),
+        render_bound(from_ordinal("b._f", NTZ), TARIFF_FORMAT).alias("valid_from_b"),
     )
 
 

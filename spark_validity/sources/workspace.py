@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,17 +35,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once and returns it read back from the checkpoint folder.
+    """Computes ``df`` once and returns it read back from a table below the checkpoint folder.
 
     Used where a plan would otherwise recompute a shared intermediate (and its
-    whole input) once per consumer.  The rows are cached while the reliable
-    checkpoint is written, so they are computed once, and the cache is released
-    afterwards; the checkpoint also cuts the lineage, so a lost executor costs a
-    re-read rather than a recomputation from the source.
+    whole input) once per consumer.  Each consumer reads only the columns it
+    needs, and a lost executor costs a re-read instead of a recomputation.
     """
-    checkpoint_root(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

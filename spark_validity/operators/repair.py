@@ -120,7 +120,8 @@ def resolve_ordinal(rows: DataFrame, min_length: int = 1, rows_per_bucket: int =
     unit for half-open ones.  An empty period covers nothing and leaves no piece.
     """
     columns = rows.columns
-    numbered = _numbered(rows.where(F.col("_f") < F.col("_e")), rows_per_bucket)
+    # stored, since counting each key's rows and sorting them would parse the input anew
+    numbered = _numbered(materialize(rows.where(F.col("_f") < F.col("_e"))), rows_per_bucket)
     by_end = ["_e", -F.col("_at")]
     ended = with_neighbors(with_buckets(numbered, by_end, rows_per_bucket), by_end, prev=["_at"])
     ended = with_running_max(ended, by_end, "_at", "_latest", inclusive=False).drop("_b")

@@ -20,11 +20,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .sequence import G, ROWS_PER_BUCKET, with_buckets, with_neighbors, with_running_max
 
+DATE_IN_PATH = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
+
 
 def append_snapshots(copies: Mapping[dt.date, DataFrame], date_col: str = "snapshot_date") -> DataFrame:
     """Stamps each copy with its snapshot date and stacks them (duplicates kept).
@@ -40,6 +42,19 @@ def append_snapshots(copies: Mapping[dt.date, DataFrame], date_col: str = "snaps
     return out
 
 
+def read_snapshot_copies(spark: SparkSession, folder: str, date_col: str = "snapshot_date", pattern: str = DATE_IN_PATH) -> DataFrame:
+    """All copies stored below ``folder``, each row stamped with the date in its file's path, in one scan.
+
+    ``pattern`` finds the date (``yyyy-MM-dd``, its first group) in the path below
+    ``folder``; a file without one fails the read.  ``date_col`` comes first;
+    filters on it are applied to rows, not to files.
+    """
+    rows = spark.read.option("recursiveFileLookup", True).parquet(folder)
+    inside = F.substring_index(F.col("_metadata.file_path"), folder.rstrip("/").rpartition("/")[2] + "/", -1)
+    day = F.to_date(F.regexp_extract(inside, pattern, 1))
+    return rows.select(day.alias(date_col), *rows.columns)
+
+
 def _payload(snaps: DataFrame, keys: Sequence[str], date_col: str, payload: Sequence[str] | None, ignore: Sequence[str]) -> list[str]:
     if payload is not None:
         return list(payload)

@@ -8,13 +8,14 @@ to a freshly staged folder (see :mod:`..sources.tables`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..functions.periods import render_bound
 from ..operators import coalesce as co
 from ..operators import repair as rp
 from ..operators.validation import bound_reasons, format_validity, typed_history
@@ -86,6 +87,41 @@ def repair_history_file(
     return csv_scan(spark, output)
 
 
+def load_history_feeds(
+    spark: SparkSession,
+    feeds: Mapping[str, str],
+    rejects: str,
+    valid_from: str = "valid_from",
+    valid_to: str = "valid_to",
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Loads CSV histories of several systems, each with its own date format, into one typed history.
+
+    ``feeds`` maps each file or folder to the format of its bounds.  Rows with an
+    unreadable bound go to ``rejects`` (CSV: the original cells, ``feed`` and
+    ``reason``); all others are returned, inverted periods too.  Bounds become
+    timestamps without a time zone; ``from_text`` and ``to_text`` are these
+    timestamps in the feed's format again, so the history can be sent back.
+    Feeds are matched by column name and may order their columns differently.
+    """
+    good, bad = [], []
+    for source, fmt in feeds.items():
+        cells = csv_scan(spark, source, line_breaks)
+        checked = bound_reasons(cells, valid_from, valid_to, fmt)
+        unreadable = F.col("reason").isin("missing_bound", "bad_format")
+        bad.append(checked.where(unreadable).select(*cells.columns, F.lit(source).alias("feed"), "reason"))
+        typed = {valid_from: F.col("_pf").cast("timestamp_ntz"), valid_to: F.col("_pt").cast("timestamp_ntz")}
+        good.append(
+            checked.where(F.col("reason").isNull() | ~unreadable).select(
+                *[typed.get(c, F.col(c)).alias(c) for c in cells.columns],
+                render_bound("_pf", fmt).alias("from_text"),
+                render_bound("_pt", fmt).alias("to_text"),
+            )
+        )
+    csv_sink(co.union_versions(*bad), rejects)
+    return co.union_versions(*good)
+
+
 def load_typed_history(df: DataFrame, schema: StructType, required: Sequence[str], rejects: str) -> DataFrame:
     """Typed rows of ``df``; rows with a null required column are written to ``rejects``."""
     rows, bad = typed_history(df, schema, required)

@@ -1,8 +1,8 @@
 """CSV history files: every cell is text, the first line is the header.
 
 The dialect is the common one: comma separator, double quotes around cells
-holding a comma, quote or line break, inner quotes doubled, an empty cell is
-null.  Nothing is trimmed, retyped or case-folded, so key ``01`` stays distinct
+holding a comma, quote or line break, inner quotes doubled.  An empty cell is
+null, and a quoted empty cell is empty text.  Nothing is trimmed, retyped or case-folded, so key ``01`` stays distinct
 from ``1``.  A UTF-8 byte-order mark before the header is dropped.  A malformed
 line fails the read instead of ending it early.
 """
@@ -10,6 +10,10 @@ line fails the read instead of ending it early.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: What the reader returns for a quoted empty cell; only the reader and csv_scan see it.
+EMPTY_CELL = "\ue000empty cell\ue000"
 
 READ_OPTIONS = {
     "header": "true",
@@ -20,6 +24,7 @@ READ_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": EMPTY_CELL,
 }
 
 WRITE_OPTIONS = {
@@ -38,7 +43,12 @@ def csv_scan(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFr
     With ``line_breaks`` cells may hold quoted line breaks; each file is then one
     read task.  Without, a large file is split and read by many tasks.
     """
-    return spark.read.options(**READ_OPTIONS, multiLine=line_breaks).csv(path)
+    cells = spark.read.options(**READ_OPTIONS, multiLine=line_breaks).csv(path)
+    return cells.select(*[F.when(cells[c] != EMPTY_CELL, cells[c]).when(cells[c].isNotNull(), "").alias(name) for name, c in zip(cells.columns, map(_quoted, cells.columns), strict=True)])
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def csv_sink(h: DataFrame, path: str, mode: str = "overwrite") -> None:

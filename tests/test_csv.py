@@ -31,9 +31,9 @@ def test_malformed_line_fails_the_scan(spark, tmp_dir):
 
 
 def test_write_then_read_is_the_identity(spark, tmp_dir):
-    rows = [("01", "  padded  ", None), ("2", 'quote " and, comma', "x")]
+    rows = [("01", "  padded  ", None), ("2", 'quote " and, comma', "x"), ("", None, ""), (None, "", " ")]
     df = spark.createDataFrame(rows, "a string, b string, c string")
     csv_sink(df, f"{tmp_dir}/out")
     back = csv_scan(spark, f"{tmp_dir}/out")
     assert back.columns == ["a", "b", "c"]
-    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+    assert {tuple(r) for r in back.collect()} == set(rows)

@@ -1,8 +1,9 @@
 """Main text of web pages with a tree-structured graphical model.
 
 The nodes are the block elements of a page and its runs of text.  Each is either
-content or not.  A node's own evidence comes from its tag, its class and id
-words, how long its text is and how much of it is linked; potentials between
+content or not.  A node's own evidence comes from its tag, its classes and id
+(whole, and the words in them), how long its text is and how much of it is linked;
+potentials between
 parent and child make neighbours in the tree agree, by kind: text nearly always
 goes with its element, and so does whatever lies in a menu or an advert.  Messages passed from the
 leaves up and from the root down give every node's exact marginal, and the runs
@@ -10,8 +11,10 @@ of text that are more likely content than not make up the article.
 
 Both kinds of potentials are counted on labelled pages.  A page that marks its
 article with <article> or <main> is labelled by that: what lies inside is
-content, except for parts with a name from ``ASIDE_WORDS`` or ``ASIDE_TAGS``.
-Pages without such marks are read with what the others have taught.
+content, except for parts whose tag or whole class says otherwise.  What such
+names usually mean counts like a few pages seen before, so a name that a site uses
+in its own way is learned anew.  Pages without marks are read with what the others
+have taught.
 """
 
 from __future__ import annotations
@@ -43,6 +46,7 @@ ASIDE_WORDS = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_TAGS = frozenset(("article", "main"))
+TELLING_TAGS = ASIDE_TAGS | set(ARTICLE_TAGS)
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 TOKEN = re.compile(
@@ -53,9 +57,12 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+BEGUN_TAG = re.compile(r"<[a-z/!?]", re.IGNORECASE)
 
-#: Bound of the evidence that a node's features give together, and the evidence of a name that says it all.
-OWN_LIMIT, NAMED = 3.0, 40.0
+#: Bounds of the evidence that a node's names and telling tags give, and that its other features give together.
+NAME_LIMIT, OWN_LIMIT = 20.0, 3.0
+#: The usual meaning of a tag or name as evidence (more than its neighbours can outweigh), and as how many sightings it counts beside those on the pages.
+USUAL, SIGHTINGS = 18.0, 20
 #: Bounds of the evidence between parent and child, by kind of bond.
 EDGE_LIMITS = {"aside": 8.0, "text": 8.0, "element": 5.0}
 
@@ -65,6 +72,7 @@ class Node:
     parent: int
     tag: str
     names: frozenset[str] = frozenset()
+    words: frozenset[str] = frozenset()
     text: list[str] = field(default_factory=list)
     #: characters below the node, and how many of them are linked
     size: int = 0
@@ -72,7 +80,7 @@ class Node:
 
     def features(self) -> list[str]:
         links = " of links" if 2 * self.linked > self.size else ""
-        found = [f"tag {self.tag}{links}", *(f"name {n}" for n in sorted(self.names))]
+        found = [f"tag {self.tag}{links}", *(f"name {n}" for n in sorted(self.names)), *(f"word {w}" for w in sorted(self.words))]
         if self.tag == "#text":
             found.append(f"length {min(self.size, 4000).bit_length()}")
         return found
@@ -102,7 +110,8 @@ def tree(page: str) -> list[Node]:
         nodes[run].size += len(text)
         nodes[run].linked += len(text) * links
 
-    for token in TOKEN.finditer(page):
+    # no tag ends after the last bracket, and looking for one there would take long on broken pages
+    for token in TOKEN.finditer(page, 0, page.rfind(">") + 1):
         if token.start() > at:
             add(html.unescape(page[at : token.start()]))
         at = token.end()
@@ -124,12 +133,14 @@ def tree(page: str) -> list[Node]:
             continue
         if nodes[open_[-1]].tag == "p" or (tag in ("li", "td", "th", "tr", "dt", "dd", "option") and nodes[open_[-1]].tag == tag):
             open_.pop()
-        words = [w.lower() for m in NAMES.finditer(rest) for w in WORD.findall(m[1] or m[2] or m[3] or "")]
-        nodes.append(Node(open_[-1], tag, frozenset(words)))
+        given = " ".join(m[1] or m[2] or m[3] or "" for m in NAMES.finditer(rest))
+        names = frozenset(given.lower().split())
+        nodes.append(Node(open_[-1], tag, names, frozenset(w.lower() for w in WORD.findall(given)) - names))
         if tag not in EMPTY and not rest.endswith("/"):
             open_.append(len(nodes) - 1)
-    if at < len(page):
-        add(html.unescape(page[at:]))
+    rest = BEGUN_TAG.split(page[at:], maxsplit=1)[0]
+    if rest:
+        add(html.unescape(rest))
     for node in reversed(nodes[1:]):
         nodes[node.parent].size += node.size
         nodes[node.parent].linked += node.linked
@@ -154,11 +165,20 @@ class ContentModel:
     child: dict[str, tuple[float, float, float, float]]
 
     def own(self, node: Node) -> float:
-        total = sum(self.weights.get(f, 0.0) for f in node.features())
-        named = -NAMED if node.beside_article() else 0.0
-        if not named and (node.tag in ARTICLE_TAGS or not node.names.isdisjoint(ARTICLE_WORDS)):
-            named = NAMED
-        return max(-OWN_LIMIT, min(OWN_LIMIT, total)) + named
+        telling, other = 0.0, 0.0
+        for feature in node.features():
+            if feature.startswith("name ") or node.tag in TELLING_TAGS:
+                telling += self.weights.get(feature, 0.0)
+            else:
+                other += self.weights.get(feature, 0.0)
+        return max(-NAME_LIMIT, min(NAME_LIMIT, telling)) + max(-OWN_LIMIT, min(OWN_LIMIT, other))
+
+
+def _usual() -> dict[str, float]:
+    """Evidence of tags and names before any page is read."""
+    outside = [*(f"tag {t}" for t in ASIDE_TAGS), *(f"tag {t} of links" for t in ASIDE_TAGS), *(f"name {w}" for w in ASIDE_WORDS)]
+    inside = [*(f"tag {t}" for t in ARTICLE_TAGS), *(f"name {w}" for w in ARTICLE_WORDS)]
+    return dict.fromkeys(outside, -USUAL) | dict.fromkeys(inside, USUAL)
 
 
 def _limited(x: float) -> float:
@@ -192,8 +212,8 @@ def article(page: str, model: ContentModel) -> str:
 def train_content_model(pages: DataFrame, html_: str = "html", key: str = "page_id", sample: int = 2_000, features: int = 5_000) -> ContentModel:
     """Counts features and parent-child states on at most ``sample`` pages that mark their article.
 
-    The ``features`` most frequent ones are used.  Without any marked page only
-    names and the agreement of neighbours decide.
+    The ``features`` most frequent ones are used.  Without any marked page only the
+    usual meaning of names and the agreement of neighbours decide.
     """
 
     def counted(batches):
@@ -211,10 +231,11 @@ def train_content_model(pages: DataFrame, html_: str = "html", key: str = "page_
                 ["feature", "inside", "n"],
             )
 
-    marked = pages.filter(F.col(html_).rlike(r"(?i)<(article|main)[\s>]"))
+    named = pages.select(F.col(key).alias("key"), F.col(html_).alias("html"))
+    marked = named.filter(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
     # only the keys are sorted; at most ``sample`` of them are broadcast
-    keys = marked.select(F.col(key).alias("_key")).orderBy(F.xxhash64("_key"), "_key").limit(sample)
-    chosen = marked.join(F.broadcast(keys), F.col(key) == F.col("_key"), "left_semi").select(F.col(html_).alias("html"))
+    keys = marked.select("key").orderBy(F.xxhash64("key"), "key").limit(sample)
+    chosen = marked.join(F.broadcast(keys), "key", "left_semi").select("html")
     sums = chosen.mapInArrow(counted, "feature string, inside boolean, n long").groupBy("feature").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("yes"), F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n"))).alias("no")
     )
@@ -230,6 +251,9 @@ def train_content_model(pages: DataFrame, html_: str = "html", key: str = "page_
         edges[kind] = (stay[0], 1 - stay[0], 1 - stay[1], stay[1])
     all_yes, all_no = (sum(v[i] for k, v in seen.items() if k.startswith("tag ")) + 1 for i in (0, 1))
     weights = {k: math.log((yes + 0.5) / all_yes) - math.log((no + 0.5) / all_no) for k, (yes, no) in seen.items()}
+    for name, usual in _usual().items():
+        times = sum(seen.get(name, (0, 0)))
+        weights[name] = (SIGHTINGS * usual + times * weights.get(name, 0.0)) / (SIGHTINGS + times)
     return ContentModel(weights, edges)
 
 

@@ -155,20 +155,20 @@ def redact(docs: DataFrame, spans: DataFrame, text: str = "text", key: str = "do
 
     Overlapping spans become one mark.  Columns and rows stay as they are.
     """
-    by_doc = spans.groupBy(F.col("repository").alias("_key")).agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans")
-    )
+    # the other columns wait in a struct, so that none of them can have a name used here
+    packed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    by_doc = spans.groupBy(F.col("repository").alias("holder")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
     rebuilt = F.aggregate(
-        "_spans",
+        "spans",
         F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
         lambda acc, x: F.struct(
             F.when(x["start"] < acc["at"], acc["done"])
-            .otherwise(F.concat(acc["done"], _piece(F.col(text), acc["at"], x["start"]), F.lit(mark)))
+            .otherwise(F.concat(acc["done"], _piece(F.col("text"), acc["at"], x["start"]), F.lit(mark)))
             .alias("done"),
             F.greatest(acc["at"], x["end"]).alias("at"),
         ),
-        lambda acc: F.concat(acc["done"], _piece(F.col(text), acc["at"], F.length(text))),
+        lambda acc: F.concat(acc["done"], _piece(F.col("text"), acc["at"], F.length("text"))),
     )
-    return docs.join(by_doc, docs[key] == F.col("_key"), "left").select(
-        *[F.coalesce(rebuilt, docs[c]).alias(c) if c == text else docs[c] for c in docs.columns]
+    return packed.join(by_doc, F.col("key") == F.col("holder"), "left").select(
+        *[F.coalesce(rebuilt, "text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns]
     )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, language string, copies long, copy long, key string"
+CLASHES = ("_key", "_row", "_copy", "_times", "_copies", "_others", "row", "spans")
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, language string, copies long, copy long, key string, "
+COLUMNS += ", ".join(f"{c} string" for c in CLASHES)
 SECRET = "password = Zq81mmPw02Lk99"
 
 
@@ -24,7 +26,7 @@ def tables(spark, tmp_path_factory):
     leak = text()
     rows = [*texts.items(), (5, texts[5]), (6, text()), (20, texts[1]), (21, f"{texts[2]} more"), (22, leak), (None, text())]
     rows += [(None, f"{text()} {SECRET}"), (23, None), (24, ""), (25, "12 !?")]
-    docs = [(i, t, None if i == 3 else "xx", None if i == 4 else f"s{n % 2}", len(t or ""), "clash", -1, -1, "clash") for n, (i, t) in enumerate(rows)]
+    docs = [(i, t, None if i == 3 else "xx", None if i == 4 else f"s{n % 2}", len(t or ""), "clash", -1, -1, "clash", *CLASHES) for n, (i, t) in enumerate(rows)]
     folder = str(tmp_path_factory.mktemp("tables"))
     spark.createDataFrame(docs, COLUMNS).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, leak), (2, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")

@@ -12,21 +12,45 @@ but ``copy`` pass through, and empty tables stay empty.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_validity.llm import decontamination, language, mixing, near_duplicates, secrets
 from spark_validity.llm.staging import stored
 
+#: Columns of ``documents``; the others stay out of the way.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 #: Column that tells rows apart within a stage.
 ROW = "_row"
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _others_aside(stage: Stage) -> Stage:
+    """Packs all further columns into one while ``stage`` works, so that their names cannot clash with its own."""
+
+    @wraps(stage)
+    def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in COLUMNS]
+        if not others:
+            return stage(spark, docs, folder)
+        result = stage(spark, docs.select(*COLUMNS, F.struct(*[docs[c] for c in others]).alias("_others")), folder)
+        added = [c for c in result.columns if c not in (*COLUMNS, "_others")]
+        kept = [c for c in docs.columns if c not in added]
+        return result.select(*[F.col(c) if c in COLUMNS else F.col("_others").getField(c).alias(c) for c in kept], *added)
+
+    return packed
+
 
 def _with_rows(docs: DataFrame) -> DataFrame:
     """``docs`` with a name for each row; null fields of such names count as equal in joins."""
     return docs.withColumn(ROW, F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
 
 
+@_others_aside
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without a recognisable language and fills in ``lang`` where it is missing.
 
@@ -43,6 +67,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     )
 
 
+@_others_aside
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates.
 
@@ -64,6 +89,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return kept.join(repeated, kept["doc_id"] == F.col("_key"), "left_anti").union(again)
 
 
+@_others_aside
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold an item of the ``benchmark`` table."""
     rows = _with_rows(docs)
@@ -71,6 +97,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return rows.join(found.select(F.col(ROW).alias("_key")).distinct(), F.col(ROW) == F.col("_key"), "left_anti").select(docs.columns)
 
 
+@_others_aside
 def without_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces live secrets in the texts; values that many sources print as an example stay."""
     rows = _with_rows(docs)
@@ -78,6 +105,7 @@ def without_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+@_others_aside
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or leaves out documents so that the sources reach their target sizes.
 
@@ -87,7 +115,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     rows = _with_rows(docs)
     taken = mixing.mix_copies(rows, key=ROW).groupBy(F.col("key").alias("_key")).agg(F.max("copies").cast("int").alias("_copies"))
     return rows.join(taken.filter("_copies > 0"), F.col(ROW) == F.col("_key")).select(
-        *[c for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), "_copies")).alias("copy")
+        *docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("copy")
     )
 
 

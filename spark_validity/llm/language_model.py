@@ -12,8 +12,9 @@ The counts behind the second are those of the whole training corpus; words too
 rare for the broadcast table meet their counts in a join.  Every class keeps half
 a count for a word never seen, so all texts have a probability.
 
-Training starts on a bounded sample and ends with Baum-Welch iterations over all
-training texts, whose expected counts are summed across partitions.
+Training starts on a bounded sample of pieces from all over the texts, and goes on
+with Baum-Welch iterations over all training texts, whose expected counts are summed
+across partitions, until their likelihood settles.
 """
 
 from __future__ import annotations
@@ -37,10 +38,14 @@ HEAD_SHARE = 1e-6
 TAILS = 256
 END = FREQUENT + TAILS
 CLASSES = END + 1
-#: Words of the sample on which the first iterations run, and the number of those and of the later iterations.
-SAMPLE_WORDS, SAMPLE_ROUNDS, FULL_ROUNDS = 400_000, 25, 2
+#: Words of the sample on which the first iterations run.
+SAMPLE_WORDS = 400_000
+#: Iterations end when one adds less than this to the log likelihood of a word, on the sample and on all texts.
+SETTLED = 0.002
 #: Length of the pieces into which texts are cut for training, and words handled at a time.
 PIECE, AT_ONCE = 256, 3_000_000
+#: Words trained on at a time; each takes some 150 bytes.
+TRAINED_AT_ONCE = 500_000
 #: Weight of the overall class frequencies in each state's emissions, in words.
 PRIOR = 20.0
 
@@ -197,17 +202,20 @@ def log_likelihoods(texts: list[bytes], model: HiddenMarkov) -> np.ndarray:
     return out
 
 
-def expected_counts(texts: list[bytes], model: HiddenMarkov) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts of starts, moves and emissions for texts cut into pieces."""
+def expected_counts(texts: list[bytes], model: HiddenMarkov) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch counts of starts, moves and emissions for texts cut into pieces, and their log likelihood (one value)."""
     classes, starts, sizes = _pieces(texts, PIECE)
     emit = np.ascontiguousarray(model.emit.T)
     active = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")
     forward, seen = [], []
+    likelihood = np.zeros(1)
     state = np.tile(model.start, (len(sizes), 1))
     for t, n in enumerate(active):
         seen.append(classes[starts[:n] + t])
         state = (state[:n] @ model.move if t else state[:n]) * emit[seen[-1]]
-        state = state / state.sum(axis=1, keepdims=True)
+        scale = state.sum(axis=1, keepdims=True)
+        likelihood += np.log(scale).sum()
+        state = state / scale
         forward.append(state)
     moves = np.zeros_like(model.move)
     later = np.ones((0, len(model.start)))
@@ -224,11 +232,11 @@ def expected_counts(texts: list[bytes], model: HiddenMarkov) -> tuple[np.ndarray
         forward[t] = forward[t] * back
     all_seen, all_states = np.concatenate(seen), np.concatenate(forward)
     emissions = np.array([np.bincount(all_seen, all_states[:, s], CLASSES) for s in range(len(model.start))])
-    return forward[0].sum(axis=0), moves * model.move, emissions
+    return forward[0].sum(axis=0), moves * model.move, emissions, likelihood
 
 
-def _updated(counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> HiddenMarkov:
-    start, move, emissions = counts
+def _updated(counts: tuple[np.ndarray, ...]) -> HiddenMarkov:
+    start, move, emissions = counts[:3]
     overall = emissions.sum(axis=0) + 0.01
     emit = emissions + PRIOR * overall / overall.sum()
     move = move + 0.1
@@ -250,13 +258,28 @@ def _grouped(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[l
         yield held, texts
 
 
+def _until_settled(model: HiddenMarkov, counts) -> HiddenMarkov:
+    """Baum-Welch iterations with the counts that ``counts`` finds for a model, until they add little."""
+    before = -np.inf
+    while True:
+        found = counts(model)
+        each = float(found[3][0]) / max(found[2].sum(), 1.0)
+        model = _updated(found)
+        if each - before < SETTLED:
+            return model
+        before = each
+
+
 def train_states(encoded: DataFrame) -> HiddenMarkov:
-    """Fits the hidden states: first on a sample, then with full iterations over all training texts."""
+    """Fits the hidden states: first on a sample, then on all training texts."""
     spark = encoded.sparkSession
     train = encoded.filter("train").select("key", "classes")
-    begun = train.select("key", F.substring("classes", 1, 20 * PIECE).alias("c"))
-    rows = begun.orderBy(F.xxhash64("key"), "key").limit(SAMPLE_WORDS // 400).collect()
-    sample = [bytes(r["c"]) for r in rows]
+    last = F.floor((F.length("classes") - 1) / F.lit(2 * PIECE))
+    pieces = train.select("key", "classes", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece"))
+    cut = pieces.select(
+        F.xxhash64("key", "piece").alias("order"), F.expr(f"substring(classes, cast(piece * {2 * PIECE} as int) + 1, {2 * PIECE})").alias("c")
+    )
+    sample = [bytes(r["c"]) for r in cut.orderBy("order", "c").limit(SAMPLE_WORDS // PIECE).collect()]
     random = np.random.default_rng(11)
     near = np.full((STATES, STATES), 0.1 / STATES) + np.eye(STATES) * 0.9
     seen = np.bincount(np.frombuffer(b"".join(sample), "<i2"), minlength=CLASSES) + 0.01
@@ -264,25 +287,40 @@ def train_states(encoded: DataFrame) -> HiddenMarkov:
     model = HiddenMarkov(np.full(STATES, 1 / STATES), near, first / first.sum(axis=1, keepdims=True))
     if not sample:
         return model
-    for _ in range(SAMPLE_ROUNDS):
-        model = _updated(expected_counts(sample, model))
-    sizes = (STATES, STATES * STATES, STATES * CLASSES)
-    for _ in range(FULL_ROUNDS):
-        shared = spark.sparkContext.broadcast(model)
+    sizes = (STATES, STATES * STATES, STATES * CLASSES, 1)
+
+    def over_all(current: HiddenMarkov) -> list[np.ndarray]:
+        shared = spark.sparkContext.broadcast(current)
 
-        def counted(batches, shared=shared):
+        def counted(batches):
             total = np.zeros(sum(sizes))
-            for _, texts in _grouped(batches, 0):
-                for at in range(0, len(texts), 1_000):
-                    total += np.concatenate([x.ravel() for x in expected_counts(texts[at : at + 1_000], shared.value)])
+            for texts in _together(batches):
+                total += np.concatenate([x.ravel() for x in expected_counts(texts, shared.value)])
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "n"])
 
         sums = np.zeros(sum(sizes))
         for r in train.select("classes").mapInArrow(counted, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas().itertuples():
             sums[r.at] = r.n
-        start, move, emissions = np.split(sums, np.cumsum(sizes)[:-1])
-        model = _updated((start, move.reshape(STATES, STATES), emissions.reshape(STATES, CLASSES)))
-    return model
+        start, move, emissions, likelihood = np.split(sums, np.cumsum(sizes)[:-1])
+        return [start, move.reshape(STATES, STATES), emissions.reshape(STATES, CLASSES), likelihood]
+
+    return _until_settled(_until_settled(model, lambda m: expected_counts(sample, m)), over_all)
+
+
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """Texts and parts of long ones, so many at a time that they have about TRAINED_AT_ONCE words."""
+    held, size = [], 0
+    longest = 2 * PIECE * (TRAINED_AT_ONCE // PIECE)
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            for at in range(0, len(text), longest):
+                held.append(text[at : at + longest])
+                size += len(held[-1])
+                if size >= longest:
+                    yield held
+                    held, size = [], 0
+    if held:
+        yield held
 
 
 def score_texts(docs: DataFrame, train: str, text: str = "text", key: str = "doc_id") -> DataFrame:

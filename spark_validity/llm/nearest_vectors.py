@@ -90,8 +90,6 @@ def train_index(sample: np.ndarray, centroids: int, nearest: int, recall: float,
     cut = sample.shape[1] // 2
     count = min(centroids, len(sample))
     index = MultiIndex(_centroids(sample[:, :cut], count), _centroids(sample[:, cut:], count), 1.0)
-    if len(sample) < SAMPLE // 4:
-        return index
     left, right = index.distances(sample)
     cells = left.argmin(axis=1) * count + right.argmin(axis=1)
     sizes = np.bincount(cells, minlength=count * count)

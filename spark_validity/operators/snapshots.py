@@ -187,34 +187,40 @@ def snapshot_date_audit(snaps: DataFrame, date_col: str = "snapshot_date", key:
     )
 
 
-def upsert_snapshot(
-    history: DataFrame,
+def latest_runs(history: DataFrame, keys: Sequence[str], valid_from: str = "valid_from") -> tuple[DataFrame, DataFrame]:
+    """Splits a history into each key's latest run and all earlier ones, which later snapshots cannot change."""
+    newest = history.groupBy(*keys).agg(F.max(valid_from).alias("_newest"))
+    marked = history.join(newest, list(keys)).select(*history.columns, (F.col(valid_from) == F.col("_newest")).alias("_latest"))
+    return marked.where("_latest").drop("_latest"), marked.where("not _latest").drop("_latest")
+
+
+def advance_runs(
+    latest: DataFrame,
     batch: DataFrame,
     keys: Sequence[str],
     payload: Sequence[str],
     date_col: str = "snapshot_date",
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
-) -> DataFrame:
-    """Merges one snapshot date's rows into a history of closed runs.
+) -> tuple[DataFrame, DataFrame]:
+    """Applies one snapshot date's rows to the latest run of each key; returns the new latest runs and those now closed.
 
     A key whose payload equals that of its latest run (null-safe) extends the
-    run to the batch date; a changed or new key opens a run ``[date, date]``;
-    keys absent from the batch are untouched.  A batch no later than a key's
-    latest run end changes nothing for that key, so applying a batch twice
-    leaves the history as it was.
+    run to the batch date; a changed or new key opens a run ``[date, date]``, and
+    a run that is followed by another is closed.  Keys absent from the batch stay
+    as they are, and so do keys whose latest run already reaches the batch date,
+    so applying a batch twice changes nothing.
     """
-    b = batch.select(*keys, date_col, *payload).dropDuplicates()
-    cols = history.columns
-    latest = history.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(valid_from)).alias("_last"))
-    j = b.join(latest, list(keys), "left")
-    same = F.struct(*[F.col(f"_last.{c}") for c in payload]).eqNullSafe(F.struct(*[F.col(c) for c in payload]))
-    later = F.col("_last").isNull() | (F.col(date_col) > F.col(f"_last.{valid_to}"))
-    extended = j.where(later & F.col("_last").isNotNull() & same).select(
-        *[F.col(date_col).alias(c) if c == valid_to else F.col(f"_last.{c}").alias(c) for c in cols]
-    )
-    opened = j.where(later & (F.col("_last").isNull() | ~same)).select(
-        *[F.col(date_col).alias(c) if c in (valid_from, valid_to) else F.col(c) for c in cols]
-    )
-    kept = history.join(extended.select(*keys, valid_from), [*keys, valid_from], "left_anti").select(*cols)
-    return kept.unionByName(extended).unionByName(opened).select(*cols)
+    cols = latest.columns
+    old = latest.select(F.struct(*keys).alias("_k"), F.struct(*cols).alias("_old"))
+    new = batch.select(*keys, date_col, *payload).dropDuplicates()
+    opened = F.struct(*[F.col(date_col).alias(c) if c in (valid_from, valid_to) else F.col(c) for c in cols])
+    new = new.select(F.struct(*keys).alias("_k"), F.col(date_col).alias("_day"), opened.alias("_new"))
+    both = old.join(new, "_k", "full_outer")
+    was, now = F.struct(*[F.col(f"_old.{c}") for c in payload]), F.struct(*[F.col(f"_new.{c}") for c in payload])
+    known = F.col("_old").isNotNull()
+    later = F.col("_day").isNotNull() & (~known | (F.col("_day") > F.col(f"_old.{valid_to}")))
+    changed = later & known & ~was.eqNullSafe(now)
+    longer = F.col("_old").withField(valid_to, F.col("_day"))
+    run = F.when(~later, F.col("_old")).when(known & ~changed, longer).otherwise(F.col("_new"))
+    return both.select(run.alias("_run")).select("_run.*"), both.where(changed).select("_old.*")

@@ -8,23 +8,28 @@ to a freshly staged folder (see :mod:`..sources.tables`).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import datetime as dt
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.periods import render_bound
 from ..operators import coalesce as co
 from ..operators import repair as rp
+from ..operators.snapshots import advance_runs, latest_runs
 from ..operators.validation import bound_reasons, format_validity, typed_history
 from ..sources.csv import csv_scan, csv_sink
-from ..sources.tables import replace_table, table_location
+from ..sources.tables import create_table, replace_table, table_location
 from ..sources.workspace import materialize
 from ..spec import HistorySpec
 from .metrics import one_row
 
+#: Names the folders of a snapshot store by the last date applied.
+APPLIED = "applied"
+
 
 def repair_history_file(
     spark: SparkSession,
@@ -167,30 +172,49 @@ def replace_with_coalesced(spark: SparkSession, table: str, spec: HistorySpec) -
     return spark.table(table)
 
 
+def start_snapshot_store(spark: SparkSession, table: str, folder: str, history: DataFrame, keys: Sequence[str], day: dt.date) -> None:
+    """Stores a history that has all snapshots up to ``day`` for :func:`apply_snapshot_batches`.
+
+    ``table`` gets each key's latest run; the closed runs go to files below ``folder``.
+    """
+    latest, closed = latest_runs(history, keys)
+    closed.write.mode("overwrite").parquet(f"{folder}/closed/{APPLIED}={day}")
+    create_table(spark, table, latest, f"{folder}/latest/{APPLIED}={day}/start")
+
+
+def _applied_through(spark: SparkSession, table: str) -> str:
+    """The last date whose snapshot is in ``table``, as its folder's name tells."""
+    return table_location(spark, table).rpartition(f"{APPLIED}=")[2][:10]
+
+
+def read_snapshot_store(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """The whole history: latest runs, and the runs that were closed up to the same date."""
+    latest = spark.table(table)
+    closed = spark.read.schema(StructType([*latest.schema.fields, StructField(APPLIED, DateType())])).parquet(f"{folder}/closed")
+    return latest.unionByName(closed.where(F.col(APPLIED) <= F.lit(_applied_through(spark, table)).cast("date")).drop(APPLIED))
+
+
 def apply_snapshot_batches(
     spark: SparkSession,
     table: str,
-    batches,
+    folder: str,
+    batches: Iterable[tuple[dt.date, DataFrame]],
     keys: Sequence[str],
     payload: Sequence[str],
     date_col: str = "snapshot_date",
 ) -> DataFrame:
-    """Upserts one snapshot per date into a stored history, in date order.
+    """Brings a stored history up to date with one snapshot per date, in date order.
 
-    ``batches`` is an iterable of ``(date, DataFrame)``.  After each batch the
-    table is switched to the new history and its ``applied_through`` property
-    records the date, so a rerun after a stop resumes at the first batch not yet
-    applied and a batch is never applied twice.  Each step reads the stored
-    table, which keeps every plan short.
+    Only the latest runs are written anew, one row per key; runs that end are
+    added as a new folder of files and never touched again.  So a batch costs what
+    the keys cost, however long the history is.  The switch to the new latest
+    runs also records the date: a job that stopped goes on with the first batch
+    not yet applied, and writes that date's closed runs again.
     """
-    from ..operators.snapshots import upsert_snapshot
-    from ..sources.tables import set_table_property, table_property
-
     for day, rows in sorted(batches, key=lambda item: item[0]):
-        done = table_property(spark, table, "applied_through")
-        if done is not None and day.isoformat() <= done:
+        if day.isoformat() <= _applied_through(spark, table):
             continue
-        current = spark.table(table)
-        replace_table(spark, table, upsert_snapshot(current, rows, keys, payload, date_col))
-        set_table_property(spark, table, "applied_through", day.isoformat())
-    return spark.table(table)
+        latest, closed = advance_runs(spark.table(table), rows, keys, payload, date_col)
+        closed.write.mode("overwrite").parquet(f"{folder}/closed/{APPLIED}={day}")
+        replace_table(spark, table, latest, f"{folder}/latest/{APPLIED}={day}")
+    return read_snapshot_store(spark, table, folder)

@@ -45,11 +45,3 @@ def replace_table(spark: SparkSession, table: str, rows: DataFrame, staging_root
     spark.catalog.refreshTable(table)
     return target
 
-
-def set_table_property(spark: SparkSession, table: str, key: str, value: str) -> None:
-    spark.sql(f"ALTER TABLE {_quote(table)} SET TBLPROPERTIES ('{key}' = '{value}')")
-
-
-def table_property(spark: SparkSession, table: str, key: str) -> str | None:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}").where(f"key = '{key}'").collect()
-    return rows[0]["value"] if rows else None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spark_validity.operators import coalesce as co
 from spark_validity.operators import snapshots as sn
-from spark_validity.plans.jobs import apply_snapshot_batches, coalesce_table_replace
+from spark_validity.plans.jobs import apply_snapshot_batches, coalesce_table_replace, start_snapshot_store
 from spark_validity.sources.tables import create_table, replace_table, table_location
 from spark_validity.spec import HistorySpec
 from spark_validity.streaming.keyed import current_result, file_stream, keyed_revisions
@@ -52,24 +52,30 @@ def test_snapshot_batches_resume_and_repeat(spark, tmp_dir):
     )
     start = sn.snapshot_history(snaps.where("snapshot_date < '2024-01-03'"), ["account_id"], payload=["status"])
     name = "acct_" + os.path.basename(tmp_dir).replace("-", "_")
-    create_table(spark, name, start, f"{tmp_dir}/v0")
+    folder = f"{tmp_dir}/store"
+    start_snapshot_store(spark, name, folder, start, ["account_id"], d(2))
     later = snaps.where("snapshot_date >= '2024-01-03'")
     batches = [(d(day), later.where(F.col("snapshot_date") == F.lit(d(day)))) for day in (3, 4, 5)]
 
-    apply_snapshot_batches(spark, name, batches[:1], ["account_id"], ["status"])  # stops after one batch
-    out = apply_snapshot_batches(spark, name, batches, ["account_id"], ["status"])  # resumes; batch 3 not reapplied
+    apply_snapshot_batches(spark, name, folder, batches[:1], ["account_id"], ["status"])  # stops after one batch
+    out = apply_snapshot_batches(spark, name, folder, batches, ["account_id"], ["status"])  # resumes; batch 3 not reapplied
     expected = sn.snapshot_history(snaps, ["account_id"], payload=["status"])
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.select(*out.columns).collect()))
-    again = apply_snapshot_batches(spark, name, batches, ["account_id"], ["status"])
+    again = apply_snapshot_batches(spark, name, folder, batches, ["account_id"], ["status"])
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
-
-
-def test_upsert_is_idempotent(spark):
-    hist = spark.createDataFrame([(1, "a", d(1), d(2))], "account_id int, status string, valid_from date, valid_to date")
-    batch = spark.createDataFrame([(d(3), 1, "b")], "snapshot_date date, account_id int, status string")
-    once = sn.upsert_snapshot(hist, batch, ["account_id"], ["status"])
-    twice = sn.upsert_snapshot(once, batch, ["account_id"], ["status"])
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == [(1, "a", d(1), d(2)), (1, "b", d(3), d(3))]
+    assert spark.table(name).count() == 2  # runs that have ended are not in the table that is written anew
+
+
+def test_a_batch_closes_opens_and_extends_runs(spark):
+    schema = "account_id int, status string, valid_from date, valid_to date"
+    latest = spark.createDataFrame([(1, "a", d(1), d(2)), (2, None, d(1), d(2)), (3, "c", d(1), d(2))], schema)
+    batch = spark.createDataFrame([(d(4), 1, "b"), (d(4), 2, None), (d(4), 4, "n"), (d(4), 4, "n")], "snapshot_date date, account_id int, status string")
+    expected = [(1, "b", d(4), d(4)), (2, None, d(1), d(4)), (3, "c", d(1), d(2)), (4, "n", d(4), d(4))]
+    once, closed = sn.advance_runs(latest, batch, ["account_id"], ["status"])
+    assert sorted(map(tuple, once.collect())) == expected
+    assert [tuple(r) for r in closed.collect()] == [(1, "a", d(1), d(2))]
+    twice, none = sn.advance_runs(once, batch, ["account_id"], ["status"])
+    assert sorted(map(tuple, twice.collect())) == expected and none.count() == 0
 
 
 def test_stream_resumes_from_its_checkpoint(spark, tmp_dir):

@@ -164,6 +164,9 @@ def resolve_conflicts(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = RO
     with the rejects operators if they must be reported.  ``spec.order_by``
     must make rows unique within a key and period; without it exact copies are
     dropped and the payload breaks ties.  Input order does not matter.
+
+    Runs jobs and stores intermediate rows, so choose the keys wanted before the
+    repair, not after it.
     """
     dtype = h.schema[spec.valid_from].dataType
     min_length = max(offset_units(spec.offset, dtype), 1)

@@ -105,12 +105,12 @@ def with_neighbors(
     if position or cut:
         added[position or "_rn"] = F.row_number().over(w)
     if size:
-        added[size] = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+        added[size] = F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     local = df.select("*", *[c.alias(name) for name, c in added.items()])
     if not cut:
         return local
     bw = Window.partitionBy(G).orderBy(B)
-    before, everything = bw.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(G)
+    before, everything = (bw.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
     last = F.struct(F.lit(True).alias("there"), *[F.col(c).alias(f"p{i}") for i, c in enumerate(prev)])
     first = F.struct(F.lit(True).alias("there"), *[F.col(c).alias(f"n{i}") for i, c in enumerate(nxt)])
     row = F.col(position or "_rn")

@@ -90,6 +90,9 @@ def train_index(sample: np.ndarray, centroids: int, nearest: int, recall: float,
     cut = sample.shape[1] // 2
     count = min(centroids, len(sample))
     index = MultiIndex(_centroids(sample[:, :cut], count), _centroids(sample[:, cut:], count), 1.0)
+    others = min(nearest, len(sample) - 1)
+    if not others:
+        return index
     left, right = index.distances(sample)
     cells = left.argmin(axis=1) * count + right.argmin(axis=1)
     sizes = np.bincount(cells, minlength=count * count)
@@ -101,7 +104,7 @@ def train_index(sample: np.ndarray, centroids: int, nearest: int, recall: float,
         order = sums.argsort(kind="stable")
         met = np.empty(len(order))
         met[order] = sizes[order].cumsum()
-        needed.extend(met[cells[np.argpartition(-near, nearest)[:nearest]]])
+        needed.extend(met[cells[np.argpartition(-near, others)[:others]]])
     return MultiIndex(index.left, index.right, float(np.quantile(needed, recall)) / len(sample))
 
 

@@ -91,18 +91,22 @@ def overlapping_pairs(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -
     which a running maximum over all starts and ends finds.
     """
     ranked = materialize(_numbered(rows.select(G, "_f", "_e", "_t").where(F.col("_f") < F.col("_e")), rows_per_bucket))
+    return _paired(_until_last_start(ranked, rows_per_bucket).select(G, "_f", "_e", "_t", "_at", "_until"), ranked)
+
+
+def _until_last_start(ranked: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """Adds ``_until``: the number of the last row of the key that starts before this one ends."""
     starts = ranked.select("*", F.col("_f").alias("_time"), F.lit(1).alias("_kind"))
     ends = ranked.select("*", F.col("_e").alias("_time"), F.lit(0).alias("_kind"))
     order = ["_time", "_kind", "_at"]
     both = with_buckets(starts.unionByName(ends), order, rows_per_bucket)
     both = with_running_max(both, order, F.when(F.col("_kind") == 1, F.col("_at")), "_until")
-    return _paired(both.where(F.col("_kind") == 0).select(G, "_f", "_e", "_t", "_at", "_until"), ranked)
+    return both.where(F.col("_kind") == 0).select(*ranked.columns, "_until")
 
 
-def _pieces_between(nested: DataFrame, ranked: DataFrame, rows_per_bucket: int) -> DataFrame:
-    """For rows that contain several others: the runs of their period (``_from``, ``_end``) that those leave free."""
-    parents = nested.select(G, "_at", "_f", "_e", "_until")
-    inside = _paired(parents, ranked).where(F.col("c_e") <= F.col("_e")).select(G, "_at", "_f", "c_at", "c_f", "c_e")
+def _pieces_between(parents: DataFrame, inside: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """The runs of each parent's period (``_from``, ``_end``) that the rows paired with it in ``inside`` leave free."""
+    inside = inside.select(G, "_at", "_f", "c_at", "c_f", "c_e")
     # one more entry at the parent's end, so that the time after the last row inside is a gap like the others
     last = parents.select(G, "_at", "_f", (F.col("_until") + 1).alias("c_at"), F.col("_e").alias("c_f"), F.col("_e").alias("c_e"))
     entries = materialize(inside.unionByName(last).withColumn("_p", F.struct(G, "_at")))
@@ -136,7 +140,9 @@ def resolve_ordinal(rows: DataFrame, min_length: int = 1, rows_per_bucket: int =
     several = F.col("_until") > F.col("_at") + 1
     simple = ranked.where(~several).select("*", F.inline(alone))
     nested = ranked.where(several)
-    free = nested.join(_pieces_between(nested, ranked, rows_per_bucket), [G, "_at"])
+    parents = nested.select(G, "_at", "_f", "_e", "_until")
+    inside = _paired(parents, ranked).where(F.col("c_e") <= F.col("_e"))
+    free = nested.join(_pieces_between(parents, inside, rows_per_bucket), [G, "_at"])
     both = simple.select(*columns, "_from", "_end").unionByName(free.select(*columns, "_from", "_end"))
     both = both.where(F.col("_end") - F.col("_from") >= F.lit(min_length))
     return both.withColumns({"_f": F.col("_from"), "_e": F.col("_end")}).select(*columns)
@@ -173,6 +179,34 @@ def resolve_conflicts(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = RO
     return back_to_bounds(resolve_ordinal(ordinal_rows(h, spec), min_length, rows_per_bucket), spec, h.columns, dtype)
 
 
+def latest_start_wins(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """A history with one row per key at every covered moment: the one that started last, then the last by ``order_by``.
+
+    Each row keeps the runs of its period in which no later one is in force; a
+    row that never counts is dropped, payloads are not compared.  Rows with a null
+    bound or ``from > to`` are dropped.  ``spec.order_by`` must tell rows of one key
+    and start apart; without it exact copies are dropped and the payload decides.
+
+    Most rows end for good when the next one starts, since that one lasts longer.
+    Only a row whose next row ends sooner has to look up what comes after that.
+    """
+    dtype = h.schema[spec.valid_from].dataType
+    rows = materialize(ordinal_rows(h, spec).where(F.col("_f") < F.col("_e")))
+    order = ["_f", "_t"]
+    ranked = with_neighbors(with_buckets(rows, order, rows_per_bucket), order, nxt=["_f", "_e"], position="_at")
+    replaced = F.col("_has_next") & (F.col("next__e") >= F.col("_e"))
+    never = replaced & (F.col("next__f") == F.col("_f"))
+    ranked = materialize(ranked.where(~never).withColumn("_resumes", F.col("_has_next") & (F.col("next__e") < F.col("_e"))).drop("_b", "_has_prev", "_has_next"))
+    simple = ranked.where("not _resumes").select("*", F.col("_f").alias("_from"), F.least("_e", "next__f").alias("_end"))
+    parents = _until_last_start(ranked.select(G, "_at", "_f", "_e", "_resumes"), rows_per_bucket).where("_resumes")
+    parents = materialize(parents.select(G, "_at", "_f", "_e", "_until"))
+    later = ranked.select(G, "_at", "_f", "_e", "_t")
+    free = ranked.where("_resumes").join(_pieces_between(parents, _paired(parents, later), rows_per_bucket), [G, "_at"])
+    both = simple.select(*rows.columns, "_from", "_end").unionByName(free.select(*rows.columns, "_from", "_end"))
+    both = both.where(F.col("_end") - F.col("_from") >= F.lit(max(offset_units(spec.offset, dtype), 1)))
+    return back_to_bounds(both.withColumns({"_f": F.col("_from"), "_e": F.col("_end")}), spec, h.columns, dtype)
+
+
 def fixes_per_key(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Number of rows lying inside another row of the same key, for keys with any.
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .sequence import G, ROWS_PER_BUCKET, with_buckets, with_neighbors, with_running_max
@@ -187,6 +187,44 @@ def snapshot_date_audit(snaps: DataFrame, date_col: str = "snapshot_date", key:
     )
 
 
+def delivery_changes(
+    snaps: DataFrame, keys: Sequence[str], date_col: str = "snapshot_date", payload: Sequence[str] | None = None, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """Per snapshot date: how the copy differs from what was delivered before.
+
+    ``accounts`` in the copy; ``new_accounts`` never seen before; ``changed``
+    against their latest earlier row; ``reverted``, those of them back in a state
+    they had before; ``missing`` from this copy but in the previous one.
+    Payloads compare exactly and null-safe; repeated rows count once.
+    """
+    p = _payload(snaps, keys, date_col, payload, ())
+    rows = snaps.select(F.struct(*keys).alias(G), F.unix_date(date_col).cast("long").alias("_d"), F.struct(*p).alias("_p")).dropDuplicates()
+    # each state's first day; a change to a state that is not new is a return to it
+    first = rows.groupBy(G, "_p").agg(F.min("_d").alias("_d")).groupBy("_d").agg(F.count("*").alias("_states"))
+    rows = with_neighbors(with_buckets(rows, ["_d"], rows_per_bucket), ["_d"], prev=["_d", "_p"])
+    changed = F.col("_has_prev") & ~F.col("prev__p").eqNullSafe(F.col("_p"))
+    since = rows.groupBy("_d", "prev__d").agg(F.count("*").alias("_n"), F.count_if(changed).alias("_changed"))
+    days = since.groupBy("_d").agg(
+        F.sum("_n").alias("accounts"),
+        F.coalesce(F.sum(F.when(F.col("prev__d").isNull(), F.col("_n"))), F.lit(0)).alias("new_accounts"),
+        F.sum("_changed").alias("changed"),
+        F.max(F.when(F.col("prev__d").isNotNull(), F.struct("prev__d", "_n"))).alias("_stayed"),
+    )
+    # one row per date is left, so a single task can look at the date before
+    by_day = Window.orderBy("_d")
+    stayed = F.when(F.col("_stayed.prev__d") == F.lag("_d").over(by_day), F.col("_stayed._n")).otherwise(0)
+    days = days.withColumn("missing", F.coalesce(F.lag("accounts").over(by_day) - stayed, F.lit(0)))
+    known = F.coalesce("_states", F.lit(0))
+    return days.join(first, "_d", "left").select(
+        F.date_from_unix_date(F.col("_d").cast("int")).alias(date_col),
+        "accounts",
+        "new_accounts",
+        "changed",
+        (F.col("new_accounts") + F.col("changed") - known).alias("reverted"),
+        "missing",
+    )
+
+
 def latest_runs(history: DataFrame, keys: Sequence[str], valid_from: str = "valid_from") -> tuple[DataFrame, DataFrame]:
     """Splits a history into each key's latest run and all earlier ones, which later snapshots cannot change."""
     newest = history.groupBy(*keys).agg(F.max(valid_from).alias("_newest"))

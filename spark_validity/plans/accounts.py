@@ -84,6 +84,11 @@ def snapshot_date_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     return sn.snapshot_date_audit(snapshots(spark, table_dir), DATE, "account_id")
 
 
+def delivery_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per delivery: accounts that are new, changed, back in an earlier state, or missing."""
+    return sn.delivery_changes(snapshots(spark, table_dir), KEYS, DATE, PAYLOAD)
+
+
 def envelope_conflict_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
     """How many conflicts first-and-last compression creates, and what repair makes of them."""
     env = materialize(envelope(snapshots(spark, table_dir)))

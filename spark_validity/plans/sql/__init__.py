@@ -8,7 +8,7 @@ from pathlib import Path
 HERE = Path(__file__).resolve().parent
 
 
-def result_sql(name: str) -> str:
-    """Text of ``<name>.sql`` in this folder; ``<<other>>`` in it stands for the result of another file."""
-    text = (HERE / f"{name}.sql").read_text()
+def result_sql(name: str, folder: Path = HERE) -> str:
+    """Text of ``<name>.sql`` in ``folder``; ``<<other>>`` in it stands for the result of another file of this folder."""
+    text = (folder / f"{name}.sql").read_text()
     return re.sub(r"<<(\w+)>>", lambda m: f"(\n{result_sql(m[1])})", text)

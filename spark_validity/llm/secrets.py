@@ -8,7 +8,10 @@ repositories and distinct owners, on hashes of the values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +51,26 @@ KINDS = (
 SPAN = "struct<start:bigint,kind_no:int,kind:string,end:bigint,value:string>"
 
 
+#: Items of a list that are walked at a time: what a walk has built is copied at each step, so long lists are cut.
+STRETCH = 128
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it: as the only item of a list."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _stretches(items: Column) -> Column:
+    """A list that is not empty as a list of its parts of ``STRETCH`` items."""
+
+    def parts(whole: Column) -> Column:
+        # item by item, since slice() copies the whole list for each part
+        firsts = F.sequence(F.lit(0), F.size(whole) - 1, F.lit(STRETCH))
+        return F.transform(firsts, lambda i: F.transform(F.sequence(i, F.least(i + STRETCH, F.size(whole)) - 1), lambda j: F.get(whole, j)))
+
+    return _once(items, parts)
+
+
 def spans_of(text: Column, kind_no: int, kind: SecretKind) -> Column:
     """Array of the spans of one kind: start and end in code points, end exclusive.
 
@@ -61,32 +84,42 @@ def spans_of(text: Column, kind_no: int, kind: SecretKind) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(kind.value_group)).alias("value"),
     )
     none = F.array().cast(f"array<{SPAN}>")
-    walked = F.aggregate(
-        found,
-        F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")),
-        lambda acc, x: F.struct(
-            (acc["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
-            F.when(
-                F.length(x["value"]) >= kind.shortest,
-                F.concat(
-                    acc["spans"],
-                    F.array(
-                        F.struct(
-                            (acc["at"] + F.length(x["gap"])).alias("start"),
-                            F.lit(kind_no).alias("kind_no"),
-                            F.lit(kind.name).alias("kind"),
-                            (acc["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("end"),
-                            x["value"].alias("value"),
-                        )
-                    ).cast(f"array<{SPAN}>"),
-                ),
+
+    def length(x: Column) -> Column:
+        return (F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))).cast("long")
+
+    def step(acc: Column, x: Column) -> Column:
+        end = acc["at"] + length(x)
+        start = acc["at"] + F.length(x["gap"])
+        span = F.struct(start.alias("start"), F.lit(kind_no).alias("kind_no"), F.lit(kind.name).alias("kind"), end.alias("end"), x["value"].alias("value"))
+        kept = F.when(F.length(x["value"]) >= kind.shortest, F.concat(acc["spans"], F.array(span).cast(f"array<{SPAN}>"))).otherwise(acc["spans"])
+        return F.struct(end.alias("at"), kept.alias("spans"))
+
+    def walked(parts: Column) -> Column:
+        zero = F.lit(0).cast("long")
+        lengths = F.transform(parts, lambda part: F.aggregate(part, zero, lambda n, x: n + length(x)))
+        begins = F.aggregate(lengths, F.array(zero), lambda acc, n: F.concat(acc, F.array(F.get(acc, F.size(acc) - 1) + n)))
+        numbered = F.zip_with(parts, begins, lambda part, at: F.struct(part.alias("part"), at.alias("at")))
+        # the last begin is the text's end and has no part
+        return F.flatten(
+            F.transform(
+                F.filter(numbered, lambda x: x["part"].isNotNull()),
+                lambda x: F.aggregate(x["part"], F.struct(x["at"].alias("at"), none.alias("spans")), step, lambda acc: acc["spans"]),
             )
-            .otherwise(acc["spans"])
-            .alias("spans"),
-        ),
-        lambda acc: acc["spans"],
+        )
+
+    return F.when(text.rlike(kind.pattern), _once(_stretches(found), walked)).otherwise(none)
+
+
+def _meets(span: Column, others: Column) -> Column:
+    """Whether ``span`` overlaps one of ``others``, which are in order and apart: found by halving steps."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(31))])
+    before = F.aggregate(
+        steps,
+        F.lit(0).cast("long"),
+        lambda at, step: F.when((at + step <= F.size(others)) & (F.get(others, (at + step - 1).cast("int"))["end"] <= span["start"]), at + step).otherwise(at),
     )
-    return F.when(text.rlike(kind.pattern), walked).otherwise(none)
+    return F.coalesce(F.get(others, before.cast("int"))["start"] < span["end"], F.lit(False))
 
 
 def find_candidates(docs: DataFrame, text: str, repository: str, owner: str, kinds: tuple[SecretKind, ...] = KINDS) -> DataFrame:
@@ -98,14 +131,15 @@ def find_candidates(docs: DataFrame, text: str, repository: str, owner: str, kin
     found = docs.select(
         F.col(repository).alias("repository"),
         F.col(owner).alias("owner"),
-        F.array_sort(F.concat(*[spans_of(whole, i, k) for i, k in enumerate(kinds)])).alias("spans"),
-    ).filter(F.size("spans") > 0)
-    base = F.filter("spans", lambda x: x["kind"] != "opaque")
-    apart = F.filter(
-        "spans",
-        lambda x: (x["kind"] != "opaque") | ~F.exists(base, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])),
+        *[spans_of(whole, i, k).alias(k.name) for i, k in enumerate(kinds)],
     )
-    return found.select("repository", "owner", F.explode(apart).alias("span")).select("repository", "owner", "span.*")
+    base = [k.name for k in kinds if k.name != "opaque"]
+
+    def alone(span: Column) -> Column:
+        return ~reduce(or_, [_meets(span, F.col(k)) for k in base], F.lit(False))
+
+    spans = F.concat(*[F.filter(k.name, alone) if k.name == "opaque" else F.col(k.name) for k in kinds])
+    return found.select("repository", "owner", F.explode(spans).alias("span")).select("repository", "owner", "span.*")
 
 
 def value_ownership(candidates: DataFrame) -> DataFrame:
@@ -129,19 +163,22 @@ def scan_secrets(
     repository: str = "doc_id",
     owner: str = "source",
     most_owners: int = 3,
+    most_repositories: int = 100,
     kinds: tuple[SecretKind, ...] = KINDS,
 ) -> DataFrame:
     """One row per span: repository, owner, start, end, kind, value, repositories, owners, live.
 
-    ``live`` marks values that at most ``most_owners`` owners hold.  An opaque
-    token is a secret only if it is live; other spans stay in any case.  Null
+    ``live`` marks values that at most ``most_owners`` owners hold, in at most
+    ``most_repositories`` repositories: what one owner pastes everywhere is an
+    example too.  An opaque token is a secret only if it is live; other spans stay
+    in any case.  Null
     and empty texts give no rows; a null owner counts as one owner.
     """
     candidates = stored(find_candidates(docs, text, repository, owner, kinds), "secret-candidates")
     return (
         candidates.withColumn("value_hash", F.sha2("value", 256))
         .join(value_ownership(candidates), "value_hash")
-        .withColumn("live", F.col("owners") <= most_owners)
+        .withColumn("live", (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories))
         .filter((F.col("kind") != "opaque") | F.col("live"))
     )
 
@@ -150,6 +187,38 @@ def _piece(text: Column, start: Column, end: Column) -> Column:
     return F.substr(text, (start + 1).cast("int"), (end - start).cast("int"))
 
 
+def _marked(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with ``mark`` in place of each of the sorted ``spans``; those that overlap get one mark.
+
+    A stretch of spans is replaced in the text up to its end only, and the rest waits.
+    """
+
+    def replace(acc: Column, part: Column) -> Column:
+        end = F.greatest(acc["at"], F.array_max(F.transform(part, lambda x: x["end"])))
+        # what every step needs travels with the result, so that it is computed once
+        begin = F.struct(
+            F.lit("").alias("text"), acc["at"].alias("at"), acc["at"].alias("first"), _piece(acc["rest"], F.lit(0), end - acc["at"]).alias("here")
+        )
+        filled = F.aggregate(
+            part,
+            begin,
+            lambda done, x: F.struct(
+                F.when(x["start"] < done["at"], done["text"])
+                .otherwise(F.concat(done["text"], _piece(done["here"], done["at"] - done["first"], x["start"] - done["first"]), F.lit(mark)))
+                .alias("text"),
+                F.greatest(done["at"], x["end"]).alias("at"),
+                done["first"].alias("first"),
+                done["here"].alias("here"),
+            ),
+            lambda done: done["text"],
+        )
+        rest = F.substr(acc["rest"], (end - acc["at"] + 1).cast("int"))
+        return F.struct(F.concat(acc["done"], F.array(filled)).alias("done"), rest.alias("rest"), end.alias("at"))
+
+    start = F.struct(F.array().cast("array<string>").alias("done"), text.alias("rest"), F.lit(0).cast("long").alias("at"))
+    return F.aggregate(_stretches(spans), start, replace, lambda acc: F.concat(F.array_join(acc["done"], ""), acc["rest"]))
+
+
 def redact(docs: DataFrame, spans: DataFrame, text: str = "text", key: str = "doc_id", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every span of ``spans`` (key, start, end) replaced by ``mark``.
 
@@ -158,17 +227,7 @@ def redact(docs: DataFrame, spans: DataFrame, text: str = "text", key: str = "do
     # the other columns wait in a struct, so that none of them can have a name used here
     packed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     by_doc = spans.groupBy(F.col("repository").alias("holder")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    rebuilt = F.aggregate(
-        "spans",
-        F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
-        lambda acc, x: F.struct(
-            F.when(x["start"] < acc["at"], acc["done"])
-            .otherwise(F.concat(acc["done"], _piece(F.col("text"), acc["at"], x["start"]), F.lit(mark)))
-            .alias("done"),
-            F.greatest(acc["at"], x["end"]).alias("at"),
-        ),
-        lambda acc: F.concat(acc["done"], _piece(F.col("text"), acc["at"], F.length("text"))),
-    )
+    rebuilt = F.when(F.col("spans").isNotNull(), _marked(F.col("text"), F.col("spans"), mark))
     return packed.join(by_doc, F.col("key") == F.col("holder"), "left").select(
         *[F.coalesce(rebuilt, "text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns]
     )

@@ -23,6 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.workspace import materialize
 from .sequence import G, ROWS_PER_BUCKET, with_buckets, with_neighbors, with_running_max
 
 DATE_IN_PATH = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -247,7 +248,8 @@ def advance_runs(
     run to the batch date; a changed or new key opens a run ``[date, date]``, and
     a run that is followed by another is closed.  Keys absent from the batch stay
     as they are, and so do keys whose latest run already reaches the batch date,
-    so applying a batch twice changes nothing.
+    so applying a batch twice changes nothing.  Both results come from one join,
+    which is stored.
     """
     cols = latest.columns
     old = latest.select(F.struct(*keys).alias("_k"), F.struct(*cols).alias("_old"))
@@ -261,4 +263,5 @@ def advance_runs(
     changed = later & known & ~was.eqNullSafe(now)
     longer = F.col("_old").withField(valid_to, F.col("_day"))
     run = F.when(~later, F.col("_old")).when(known & ~changed, longer).otherwise(F.col("_new"))
-    return both.select(run.alias("_run")).select("_run.*"), both.where(changed).select("_old.*")
+    both = materialize(both.select(run.alias("_run"), F.when(changed, F.col("_old")).alias("_closed")))
+    return both.select("_run.*"), both.where(F.col("_closed").isNotNull()).select("_closed.*")

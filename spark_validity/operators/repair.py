@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ..functions.periods import from_ordinal, offset_units, to_ordinal
 from ..sources.workspace import materialize
 from ..spec import HistorySpec
-from .sequence import G, ROWS_PER_BUCKET, drop_sequence_columns, with_buckets, with_neighbors, with_running_max
+from .sequence import B, G, ROWS_PER_BUCKET, by_group_size, drop_sequence_columns, with_buckets, with_neighbors, with_running_max
 
 #: Consecutive rows of a key that are looked up together.
 ROWS_PER_STRETCH = 64
@@ -65,10 +65,16 @@ def ordinal_rows(h: DataFrame, spec: HistorySpec, keep_inverted: bool = False) -
     return rows
 
 
-def _numbered(rows: DataFrame, rows_per_bucket: int) -> DataFrame:
+def _compact(rows: DataFrame, spec: HistorySpec, columns: list[str]) -> DataFrame:
+    """Ordinal rows without the columns that ``_g``, ``_f``, ``_e`` and ``_t`` already hold, so that each value is moved once."""
+    held = {*spec.keys, spec.valid_from, spec.valid_to, *rows.schema["_t"].dataType.names}
+    return rows.select(G, "_f", "_e", "_t", *[F.col(c) for c in columns if c not in held])
+
+
+def _numbered(rows: DataFrame, rows_per_bucket: int | None) -> DataFrame:
     """Adds the row's number ``_at`` within its key, by start, longest first; of equal periods the last one wins."""
     order = ["_f", -F.col("_e"), "_t"]
-    return with_neighbors(with_buckets(rows, order, rows_per_bucket), order, nxt=["_f", "_e"], position="_at").drop("_b", "_has_prev", "_has_next")
+    return with_neighbors(with_buckets(rows, order, rows_per_bucket), order, nxt=["_f", "_e"], position="_at").drop("_has_prev", "_has_next")
 
 
 def _paired(parents: DataFrame, children: DataFrame) -> DataFrame:
@@ -88,16 +94,25 @@ def overlapping_pairs(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -
     """Pairs of rows of one key whose periods share time: ``_f, _e, _t`` starts first (or is longer), then ``c_f, c_e, c_t``.
 
     A row's partners are numbered from itself to the last start before its end,
-    which a running maximum over all starts and ends finds.
+    which a running maximum over starts and ends finds.  Rows that share no time
+    with any other are left out of that search.
     """
-    ranked = materialize(_numbered(rows.select(G, "_f", "_e", "_t").where(F.col("_f") < F.col("_e")), rows_per_bucket))
-    return _paired(_until_last_start(ranked, rows_per_bucket).select(G, "_f", "_e", "_t", "_at", "_until"), ranked)
+    def step(some: DataFrame, most: int | None) -> DataFrame:
+        order = ["_f", -F.col("_e"), "_t"]
+        found = with_running_max(_numbered(some, most), order, "_e", "_before", inclusive=False)
+        looks, met = F.col("next__f") < F.col("_e"), F.col("_before") > F.col("_f")
+        flags = [F.coalesce(c, F.lit(False)).alias(name) for name, c in (("_looks", looks), ("_met", met))]
+        return found.select(G, "_f", "_e", "_t", "_at", *flags).where("_looks or _met")
+
+    rows = materialize(rows.select(G, "_f", "_e", "_t").where(F.col("_f") < F.col("_e")))
+    ranked = materialize(by_group_size(rows, step, rows_per_bucket))
+    return _paired(_until_last_start(ranked, rows_per_bucket).select(G, "_f", "_e", "_t", "_at", "_until"), ranked.where("_met"))
 
 
 def _until_last_start(ranked: DataFrame, rows_per_bucket: int) -> DataFrame:
-    """Adds ``_until``: the number of the last row of the key that starts before this one ends."""
-    starts = ranked.select("*", F.col("_f").alias("_time"), F.lit(1).alias("_kind"))
-    ends = ranked.select("*", F.col("_e").alias("_time"), F.lit(0).alias("_kind"))
+    """The rows that look for others (``_looks``) with ``_until``: the number of the last row to be met (``_met``) that starts before they end."""
+    starts = ranked.where("_met").select("*", F.col("_f").alias("_time"), F.lit(1).alias("_kind"))
+    ends = ranked.where("_looks").select("*", F.col("_e").alias("_time"), F.lit(0).alias("_kind"))
     order = ["_time", "_kind", "_at"]
     both = with_buckets(starts.unionByName(ends), order, rows_per_bucket)
     both = with_running_max(both, order, F.when(F.col("_kind") == 1, F.col("_at")), "_until")
@@ -124,24 +139,35 @@ def resolve_ordinal(rows: DataFrame, min_length: int = 1, rows_per_bucket: int =
     unit for half-open ones.  An empty period covers nothing and leaves no piece.
     """
     columns = rows.columns
+    several = F.col("_until") > F.col("_at") + 1
+
+    def search(some: DataFrame, most: int | None) -> DataFrame:
+        by_end = ["_e", -F.col("_at")]
+        ended = with_neighbors(with_buckets(_numbered(some, most).drop(B), by_end, most), by_end, prev=["_at"])
+        ended = with_running_max(ended, by_end, "_at", "_latest", inclusive=False).drop(B)
+        # the row that ends last inside covers all that start after it
+        until = F.when(F.col("prev__at") > F.col("_at"), F.col("prev__at")).otherwise(F.coalesce("_latest", F.lit(0)))
+        ended = ended.withColumn("_until", until)
+        # whether an earlier row has to look this one up; not worth another order where keys are cut
+        met = F.lit(True)
+        if most is None:
+            ended = with_running_max(ended, ["_at"], F.when(several, F.col("_until")), "_looked", inclusive=False)
+            met = F.coalesce(F.col("_looked") >= F.col("_at"), F.lit(False))
+        alone = F.col("_until") <= F.col("_at")
+        beside = [F.when(~alone, F.col(c)).alias(c) for c in ("next__f", "next__e")]
+        return ended.select(*columns, "_at", F.when(alone, F.col("_at")).otherwise(F.col("_until")).alias("_until"), *beside, met.alias("_met"))
+
     # stored, since counting each key's rows and sorting them would parse the input anew
-    numbered = _numbered(materialize(rows.where(F.col("_f") < F.col("_e"))), rows_per_bucket)
-    by_end = ["_e", -F.col("_at")]
-    ended = with_neighbors(with_buckets(numbered, by_end, rows_per_bucket), by_end, prev=["_at"])
-    ended = with_running_max(ended, by_end, "_at", "_latest", inclusive=False).drop("_b")
-    # the row that ends last inside covers all that start after it
-    until = F.when(F.col("prev__at") > F.col("_at"), F.col("prev__at")).otherwise(F.coalesce("_latest", F.lit(0)))
-    ranked = materialize(ended.withColumn("_until", until).select(*columns, "_at", "_until", "next__f", "next__e"))
+    ranked = materialize(by_group_size(materialize(rows.where(F.col("_f") < F.col("_e"))), search, rows_per_bucket))
 
     def piece(start: str, end: str) -> Column:
         return F.struct(F.col(start).alias("_from"), F.col(end).alias("_end"))
 
     alone = F.when(F.col("_until") <= F.col("_at"), F.array(piece("_f", "_e"))).otherwise(F.array(piece("_f", "next__f"), piece("next__e", "_e")))
-    several = F.col("_until") > F.col("_at") + 1
     simple = ranked.where(~several).select("*", F.inline(alone))
     nested = ranked.where(several)
     parents = nested.select(G, "_at", "_f", "_e", "_until")
-    inside = _paired(parents, ranked).where(F.col("c_e") <= F.col("_e"))
+    inside = _paired(parents, ranked.where("_met")).where(F.col("c_e") <= F.col("_e"))
     free = nested.join(_pieces_between(parents, inside, rows_per_bucket), [G, "_at"])
     both = simple.select(*columns, "_from", "_end").unionByName(free.select(*columns, "_from", "_end"))
     both = both.where(F.col("_end") - F.col("_from") >= F.lit(min_length))
@@ -149,14 +175,19 @@ def resolve_ordinal(rows: DataFrame, min_length: int = 1, rows_per_bucket: int =
 
 
 def back_to_bounds(rows: DataFrame, spec: HistorySpec, columns: list[str], dtype) -> DataFrame:
-    """Rewrites the bound columns from ``[_f, _e)`` and keeps ``columns`` in order."""
+    """Compact ordinal rows as a history again: bounds from ``[_f, _e)``, keys and ties from their structs, ``columns`` in order."""
     off = offset_units(spec.offset, dtype)
+    ties = rows.schema["_t"].dataType.names
     return rows.select(
         *[
             from_ordinal("_f", dtype).alias(c)
             if c == spec.valid_from
             else from_ordinal(F.col("_e") - F.lit(off), dtype).alias(c)
             if c == spec.valid_to
+            else F.col(G).getField(c).alias(c)
+            if c in spec.keys
+            else F.col("_t").getField(c).alias(c)
+            if c in ties
             else F.col(c)
             for c in columns
         ]
@@ -176,7 +207,8 @@ def resolve_conflicts(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = RO
     """
     dtype = h.schema[spec.valid_from].dataType
     min_length = max(offset_units(spec.offset, dtype), 1)
-    return back_to_bounds(resolve_ordinal(ordinal_rows(h, spec), min_length, rows_per_bucket), spec, h.columns, dtype)
+    rows = _compact(ordinal_rows(h, spec), spec, h.columns)
+    return back_to_bounds(resolve_ordinal(rows, min_length, rows_per_bucket), spec, h.columns, dtype)
 
 
 def latest_start_wins(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -191,17 +223,26 @@ def latest_start_wins(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = RO
     Only a row whose next row ends sooner has to look up what comes after that.
     """
     dtype = h.schema[spec.valid_from].dataType
-    rows = materialize(ordinal_rows(h, spec).where(F.col("_f") < F.col("_e")))
-    order = ["_f", "_t"]
-    ranked = with_neighbors(with_buckets(rows, order, rows_per_bucket), order, nxt=["_f", "_e"], position="_at")
-    replaced = F.col("_has_next") & (F.col("next__e") >= F.col("_e"))
-    never = replaced & (F.col("next__f") == F.col("_f"))
-    ranked = materialize(ranked.where(~never).withColumn("_resumes", F.col("_has_next") & (F.col("next__e") < F.col("_e"))).drop("_b", "_has_prev", "_has_next"))
-    simple = ranked.where("not _resumes").select("*", F.col("_f").alias("_from"), F.least("_e", "next__f").alias("_end"))
-    parents = _until_last_start(ranked.select(G, "_at", "_f", "_e", "_resumes"), rows_per_bucket).where("_resumes")
+    rows = materialize(_compact(ordinal_rows(h, spec), spec, h.columns).where(F.col("_f") < F.col("_e")))
+
+    def step(some: DataFrame, most: int | None) -> DataFrame:
+        order = ["_f", "_t"]
+        found = with_neighbors(with_buckets(some, order, most), order, nxt=["_f", "_e"], position="_at")
+        replaced = F.col("_has_next") & (F.col("next__e") >= F.col("_e"))
+        never = replaced & (F.col("next__f") == F.col("_f"))
+        found = found.withColumns({"_never": never, "_looks": F.col("_has_next") & (F.col("next__e") < F.col("_e"))})
+        # only rows that start while such a row is in force have to be looked up
+        found = with_running_max(found, order, F.when(F.col("_looks"), F.col("_e")), "_before", inclusive=False)
+        met = F.coalesce(F.col("_before") > F.col("_f"), F.lit(False)).alias("_met")
+        return found.where("not _never").select(*rows.columns, "_at", "_looks", met, F.least("_e", "next__f").alias("_end"))
+
+    ranked = materialize(by_group_size(rows, step, rows_per_bucket))
+    simple = ranked.where("not _looks").select("*", F.col("_f").alias("_from"))
+    parents = _until_last_start(ranked.select(G, "_at", "_f", "_e", "_looks", "_met"), rows_per_bucket)
     parents = materialize(parents.select(G, "_at", "_f", "_e", "_until"))
-    later = ranked.select(G, "_at", "_f", "_e", "_t")
-    free = ranked.where("_resumes").join(_pieces_between(parents, _paired(parents, later), rows_per_bucket), [G, "_at"])
+    later = ranked.where("_met").select(G, "_at", "_f", "_e", "_t")
+    ranked = ranked.drop("_end")
+    free = ranked.where("_looks").join(_pieces_between(parents, _paired(parents, later), rows_per_bucket), [G, "_at"])
     both = simple.select(*rows.columns, "_from", "_end").unionByName(free.select(*rows.columns, "_from", "_end"))
     both = both.where(F.col("_end") - F.col("_from") >= F.lit(max(offset_units(spec.offset, dtype), 1)))
     return back_to_bounds(both.withColumns({"_f": F.col("_from"), "_e": F.col("_end")}), spec, h.columns, dtype)

@@ -24,7 +24,7 @@ of ascending column names or expressions that is a total order within the group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,18 +53,39 @@ def _ranges_before(cuts: str, here: Column) -> Column:
     )
 
 
-def with_buckets(df: DataFrame, order: OrderSpec, rows_per_bucket: int = ROWS_PER_BUCKET, group: str = G, bucket: str = B) -> DataFrame:
+def _large_groups(df: DataFrame, rows_per_bucket: int, group: str) -> tuple[DataFrame | None, int]:
+    """The groups that have to be cut, if there are any, and the rows of a range."""
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    whole = sizes.agg(F.sum("_n").alias("all"), F.max("_n").alias("most")).first()
+    rows = max(rows_per_bucket, -(-(whole["all"] or 0) // MOST_RANGES))
+    return (sizes.where(F.col("_n") > rows).select(group) if (whole["most"] or 0) > rows else None), rows
+
+
+def by_group_size(df: DataFrame, step: Callable[[DataFrame, int | None], DataFrame], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """``step(rows, rows_per_bucket)`` on the groups that have to be cut, and ``step(rows, None)`` on all others, stacked.
+
+    Several windows in different orders then share one shuffle for all groups that
+    fit into a task; only the rows of larger groups are dealt out anew for each order.
+    ``df`` is read several times, so a costly one should be stored before.
+    """
+    large, _ = _large_groups(df, rows_per_bucket, G)
+    if large is None:
+        return step(df, None)
+    large = F.broadcast(large)
+    return step(df.join(large, G, "left_anti"), None).unionByName(step(df.join(large, G, "left_semi"), rows_per_bucket))
+
+
+def with_buckets(df: DataFrame, order: OrderSpec, rows_per_bucket: int | None = ROWS_PER_BUCKET, group: str = G, bucket: str = B) -> DataFrame:
     """Adds the range ``_b`` of each row, if some group has more than ``rows_per_bucket`` rows.
 
     Counting the groups runs a job over ``df``, so a costly ``df`` should be
-    stored before.
+    stored before.  ``None`` says that every group fits into a task.
     """
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    whole = sizes.agg(F.sum("_n").alias("all"), F.max("_n").alias("most")).first()
-    rows = max(rows_per_bucket, -(-(whole["all"] or 0) // MOST_RANGES))
-    if (whole["most"] or 0) <= rows:
+    if rows_per_bucket is None:
+        return df
+    large, rows = _large_groups(df, rows_per_bucket, group)
+    if large is None:
         return df
-    large = sizes.where(F.col("_n") > rows).select(group)
     every = max(rows // SAMPLES, 1)
     step = max(rows // every, 1)
     here = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(_cols(order))])

@@ -63,8 +63,11 @@ def repair_history_file(
     """
     raw = csv_scan(spark, source, line_breaks)
     columns = raw.columns
-    checked = materialize(bound_reasons(raw, valid_from, valid_to, fmt))
-    bad = checked.where(F.col("reason").isin("missing_bound", "bad_format")).select(*columns, "reason")
+    unreadable = F.col("reason").isin("missing_bound", "bad_format")
+    checked = bound_reasons(raw, valid_from, valid_to, fmt)
+    # parsed bounds are written anew, so only rejected rows need theirs as text
+    checked = materialize(checked.withColumns({c: F.when(unreadable, F.col(c)) for c in (valid_from, valid_to)}))
+    bad = checked.where(unreadable).select(*columns, "reason")
     csv_sink(bad, rejects)
 
     usable = checked.where(F.col("reason").isNull())

@@ -42,5 +42,5 @@ def materialize(df: DataFrame) -> DataFrame:
     needs, and a lost executor costs a re-read instead of a recomputation.
     """
     path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

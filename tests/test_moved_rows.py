@@ -30,6 +30,26 @@ def plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_repair_stores_each_value_once(spark, monkeypatch):
+    tables = stored(monkeypatch, rp)
+    fixed = rp.resolve_conflicts(history(spark, [("x", 1, "p", 0, 9), ("x", 2, "q", 3, 4), ("y", 3, "p", 0, 1)]), SPEC)
+    assert {(r.k, r.n, r.p, r.a.day, r.b.day) for r in fixed.collect()} == {("x", 1, "p", 1, 3), ("x", 1, "p", 6, 10), ("x", 2, "q", 4, 5), ("y", 3, "p", 1, 2)}
+    assert not [c for t in tables for c in t.columns if c in ("k", "n", "a", "b")]
+
+
+def test_only_larger_groups_are_cut(spark):
+    rows = history(spark, [("x", i, "p", i, i) for i in range(9)] + [("y", 1, "p", 0, 0)]).select(F.struct("k").alias("_g"), "n")
+    out = sq.by_group_size(rows, lambda some, most: some.withColumn("most", F.lit(most).cast("int")), 4)
+    assert {(r.k, r.most, r.n) for r in out.groupBy("_g.k", "most").agg(F.count("*").alias("n")).collect()} == {("x", 4, 9), ("y", None, 1)}
+
+
+def test_overlaps_are_looked_for_among_rows_that_share_time(spark, monkeypatch):
+    tables = stored(monkeypatch, rp)
+    rows = rp.ordinal_rows(history(spark, [("x", i, "p", 10 * i, 10 * i + 5) for i in range(5)] + [("y", 8, "p", 0, 5), ("y", 9, "p", 3, 8)]), SPEC)
+    assert [(r._t.n, r.c_t.n) for r in rp.overlapping_pairs(rows).collect()] == [(8, 9)]
+    assert tables[-1].count() == 2
+
+
 def test_a_batch_is_joined_once_with_the_latest_runs(spark):
     latest = history(spark, [("x", 1, "p", 0, 2), ("y", 1, "p", 0, 2)]).select("k", "p", F.col("a").alias("valid_from"), F.col("b").alias("valid_to"))
     batch = history(spark, [("x", 1, "q", 3, 3), ("y", 1, "p", 3, 3)]).select("k", "p", F.col("a").alias("snapshot_date"))

@@ -2,7 +2,7 @@
 
 Each job reads Parquet files as they arrive in a folder, keeps its result
 table current under ``store`` and returns the current result once the stream
-has processed everything that has arrived.
+has processed everything that has arrived, ``files_per_batch`` files at a time.
 """
 
 from __future__ import annotations
@@ -22,18 +22,18 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def stream_snapshot_history(spark: SparkSession, source: str, store: str, checkpoint: str) -> DataFrame:
+def stream_snapshot_history(spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Account state history kept current as snapshot rows arrive, late ones included."""
     schema = spark.read.parquet(source).schema
 
     def compute(rows: DataFrame) -> DataFrame:
         return sn.snapshot_history(rows, accounts.KEYS, accounts.DATE, accounts.PAYLOAD).select(*accounts.COLUMNS)
 
-    _run(keyed_revisions(file_stream(spark, source, schema), accounts.KEYS, compute, store, checkpoint))
+    _run(keyed_revisions(file_stream(spark, source, schema, files_per_batch), accounts.KEYS, compute, store, checkpoint))
     return current_result(spark, store, accounts.KEYS).select(*accounts.COLUMNS)
 
 
-def stream_resolve_conflicts(spark: SparkSession, source: str, store: str, checkpoint: str, rejects: str) -> DataFrame:
+def stream_resolve_conflicts(spark: SparkSession, source: str, store: str, checkpoint: str, rejects: str, files_per_batch: int = 1) -> DataFrame:
     """Repaired tariff export kept current as lines arrive; refused lines stream to ``rejects``."""
     schema = spark.read.parquet(source).schema
 
@@ -44,18 +44,18 @@ def stream_resolve_conflicts(spark: SparkSession, source: str, store: str, check
         c = tariff.checked(batch).where(F.col("reason").isNotNull())
         return c.select("line_no", "tariff_code", "valid_from", "valid_to", "reason")
 
-    q = keyed_revisions(file_stream(spark, source, schema), ["tariff_code"], compute, store, checkpoint, refused, rejects)
+    q = keyed_revisions(file_stream(spark, source, schema, files_per_batch), ["tariff_code"], compute, store, checkpoint, refused, rejects)
     _run(q)
     return current_result(spark, store, ["tariff_code"]).select(*tariff.COLUMNS)
 
 
-def stream_coalesce_meters(spark: SparkSession, source: str, store: str, checkpoint: str) -> DataFrame:
+def stream_coalesce_meters(spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Null-safe coalesced meter history kept current as fragments arrive in any order."""
     schema = spark.read.parquet(source).schema
 
     def compute(rows: DataFrame) -> DataFrame:
         return co.coalesce_intervals(meters.nullable_rows(rows), meters.SPEC).select(*meters.COLUMNS)
 
-    source_rows = file_stream(spark, source, schema).where(F.col("meter_id").isNotNull())
+    source_rows = file_stream(spark, source, schema, files_per_batch).where(F.col("meter_id").isNotNull())
     _run(keyed_revisions(source_rows, ["meter_id"], compute, store, checkpoint))
     return current_result(spark, store, ["meter_id"]).select(*meters.COLUMNS)

@@ -22,7 +22,7 @@ def snapshot_rates(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     snaps = accounts.snapshots(spark, table_dir).select("snapshot_date", "account_id", "tariff_code").distinct()
     first, last = snaps.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
-    versions = tariff.repaired(tariff.export(spark, table_dir))
+    versions = tariff.repaired(tariff.export(spark, table_dir), PRICE)
     day = [F.lit(d).cast("date") for d in (first, last)]
     rates = latest_per_day(versions, "tariff_code", *day, order=["valid_from", "line_no"], columns=PRICE, day="snapshot_date")
     return snaps.join(rates, ["tariff_code", "snapshot_date"], "left").select("snapshot_date", "account_id", "tariff_code", *PRICE)
@@ -42,7 +42,7 @@ def meter_price_periods(spark: SparkSession, table_dir: str) -> DataFrame:
     assigned = history.select(
         "meter_id", "site_id", "seal_date", "tariff_code", F.col("valid_from").cast("timestamp_ntz").alias("valid_from"), last.alias("valid_to")
     )
-    versions = tariff.repaired(tariff.export(spark, table_dir)).select("tariff_code", *PRICE, "valid_from", "valid_to")
+    versions = tariff.repaired(tariff.export(spark, table_dir), PRICE).select("tariff_code", *PRICE, "valid_from", "valid_to")
     return shared_periods(assigned, versions, "tariff_code").select(
         "meter_id", "site_id", "seal_date", "tariff_code", *PRICE, "valid_from", "valid_to"
     )

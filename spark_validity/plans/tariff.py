@@ -197,7 +197,7 @@ def conflict_profile_by_key(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def history_overlap_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     """Pairs of repaired versions of one tariff that still share at least one second."""
-    pairs = rp.overlapping_pairs(rp.ordinal_rows(repaired(export(spark, table_dir)), SPEC))
+    pairs = rp.overlapping_pairs(rp.ordinal_rows(repaired(export(spark, table_dir), []), SPEC))
     # of versions that start together the one with the smaller line comes first
     earlier = (F.col("_f") < F.col("c_f")) | (F.col("_t") < F.col("c_t"))
     row, other = F.struct("_f", "_t"), F.struct(F.col("c_f").alias("_f"), F.col("c_t").alias("_t"))

@@ -159,7 +159,7 @@ def repair_summary(spark: SparkSession, table_dir: str) -> DataFrame:
         F.count_if(F.col("reason") == "inverted").alias("inverted_records"),
     )
     fixes = rp.fixes_per_key(usable(e), SPEC).agg(F.sum("fixes").alias("total_fixes"))
-    written = repaired(e).agg(F.count(F.lit(1)).alias("output_records"))
+    written = repaired(e, []).agg(F.count(F.lit(1)).alias("output_records"))
     return one_row(
         [fixes, reasons, written],
         ["total_fixes", "total_records", "output_records", "rejected_records", "inverted_records"],

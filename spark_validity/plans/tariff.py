@@ -254,5 +254,5 @@ def coverage_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
     Gaps are closed periods rendered like the export; a tariff whose versions
     follow each other without a break has none.
     """
-    gaps = rp.coverage_gaps(repaired(export(spark, table_dir)), SPEC)
+    gaps = rp.coverage_gaps(repaired(export(spark, table_dir), []), SPEC)
     return render(gaps).select("tariff_code", F.col("valid_from").alias("gap_from"), F.col("valid_to").alias("gap_to"))

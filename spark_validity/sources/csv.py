@@ -29,6 +29,8 @@ READ_OPTIONS = {
 
 WRITE_OPTIONS = {
     "header": "true",
+    # a file whose cells may hold line breaks is read by one task, so none may grow with the history
+    "maxRecordsPerFile": "500000",
     "escape": '"',
     "quote": '"',
     "encoding": "UTF-8",
@@ -56,6 +58,7 @@ def csv_sink(h: DataFrame, path: str, mode: str = "overwrite") -> None:
 
     Spark writes a folder of part files through its output committer: the
     folder is complete only when the job commits, and a rerun with
-    ``overwrite`` replaces it whole.  No byte-order mark is written.
+    ``overwrite`` replaces it whole.  No byte-order mark is written.  A file holds
+    half a million rows at most, so that many tasks can read the history again.
     """
     h.write.mode(mode).options(**WRITE_OPTIONS).csv(path)

@@ -37,3 +37,10 @@ def test_write_then_read_is_the_identity(spark, tmp_dir):
     back = csv_scan(spark, f"{tmp_dir}/out")
     assert back.columns == ["a", "b", "c"]
     assert {tuple(r) for r in back.collect()} == set(rows)
+
+
+def test_no_file_grows_with_the_history(spark, tmp_dir):
+    csv_sink(spark.range(0, 500_001, 1, 1), tmp_dir + "/long")
+    back = csv_scan(spark, tmp_dir + "/long")
+    assert back.count() == 500_001
+    assert len(back.inputFiles()) == 2

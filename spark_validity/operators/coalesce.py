@@ -213,38 +213,46 @@ def singleton_versions(h: DataFrame, spec: HistorySpec) -> DataFrame:
 
 def repeated_versions(h: DataFrame, spec: HistorySpec) -> DataFrame:
     """All rows of key-and-payload groups (null-safe) that hold two or more rows."""
-    grp = _ns_group(spec, h)
-    g = F.struct(*[F.col(c) for c in grp])
-    sizes = h.groupBy(g.alias("_gk")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_gk")
-    return h.withColumn("_gk", g).join(sizes, "_gk", "left_semi").drop("_gk")
+    rows = _grouped(h, spec)
+    sizes = rows.groupBy("_gk").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_gk")
+    return _ungrouped(rows.join(sizes, "_gk", "left_semi"), h.columns)
 
 
-def _link(h: DataFrame, spec: HistorySpec, mine: str, theirs: str, take: str, name: str) -> DataFrame:
+def _grouped(h: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Key and payload as one struct ``_gk``, which takes their place, and the other columns."""
     grp = _ns_group(spec, h)
-    g = F.struct(*[F.col(c) for c in grp])
-    a = h.withColumn("_gk", g)
-    b = h.select(g.alias("_gk"), F.col(theirs).alias("_at"), F.col(take).alias(name))
-    return a.join(b, (a["_gk"] == b["_gk"]) & (a[mine] == b["_at"]), "left").select(*h.columns, name)
+    return h.select(F.struct(*[F.col(c) for c in grp]).alias("_gk"), *[F.col(c) for c in h.columns if c not in grp])
+
+
+def _ungrouped(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(*[F.col(c) if c in rows.columns else F.col("_gk").getField(c).alias(c) for c in columns])
+
+
+def _link(rows: DataFrame, mine: str, theirs: str, take: str, name: str) -> DataFrame:
+    b = rows.select(F.col("_gk").alias("_gk2"), F.col(theirs).alias("_at"), F.col(take).alias(name))
+    return rows.join(b, (F.col("_gk") == F.col("_gk2")) & (F.col(mine) == F.col("_at")), "left").drop("_gk2", "_at")
 
 
 def link_predecessor(h: DataFrame, spec: HistorySpec) -> DataFrame:
     """Adds ``prevfrom``: the ``from`` of each equal row ending where this one starts."""
-    return _link(h, spec, spec.valid_from, spec.valid_to, spec.valid_from, "prevfrom")
+    return _ungrouped(_link(_grouped(h, spec), spec.valid_from, spec.valid_to, spec.valid_from, "prevfrom"), [*h.columns, "prevfrom"])
 
 
 def link_successor(h: DataFrame, spec: HistorySpec) -> DataFrame:
     """Adds ``nextto``: the ``to`` of each equal row starting where this one ends."""
-    return _link(h, spec, spec.valid_to, spec.valid_from, spec.valid_to, "nextto")
+    return _ungrouped(_link(_grouped(h, spec), spec.valid_to, spec.valid_from, spec.valid_to, "nextto"), [*h.columns, "nextto"])
 
 
 def linked_versions(h: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Each row joined to its predecessors and successors (one row per combination)."""
-    pre = link_predecessor(h, spec)
-    grp = _ns_group(spec, h)
-    g = F.struct(*[F.col(c) for c in grp])
-    b = h.select(g.alias("_gk2"), F.col(spec.valid_from).alias("_at2"), F.col(spec.valid_to).alias("nextto"))
-    a = pre.withColumn("_gk2", g)
-    return a.join(b, (a["_gk2"] == b["_gk2"]) & (a[spec.valid_to] == b["_at2"]), "left").select(*pre.columns, "nextto")
+    """Each row joined to its predecessors and successors (one row per combination).
+
+    The rows take part three times, so they are stored first.
+    """
+    rows = materialize(_grouped(h, spec))
+    before = _link(rows, spec.valid_from, spec.valid_to, spec.valid_from, "prevfrom")
+    b = rows.select(F.col("_gk").alias("_gk2"), F.col(spec.valid_from).alias("_at"), F.col(spec.valid_to).alias("nextto"))
+    both = before.join(b, (F.col("_gk") == F.col("_gk2")) & (F.col(spec.valid_to) == F.col("_at")), "left")
+    return _ungrouped(both, [*h.columns, "prevfrom", "nextto"])
 
 
 def drop_interior(linked: DataFrame) -> DataFrame:
@@ -266,17 +274,24 @@ def pair_run_ends(ends: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROW
     grp = _ns_group(spec, ends)
     dtype = ends.schema[spec.valid_from].dataType
 
-    def ranked(side: DataFrame) -> DataFrame:
-        r = side.select(
+    # stored, since both sides are counted and then ranked
+    ends = materialize(
+        ends.where(F.col("prevfrom").isNull() | F.col("nextto").isNull()).select(
             F.struct(*[F.col(c) for c in grp]).alias(G),
             to_ordinal(spec.valid_from, dtype).alias("_f"),
             F.col(spec.valid_from).alias("_vf"),
             F.col(spec.valid_to).alias("_vt"),
+            F.col("prevfrom").isNull().alias("_starts"),
+            F.col("nextto").isNull().alias("_ends"),
         )
+    )
+
+    def ranked(side: str) -> DataFrame:
+        r = ends.where(side).select(G, "_f", "_vf", "_vt")
         return with_neighbors(with_buckets(r, ["_f", "_vt"], rows_per_bucket), ["_f", "_vt"], position="_n_th")
 
-    starts = ranked(ends.where(F.col("prevfrom").isNull())).select(G, "_n_th", F.col("_vf").alias(spec.valid_from))
-    finals = ranked(ends.where(F.col("nextto").isNull())).select(G, "_n_th", F.col("_vt").alias(spec.valid_to))
+    starts = ranked("_starts").select(G, "_n_th", F.col("_vf").alias(spec.valid_from))
+    finals = ranked("_ends").select(G, "_n_th", F.col("_vt").alias(spec.valid_to))
     out = starts.join(finals, [G, "_n_th"])
     return out.select(*[F.col(f"{G}.{c}").alias(c) for c in grp], spec.valid_from, spec.valid_to)
 
@@ -293,7 +308,7 @@ def null_safe_script(h: DataFrame, spec: HistorySpec) -> DataFrame:
     """The null-safe formulation: singles, isolated rows and paired run ends."""
     base = [*spec.keys, *spec.payload_of(h), spec.valid_from, spec.valid_to]
     h = h.select(*base)
-    linked = extract_isolated(drop_interior(linked_versions(repeated_versions(h, spec), spec)))
+    linked = materialize(extract_isolated(drop_interior(linked_versions(repeated_versions(h, spec), spec))))
     isolated = linked.where(F.col("isolated")).select(*base)
     pairs = pair_run_ends(linked.where(~F.col("isolated")), spec).select(*base)
     return union_versions(singleton_versions(h, spec), isolated, pairs)

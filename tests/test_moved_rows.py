@@ -50,6 +50,14 @@ def test_overlaps_are_looked_for_among_rows_that_share_time(spark, monkeypatch):
     assert tables[-1].count() == 2
 
 
+def test_ends_of_runs_are_linked_once(spark):
+    spec = HistorySpec(keys=["k"], valid_from="a", valid_to="b", payload=["p"])
+    linked = co.linked_versions(history(spark, [("x", 1, "p", 0, 2), ("x", 1, "p", 2, 4), ("x", 1, "p", 4, 6)]).drop("n"), spec)
+    merged = co.pair_run_ends(co.drop_interior(linked), spec)
+    assert [(r.a.day, r.b.day) for r in merged.collect()] == [(1, 7)]
+    assert plan(merged).count("Join") == 1
+
+
 def test_a_batch_is_joined_once_with_the_latest_runs(spark):
     latest = history(spark, [("x", 1, "p", 0, 2), ("y", 1, "p", 0, 2)]).select("k", "p", F.col("a").alias("valid_from"), F.col("b").alias("valid_to"))
     batch = history(spark, [("x", 1, "q", 3, 3), ("y", 1, "p", 3, 3)]).select("k", "p", F.col("a").alias("snapshot_date"))

@@ -131,7 +131,7 @@ def _pieces_between(parents: DataFrame, inside: DataFrame, rows_per_bucket: int)
     return free.where(F.col("_from") < F.col("_end"))
 
 
-def resolve_ordinal(rows: DataFrame, min_length: int = 1, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def resolve_ordinal(rows: DataFrame, min_length: int = 1, rows_per_bucket: int = ROWS_PER_BUCKET, stored: bool = False) -> DataFrame:
     """Repair on ordinal rows: returns the rows with ``_f, _e`` replaced by each piece.
 
     A piece is kept when it spans at least ``min_length`` units: one offset for
@@ -157,8 +157,9 @@ def resolve_ordinal(rows: DataFrame, min_length: int = 1, rows_per_bucket: int =
         beside = [F.when(~alone, F.col(c)).alias(c) for c in ("next__f", "next__e")]
         return ended.select(*columns, "_at", F.when(alone, F.col("_at")).otherwise(F.col("_until")).alias("_until"), *beside, met.alias("_met"))
 
-    # stored, since counting each key's rows and sorting them would parse the input anew
-    ranked = materialize(by_group_size(materialize(rows.where(F.col("_f") < F.col("_e"))), search, rows_per_bucket))
+    rows = rows.where(F.col("_f") < F.col("_e"))
+    # counting each key's rows and sorting them would parse the input anew
+    ranked = materialize(by_group_size(rows if stored else materialize(rows), search, rows_per_bucket))
 
     def piece(start: str, end: str) -> Column:
         return F.struct(F.col(start).alias("_from"), F.col(end).alias("_end"))
@@ -194,7 +195,7 @@ def back_to_bounds(rows: DataFrame, spec: HistorySpec, columns: list[str], dtype
     )
 
 
-def resolve_conflicts(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def resolve_conflicts(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET, stored: bool = False) -> DataFrame:
     """Full repair at any nesting depth (see module docstring).
 
     Rows with a null bound or ``from > to`` are dropped; set them aside first
@@ -203,12 +204,13 @@ def resolve_conflicts(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = RO
     dropped and the payload breaks ties.  Input order does not matter.
 
     Runs jobs and stores intermediate rows, so choose the keys wanted before the
-    repair, not after it.
+    repair, not after it.  ``stored`` says that ``h`` comes from files with typed
+    bounds, which are then read again instead of being stored once more.
     """
     dtype = h.schema[spec.valid_from].dataType
     min_length = max(offset_units(spec.offset, dtype), 1)
     rows = _compact(ordinal_rows(h, spec), spec, h.columns)
-    return back_to_bounds(resolve_ordinal(rows, min_length, rows_per_bucket), spec, h.columns, dtype)
+    return back_to_bounds(resolve_ordinal(rows, min_length, rows_per_bucket, stored), spec, h.columns, dtype)
 
 
 def latest_start_wins(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -252,10 +254,11 @@ def fixes_per_key(h: DataFrame, spec: HistorySpec, rows_per_bucket: int = ROWS_P
     """Number of rows lying inside another row of the same key, for keys with any.
 
     By start, longest first, a row lies inside another one if an earlier row
-    ends no sooner, so a running maximum of the ends finds it without pairs.
+    ends no sooner, so a running maximum of the ends finds it without pairs.  Of
+    equal periods all but one count, whichever comes first.
     """
-    order = ["_f", -F.col("_e"), "_t"]
-    rows = with_buckets(ordinal_rows(h, spec).select(G, "_f", "_e", "_t"), order, rows_per_bucket)
+    order = ["_f", -F.col("_e")]
+    rows = with_buckets(ordinal_rows(h, spec).select(G, "_f", "_e"), order, rows_per_bucket)
     rows = with_running_max(rows, order, "_e", "_covered", inclusive=False)
     fixed = rows.where(F.col("_covered") >= F.col("_e")).groupBy(G).agg(F.count(F.lit(1)).alias("fixes"))
     return fixed.select(*[F.col(f"{G}.{k}").alias(k) for k in spec.keys], "fixes")

@@ -83,7 +83,10 @@ def repair_history_file(
         payload=tuple(c for c in columns if c not in (key, valid_from, valid_to)),
         order_by=("_line",) if line_column else None,
     )
-    fixed, fixes = rp.resolve_conflicts(usable, spec), rp.fixes_per_key(usable, spec)
+    # without a line column exact copies are dropped, which is not worth doing for every read
+    fixed = rp.resolve_conflicts(usable, spec, stored=line_column is not None)
+    # both logs need the fixes
+    fixes = materialize(rp.fixes_per_key(usable, spec))
     csv_sink(format_validity(fixed.select(*columns), [valid_from, valid_to], fmt), output)
 
     csv_sink(fixes, f"{log.rstrip('/')}/fixes_per_key")

@@ -1,6 +1,8 @@
 """Repair on small hand-written histories: the golden pairs and the edge cases."""
 
 from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,3 +156,17 @@ def test_repair_file_sets_bad_rows_aside(spark, tmp_dir):
     assert [tuple(r) for r in out.collect()] == [("1", "a", "2015-01-01", "2015-01-10")]
     rej = {r.Data: r.reason for r in spark.read.csv(f"{tmp_dir}/r", header=True).collect()}
     assert rej == {"b": "bad_format", "c": "bad_format", "d": "missing_bound"}
+
+
+def test_typed_files_are_not_stored_again_before_the_repair(spark, tmp_dir):
+    golden(spark, GOLDEN_IN).write.parquet(f"{tmp_dir}/history")
+    history = spark.read.parquet(f"{tmp_dir}/history")
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def tables_for(stored):
+        before = len(list(folder.glob("table-*")))
+        rows = sorted(map(tuple, rp.resolve_conflicts(history, SPEC, stored=stored).collect()))
+        return rows, len(list(folder.glob("table-*"))) - before
+
+    (rows, few), (same, more) = tables_for(True), tables_for(False)
+    assert rows == same and few == more - 1

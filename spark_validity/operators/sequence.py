@@ -33,6 +33,8 @@ G = "_g"
 B = "_b"
 #: Rows of one group that a single task sorts at most.
 ROWS_PER_BUCKET = 1_000_000
+#: Rows of many groups that a single task sorts, so that it need not spill.
+ROWS_PER_TASK = 500_000
 #: A range never holds less than this part of all rows.
 MOST_RANGES = 4096
 #: Rows sampled per range to find where it ends.
@@ -53,12 +55,12 @@ def _ranges_before(cuts: str, here: Column) -> Column:
     )
 
 
-def _large_groups(df: DataFrame, rows_per_bucket: int, group: str) -> tuple[DataFrame | None, int]:
-    """The groups that have to be cut, if there are any, and the rows of a range."""
+def _large_groups(df: DataFrame, rows_per_bucket: int, group: str) -> tuple[DataFrame | None, int, int]:
+    """The groups that have to be cut, if there are any, the rows of a range, and all rows."""
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     whole = sizes.agg(F.sum("_n").alias("all"), F.max("_n").alias("most")).first()
     rows = max(rows_per_bucket, -(-(whole["all"] or 0) // MOST_RANGES))
-    return (sizes.where(F.col("_n") > rows).select(group) if (whole["most"] or 0) > rows else None), rows
+    return (sizes.where(F.col("_n") > rows).select(group) if (whole["most"] or 0) > rows else None), rows, whole["all"] or 0
 
 
 def by_group_size(df: DataFrame, step: Callable[[DataFrame, int | None], DataFrame], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -66,13 +68,19 @@ def by_group_size(df: DataFrame, step: Callable[[DataFrame, int | None], DataFra
 
     Several windows in different orders then share one shuffle for all groups that
     fit into a task; only the rows of larger groups are dealt out anew for each order.
+    That shuffle has more tasks the more rows there are, so that their memory does not grow.
     ``df`` is read several times, so a costly one should be stored before.
     """
-    large, _ = _large_groups(df, rows_per_bucket, G)
+    large, _, rows = _large_groups(df, rows_per_bucket, G)
+    tasks = -(-rows // ROWS_PER_TASK)
+
+    def dealt(some: DataFrame) -> DataFrame:
+        return some.repartition(tasks, G) if tasks > df.sparkSession.sparkContext.defaultParallelism else some
+
     if large is None:
-        return step(df, None)
+        return step(dealt(df), None)
     large = F.broadcast(large)
-    return step(df.join(large, G, "left_anti"), None).unionByName(step(df.join(large, G, "left_semi"), rows_per_bucket))
+    return step(dealt(df.join(large, G, "left_anti")), None).unionByName(step(df.join(large, G, "left_semi"), rows_per_bucket))
 
 
 def with_buckets(df: DataFrame, order: OrderSpec, rows_per_bucket: int | None = ROWS_PER_BUCKET, group: str = G, bucket: str = B) -> DataFrame:
@@ -83,7 +91,7 @@ def with_buckets(df: DataFrame, order: OrderSpec, rows_per_bucket: int | None =
     """
     if rows_per_bucket is None:
         return df
-    large, rows = _large_groups(df, rows_per_bucket, group)
+    large, rows, _ = _large_groups(df, rows_per_bucket, group)
     if large is None:
         return df
     every = max(rows // SAMPLES, 1)

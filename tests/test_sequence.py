@@ -89,3 +89,11 @@ def test_deeply_nested_versions_need_no_lookup(spark, monkeypatch, closing):
     h = spark.range(n).select(F.lit("k").alias("k"), F.col("id").alias("i"), *[F.date_from_unix_date(c.cast("int")).alias(a) for c, a in ((F.col("id"), "f"), (end, "t"))])
     assert rp.resolve_conflicts(h, SPEC).count() == (2 * n - 1 if closing == "nested" else n)
     assert looked_up == [0]
+
+
+def test_tasks_stay_small_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(sq, "ROWS_PER_TASK", 500, raising=False)
+    rows = spark.range(10_000).select(F.struct((F.col("id") % 1_000).alias("k")).alias(sq.G), "id")
+    ranked = sq.by_group_size(rows, lambda some, most: sq.with_neighbors(some, ["id"], position="at"))
+    most = ranked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert most <= 1_000 and ranked.agg(F.max("at")).first()[0] == 10

@@ -27,6 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.sequence import ROWS_PER_TASK
+
+
 def keyed_revisions(
     source: DataFrame,
     keys: Sequence[str],
@@ -55,6 +58,10 @@ def keyed_revisions(
             rejects(batch).write.mode("overwrite").parquet(f"{rejects_path.rstrip('/')}/batch={batch_id}")
         touched = spark.read.parquet(f"{root}/rows/batch={batch_id}").select(*keys).distinct()
         stored = spark.read.parquet(f"{root}/rows").where(F.col("batch") <= batch_id).drop("batch")
+        # the stream's own session: its shuffles get more tasks as the store grows, so that a task's memory does not
+        tasks = -(-stored.count() // ROWS_PER_TASK)
+        if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            spark.conf.set("spark.sql.shuffle.partitions", tasks)
         result = compute(stored.join(touched, keys, "left_semi"))
         result.write.mode("overwrite").parquet(f"{root}/revisions/batch={batch_id}")
         touched.write.mode("overwrite").parquet(f"{root}/touched/batch={batch_id}")

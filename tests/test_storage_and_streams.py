@@ -105,3 +105,19 @@ def test_stream_resumes_from_its_checkpoint(spark, tmp_dir):
     assert final == [(1, 1, 7), (2, 1, 6)]
     run()  # nothing new: the result stays
     assert sorted((r.id, r.f.day, r.t.day) for r in current_result(spark, f"{tmp_dir}/store", ["id"]).collect()) == final
+
+
+def test_a_stream_deals_a_large_store_to_more_tasks(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr("spark_validity.streaming.keyed.ROWS_PER_TASK", 10, raising=False)
+    rows = meters(spark, [(i, "a", d(1), d(3)) for i in range(200)])
+    rows.write.parquet(f"{tmp_dir}/arrivals")
+    seen = []
+
+    def compute(df):
+        seen.append(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return co.coalesce_intervals(df, SPEC).select("id", "data", "f", "t")
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    keyed_revisions(file_stream(spark, f"{tmp_dir}/arrivals", rows.schema, 100), ["id"], compute, f"{tmp_dir}/store", f"{tmp_dir}/checkpoint").awaitTermination()
+    assert seen == ["20"] and spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert current_result(spark, f"{tmp_dir}/store", ["id"]).count() == 200

@@ -18,7 +18,9 @@ come before it.  So two windows tell every row how far to look:
 * only its next row counts, because all else inside P lies inside that one too
   (open-ended versions, nested pairs): the two pieces around it remain;
 * otherwise the rows between are looked up by their numbers, and a running
-  maximum of their ends finds the gaps.
+  maximum of their ends finds the gaps.  Where there are thousands of them, most
+  are looked up as runs without a gap, so many long rows over the same short ones
+  do not multiply.
 
 The plan has no iteration and no Python, and a key with millions of versions is
 spread over many tasks (see :mod:`.sequence`).
@@ -36,6 +38,8 @@ from .sequence import B, G, ROWS_PER_BUCKET, by_group_size, drop_sequence_column
 
 #: Consecutive rows of a key that are looked up together.
 ROWS_PER_STRETCH = 64
+#: Consecutive rows of a key that are merged for rows that span all of them.
+ROWS_PER_BLOCK = 1024
 INTERNAL = ["_g", "_f", "_e", "_t", "_b"]
 
 
@@ -119,6 +123,40 @@ def _until_last_start(ranked: DataFrame, rows_per_bucket: int) -> DataFrame:
     return both.where(F.col("_kind") == 0).select(*ranked.columns, "_until")
 
 
+def _inside(parents: DataFrame, children: DataFrame) -> DataFrame:
+    """What lies inside each parent among the rows numbered ``_at + 1`` to ``_until``, as ``c_at``, ``c_f`` and ``c_e``.
+
+    A parent that spans whole blocks of rows gets each run of them that leaves no
+    gap as one entry.  Only runs that reach beyond the parent's end are looked up
+    row by row, like the rows before the first and after the last whole block.
+    """
+    size = F.lit(ROWS_PER_BLOCK)
+    first, after = F.ceil((F.col("_at") + 1) / size), F.floor((F.col("_until") + 1) / size)
+    parents = parents.select(G, F.col("_at").alias("_row"), "_f", "_e", "_at", "_until", first.alias("_first"), after.alias("_after"))
+    spans = F.col("_first") < F.col("_after")
+    wide = parents.where(spans)
+    # a key with such a parent has more rows than a block, so these keys are few
+    keys = F.broadcast(wide.select(G).distinct())
+    rows = children.join(keys, G, "left_semi").select(G, "_at", "_f", "_e", F.floor(F.col("_at") / size).alias("_block"))
+    w = Window.partitionBy(G, "_block").orderBy("_at")
+    rows = rows.withColumn("_covered", F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    opens = F.when(F.col("_covered").isNull() | (F.col("_f") > F.col("_covered")), F.col("_at"))
+    rows = rows.withColumn("c_at", F.max(opens).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = rows.groupBy(G, "_block", "c_at").agg(F.min("_f").alias("c_f"), F.max("_e").alias("c_e"), F.max("_at").alias("_last"))
+    blocks = wide.withColumn("_block", F.explode(F.sequence(F.col("_first"), F.col("_after") - 1)))
+    met = materialize(blocks.join(runs, [G, "_block"]).select(G, "_row", "_f", "_e", "c_at", "c_f", "c_e", "_last"))
+    whole = F.col("c_e") <= F.col("_e")
+
+    def part(some: DataFrame, start: Column, end: Column) -> DataFrame:
+        return some.select(G, "_row", "_f", "_e", start.alias("_at"), end.alias("_until"))
+
+    singly = part(parents, F.col("_at"), F.when(spans, F.col("_first") * size - 1).otherwise(F.col("_until")))
+    singly = singly.unionByName(part(wide, F.col("_after") * size - 1, F.col("_until")))
+    singly = singly.unionByName(part(met.where(~whole), F.col("c_at") - 1, F.col("_last")))
+    entries = [G, F.col("_row").alias("_at"), "_f", "c_at", "c_f", "c_e"]
+    return _paired(singly, children).where(F.col("c_e") <= F.col("_e")).select(*entries).unionByName(met.where(whole).select(*entries))
+
+
 def _pieces_between(parents: DataFrame, inside: DataFrame, rows_per_bucket: int) -> DataFrame:
     """The runs of each parent's period (``_from``, ``_end``) that the rows paired with it in ``inside`` leave free."""
     inside = inside.select(G, "_at", "_f", "c_at", "c_f", "c_e")
@@ -168,8 +206,7 @@ def resolve_ordinal(rows: DataFrame, min_length: int = 1, rows_per_bucket: int =
     simple = ranked.where(~several).select("*", F.inline(alone))
     nested = ranked.where(several)
     parents = nested.select(G, "_at", "_f", "_e", "_until")
-    inside = _paired(parents, ranked.where("_met")).where(F.col("c_e") <= F.col("_e"))
-    free = nested.join(_pieces_between(parents, inside, rows_per_bucket), [G, "_at"])
+    free = nested.join(_pieces_between(parents, _inside(parents, ranked.where("_met")), rows_per_bucket), [G, "_at"])
     both = simple.select(*columns, "_from", "_end").unionByName(free.select(*columns, "_from", "_end"))
     both = both.where(F.col("_end") - F.col("_from") >= F.lit(min_length))
     return both.withColumns({"_f": F.col("_from"), "_e": F.col("_end")}).select(*columns)

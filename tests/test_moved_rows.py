@@ -37,6 +37,18 @@ def test_repair_stores_each_value_once(spark, monkeypatch):
     assert not [c for t in tables for c in t.columns if c in ("k", "n", "a", "b")]
 
 
+def test_many_long_rows_do_not_multiply_the_short_ones_inside(spark, monkeypatch):
+    monkeypatch.setattr(rp, "ROWS_PER_BLOCK", 16, raising=False)
+    tables = stored(monkeypatch, rp)
+    days = [i for i in range(400) if i != 250]
+    rows = [("x", i, "short", i, i) for i in days] + [("x", 1000 + i, "long", 0, 200 + 9 * i) for i in range(20)]
+    fixed = rp.resolve_conflicts(history(spark, rows), SPEC).collect()
+    start = dt.date(2024, 1, 1)
+    # the shortest row that spans the day without a short row keeps it
+    assert sorted((r.n, (r.a - start).days, (r.b - start).days) for r in fixed) == [*[(i, i, i) for i in days], (1006, 250, 250)]
+    assert max(t.count() for t in tables) < 3 * len(rows)
+
+
 def test_only_larger_groups_are_cut(spark):
     rows = history(spark, [("x", i, "p", i, i) for i in range(9)] + [("y", 1, "p", 0, 0)]).select(F.struct("k").alias("_g"), "n")
     out = sq.by_group_size(rows, lambda some, most: some.withColumn("most", F.lit(most).cast("int")), 4)

@@ -75,10 +75,17 @@ def keyed_revisions(
 
 
 def current_result(spark: SparkSession, store: str, keys: Sequence[str]) -> DataFrame:
-    """For each key, the rows of the latest revision that touched it."""
+    """For each key, the rows of the latest revision that touched it.
+
+    The more rows the revisions hold, the more tasks share them.
+    """
     root = store.rstrip("/")
     latest = spark.read.parquet(f"{root}/touched").groupBy(*keys).agg(F.max("batch").alias("batch"))
     revisions = spark.read.parquet(f"{root}/revisions")
+    tasks = -(-revisions.count() // ROWS_PER_TASK)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        # the join deals the revisions out like this side
+        latest = latest.repartition(tasks, *keys, "batch")
     return revisions.join(latest, [*keys, "batch"], "left_semi").drop("batch")
 
 

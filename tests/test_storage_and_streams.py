@@ -121,3 +121,20 @@ def test_a_stream_deals_a_large_store_to_more_tasks(spark, tmp_dir, monkeypatch)
     keyed_revisions(file_stream(spark, f"{tmp_dir}/arrivals", rows.schema, 100), ["id"], compute, f"{tmp_dir}/store", f"{tmp_dir}/checkpoint").awaitTermination()
     assert seen == ["20"] and spark.conf.get("spark.sql.shuffle.partitions") == before
     assert current_result(spark, f"{tmp_dir}/store", ["id"]).count() == 200
+
+
+def test_a_large_result_is_read_by_more_tasks(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr("spark_validity.streaming.keyed.ROWS_PER_TASK", 10)
+    rows = meters(spark, [(i, "a", d(1), d(3)) for i in range(200)])
+    rows.write.parquet(f"{tmp_dir}/store/revisions/batch=0")
+    rows.select("id").write.parquet(f"{tmp_dir}/store/touched/batch=0")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        result = current_result(spark, f"{tmp_dir}/store", ["id"])
+        assert result.rdd.getNumPartitions() == 20 and result.count() == 200
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

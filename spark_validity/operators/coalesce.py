@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..functions.periods import from_ordinal, offset_units, to_ordinal
 from ..sources.workspace import materialize
 from ..spec import HistorySpec
-from .sequence import G, ROWS_PER_BUCKET, drop_sequence_columns, with_buckets, with_neighbors, with_running_max
+from .sequence import G, ROWS_PER_BUCKET, by_group_size, drop_sequence_columns, with_buckets, with_neighbors, with_running_max
 
 
 def valid_periods(h: DataFrame, spec: HistorySpec, all_columns_required: bool = False) -> DataFrame:
@@ -74,15 +74,18 @@ def coalesce_runs(
     if checkpoint_input:
         rows = materialize(rows)
     order = ["_f", "_e", *ties]
-    rows = with_buckets(rows, order, rows_per_bucket)
-    rows = with_neighbors(rows, order, prev=["_e"], position="_pos")
-    starts = ~F.col("_has_prev") | (F.col("_f") != F.col("prev__e"))
-    # the position also orders rows that are equal in all else, as in the first window
-    rows = with_running_max(rows, [*order, "_pos"], F.when(starts, F.col("_pos")), "_run")
     aggs = [F.min("_f").alias("_f"), F.max("_e").alias("_e")]
     if first_of:
         aggs.append(F.min_by(F.struct(*[F.col(c) for c in first_of]), F.struct(*[F.col(c) for c in order])).alias("_first"))
-    runs = rows.groupBy(G, "_run").agg(*aggs)
+
+    def merged(some: DataFrame, most: int | None) -> DataFrame:
+        some = with_neighbors(with_buckets(some, order, most), order, prev=["_e"], position="_pos")
+        starts = ~F.col("_has_prev") | (F.col("_f") != F.col("prev__e"))
+        # the position also orders rows that are equal in all else, as in the first window
+        some = with_running_max(some, [*order, "_pos"], F.when(starts, F.col("_pos")), "_run")
+        return some.groupBy(G, "_run").agg(*aggs)
+
+    runs = by_group_size(rows, merged, rows_per_bucket)
     return runs.select(
         *[F.col(f"_first.{c}").alias(c) for c in first_of],
         *[F.col(f"{G}.{c}").alias(c) for c in (*spec.keys, *payload)],

@@ -19,8 +19,8 @@ come before it.  So two windows tell every row how far to look:
   (open-ended versions, nested pairs): the two pieces around it remain;
 * otherwise the rows between are looked up by their numbers, and a running
   maximum of their ends finds the gaps.  Where there are thousands of them, most
-  are looked up as runs without a gap, so many long rows over the same short ones
-  do not multiply.
+  are looked up as runs without a gap, and those inside another long row are left
+  to it, so many long rows over the same short ones do not multiply.
 
 The plan has no iteration and no Python, and a key with millions of versions is
 spread over many tasks (see :mod:`.sequence`).
@@ -123,7 +123,27 @@ def _until_last_start(ranked: DataFrame, rows_per_bucket: int) -> DataFrame:
     return both.where(F.col("_kind") == 0).select(*ranked.columns, "_until")
 
 
-def _inside(parents: DataFrame, children: DataFrame) -> DataFrame:
+def _blocks_of(wide: DataFrame, tops: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """The whole blocks (``_block``) of rows that each parent spans, without those that a long row inside it covers anyway.
+
+    Such a row is looked for next to the parent, by start and by end, among the
+    parents that span whole blocks.  ``tops`` has the last end (``_top``) in each block.
+    """
+    def nearest(some: DataFrame, most: int | None) -> DataFrame:
+        by_end = ["_e", -F.col("_at")]
+        some = drop_sequence_columns(with_neighbors(with_buckets(some, ["_at"], most), ["_at"], nxt=["_at", "_e"]))
+        return drop_sequence_columns(with_neighbors(with_buckets(some, by_end, most), by_end, prev=["_at", "_e"]))
+
+    def covers(at: str, end: str) -> Column:
+        inside = (F.col(at) > F.col("_at")) & (F.col(end) <= F.col("_e"))
+        return F.coalesce(inside & (F.col("_block") * F.lit(ROWS_PER_BLOCK) > F.col(at)) & (F.col("_top") <= F.col(end)), F.lit(False))
+
+    near = by_group_size(wide, nearest, rows_per_bucket)
+    blocks = near.withColumn("_block", F.explode(F.sequence(F.col("_first"), F.col("_after") - 1))).join(F.broadcast(tops), [G, "_block"])
+    return blocks.where(~covers("next__at", "next__e") & ~covers("prev__at", "prev__e")).select(G, "_row", "_f", "_e", "_block")
+
+
+def _inside(parents: DataFrame, children: DataFrame, rows_per_bucket: int) -> DataFrame:
     """What lies inside each parent among the rows numbered ``_at + 1`` to ``_until``, as ``c_at``, ``c_f`` and ``c_e``.
 
     A parent that spans whole blocks of rows gets each run of them that leaves no
@@ -138,13 +158,13 @@ def _inside(parents: DataFrame, children: DataFrame) -> DataFrame:
     # a key with such a parent has more rows than a block, so these keys are few
     keys = F.broadcast(wide.select(G).distinct())
     rows = children.join(keys, G, "left_semi").select(G, "_at", "_f", "_e", F.floor(F.col("_at") / size).alias("_block"))
+    tops = rows.groupBy(G, "_block").agg(F.max("_e").alias("_top"))
     w = Window.partitionBy(G, "_block").orderBy("_at")
     rows = rows.withColumn("_covered", F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1)))
     opens = F.when(F.col("_covered").isNull() | (F.col("_f") > F.col("_covered")), F.col("_at"))
     rows = rows.withColumn("c_at", F.max(opens).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     runs = rows.groupBy(G, "_block", "c_at").agg(F.min("_f").alias("c_f"), F.max("_e").alias("c_e"), F.max("_at").alias("_last"))
-    blocks = wide.withColumn("_block", F.explode(F.sequence(F.col("_first"), F.col("_after") - 1)))
-    met = materialize(blocks.join(runs, [G, "_block"]).select(G, "_row", "_f", "_e", "c_at", "c_f", "c_e", "_last"))
+    met = materialize(_blocks_of(wide, tops, rows_per_bucket).join(runs, [G, "_block"]).select(G, "_row", "_f", "_e", "c_at", "c_f", "c_e", "_last"))
     whole = F.col("c_e") <= F.col("_e")
 
     def part(some: DataFrame, start: Column, end: Column) -> DataFrame:
@@ -206,7 +226,7 @@ def resolve_ordinal(rows: DataFrame, min_length: int = 1, rows_per_bucket: int =
     simple = ranked.where(~several).select("*", F.inline(alone))
     nested = ranked.where(several)
     parents = nested.select(G, "_at", "_f", "_e", "_until")
-    free = nested.join(_pieces_between(parents, _inside(parents, ranked.where("_met")), rows_per_bucket), [G, "_at"])
+    free = nested.join(_pieces_between(parents, _inside(parents, ranked.where("_met"), rows_per_bucket), rows_per_bucket), [G, "_at"])
     both = simple.select(*columns, "_from", "_end").unionByName(free.select(*columns, "_from", "_end"))
     both = both.where(F.col("_end") - F.col("_from") >= F.lit(min_length))
     return both.withColumns({"_f": F.col("_from"), "_e": F.col("_end")}).select(*columns)

@@ -49,6 +49,27 @@ def test_many_long_rows_do_not_multiply_the_short_ones_inside(spark, monkeypatch
     assert max(t.count() for t in tables) < 3 * len(rows)
 
 
+def test_nested_long_rows_leave_what_is_inside_to_each_other(spark, monkeypatch):
+    monkeypatch.setattr(rp, "ROWS_PER_BLOCK", 4)
+    tables = stored(monkeypatch, rp)
+    days = [i for i in range(400) if i % 50]
+    rows = [("x", i, "short", i, i) for i in days] + [("x", 1000 + i, "long", 0, 100 + 3 * i) for i in range(100)]
+    fixed = rp.resolve_conflicts(history(spark, rows), SPEC).collect()
+    start = dt.date(2024, 1, 1)
+    # a day without a short row stays with the shortest long row that spans it
+    free = [(1000 + max(0, -(-(day - 100) // 3)), day, day) for day in range(0, 400, 50) if day <= 397]
+    assert sorted((r.n, (r.a - start).days, (r.b - start).days) for r in fixed) == sorted([(i, i, i) for i in days] + free)
+    assert max(t.count() for t in tables) < 4 * len(rows)
+
+
+def test_merging_has_more_tasks_the_more_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(sq, "ROWS_PER_TASK", 2)
+    spec = HistorySpec(keys=["k"], valid_from="a", valid_to="b", offset=timedelta(days=1), payload=["p"], order_by=["n"])
+    merged = co.coalesce_runs(history(spark, [(str(i % 50), i, "p", i // 50, i // 50) for i in range(200)]), spec, first_of=["n"])
+    assert {(r.k, r.n, r.a.day, r.b.day) for r in merged.collect()} == {(str(i), i, 1, 4) for i in range(50)}
+    assert "RepartitionByExpression" in plan(merged) and ", 100" in plan(merged)
+
+
 def test_only_larger_groups_are_cut(spark):
     rows = history(spark, [("x", i, "p", i, i) for i in range(9)] + [("y", 1, "p", 0, 0)]).select(F.struct("k").alias("_g"), "n")
     out = sq.by_group_size(rows, lambda some, most: some.withColumn("most", F.lit(most).cast("int")), 4)

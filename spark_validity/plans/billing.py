@@ -20,12 +20,10 @@ def snapshot_rates(spark: SparkSession, table_dir: str) -> DataFrame:
 
     Of several versions in force the one that started last counts, then the later line.
     """
-    snaps = accounts.snapshots(spark, table_dir).select("snapshot_date", "account_id", "tariff_code").distinct()
-    first, last = snaps.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    copies = accounts.snapshots(spark, table_dir).select("snapshot_date", "account_id", "tariff_code")
     versions = tariff.repaired(tariff.export(spark, table_dir), PRICE)
-    day = [F.lit(d).cast("date") for d in (first, last)]
-    rates = latest_per_day(versions, "tariff_code", *day, order=["valid_from", "line_no"], columns=PRICE, day="snapshot_date")
-    return snaps.join(rates, ["tariff_code", "snapshot_date"], "left").select("snapshot_date", "account_id", "tariff_code", *PRICE)
+    rates = latest_per_day(versions, copies, "tariff_code", order=["valid_from", "line_no"], columns=PRICE, day="snapshot_date")
+    return copies.distinct().join(rates, ["tariff_code", "snapshot_date"], "left").select("snapshot_date", "account_id", "tariff_code", *PRICE)
 
 
 def meter_price_periods(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spark_validity.operators import coalesce as co
 from spark_validity.operators import repair as rp
 from spark_validity.operators import sequence as sq
+from spark_validity.operators.lookups import latest_per_day
 from spark_validity.operators.snapshots import advance_runs
 from spark_validity.spec import HistorySpec
 
@@ -98,3 +99,11 @@ def test_a_batch_is_joined_once_with_the_latest_runs(spark):
     assert {(r.k, r.p, r.valid_from.day, r.valid_to.day) for r in runs.collect()} == {("x", "q", 4, 4), ("y", "p", 1, 4)}
     assert [(r.k, r.p) for r in closed.collect()] == [("x", "p")]
     assert "Join" not in plan(runs) + plan(closed)
+
+
+def test_versions_are_spread_over_the_dates_wanted_only(spark):
+    rows = history(spark, [("x", 1, "old", 0, 300), ("x", 2, "new", 100, 120), ("y", 3, "p", 0, 300)])
+    versions = rows.select("k", "n", "p", F.col("a").cast("timestamp_ntz").alias("valid_from"), F.col("b").cast("timestamp_ntz").alias("valid_to"))
+    wanted = history(spark, [("x", 0, "", d, d) for d in (5, 110, 110, 290, 301)] + [(None, 0, "", 5, 5)]).select("k", F.col("a").alias("day"))
+    found = latest_per_day(versions, wanted, "k", order=["valid_from", "n"], columns=["n", "p"], day="day")
+    assert sorted(((r.day - dt.date(2024, 1, 1)).days, r.k, r.n, r.p) for r in found.collect()) == [(5, "x", 1, "old"), (110, "x", 2, "new"), (290, "x", 1, "old")]
